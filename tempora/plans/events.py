@@ -119,6 +119,53 @@ def ingest_event_polls(
     return conform(log, LOG_COLUMNS)
 
 
+def load_polls_concurrently(staged: DataFrame, log_path: str, loaders: int = 3) -> None:
+    """Several loaders append polls to one log at the same time.
+
+    The polls are split into ``loaders`` consecutive poll ranges, each loaded
+    by its own thread into its own folder ``log_path/loader=<i>``, so no two
+    writers share files or commit folders. A loader checks only its own
+    rows; a content delivered to several loaders is stored by each, and
+    :func:`converged_log` keeps one row per content.
+    """
+    import threading
+
+    polls = [r[0] for r in staged.select("poll_id").distinct().orderBy("poll_id").collect()]
+    size = max(1, -(-len(polls) // loaders))
+    ranges = [polls[i : i + size] for i in range(0, len(polls), size)]
+    errors: list[BaseException] = []
+
+    def run(i: int, group: list[int]) -> None:
+        try:
+            batch = staged.where(F.col("poll_id").between(group[0], group[-1]))
+            ingest_batch(batch, f"{log_path}/loader={i}", CONTENT, "occurred_at", batch_col="poll_id", seen_col="polled_at")
+        except BaseException as exc:
+            errors.append(exc)
+
+    threads = [threading.Thread(target=run, args=(i, g)) for i, g in enumerate(ranges)]
+    for t in threads:
+        t.start()
+    for t in threads:
+        t.join()
+    if errors:
+        raise errors[0]
+
+
+def converged_log(spark: SparkSession, log_path: str) -> DataFrame:
+    """One row per content over all loaders' folders: the lowest first poll wins."""
+    rows = spark.read.parquet(log_path)
+    first = F.min(F.struct(FIRST_BATCH, "first_seen_at", *CONTENT)).alias("_f")
+    won = rows.groupBy(HASH).agg(first)
+    return won.select(HASH, *[F.col(f"_f.{c}").alias(c) for c in [FIRST_BATCH, "first_seen_at", *CONTENT]])
+
+
+def concurrent_event_loaders(spark: SparkSession, data_dir: str, loaders: int = 3) -> DataFrame:
+    """Load the polls with several concurrent loaders and return the converged log."""
+    log_path = new_location(spark, "event_log_shared")
+    load_polls_concurrently(_staged(spark, data_dir), log_path, loaders)
+    return conform(converged_log(spark, log_path), LOG_COLUMNS)
+
+
 def unseen_poll_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct contents of the newest poll that no earlier poll delivered."""
     staged = with_hash(_staged(spark, data_dir), CONTENT)

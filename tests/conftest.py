@@ -1,103 +1,5 @@
-"""Shared fixtures: a local Spark session, the test tables and a DuckDB check.
+"""Fixtures for the library tests (see conftest_shared)."""
 
-The folder holding the scale folders sf0.001, sf0.01 and sf0.1 comes from the
-environment variable TEST_DATA_DIR.
-"""
+from conftest_shared import data_root, odd_dir, sf01, spark
 
-from __future__ import annotations
-
-import datetime as dt
-import decimal
-import math
-import os
-import tempfile
-from collections import Counter
-
-import duckdb
-import pytest
-from pyspark.sql import SparkSession
-
-TABLES = (
-    "enrollment_snapshots",
-    "member_spans",
-    "staged_events",
-    "user_logins",
-    "plan_history",
-    "plan_changes",
-    "revenue_events",
-    "daily_revenue",
-)
-
-
-@pytest.fixture(scope="session")
-def spark():
-    session = (
-        SparkSession.builder.master("local[8]")
-        .appName("tempora-tests")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
-        .getOrCreate()
-    )
-    session.sparkContext.setLogLevel("ERROR")
-    if not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tempora-tests-"))
-    yield session
-    session.stop()
-
-
-@pytest.fixture(scope="session")
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-@pytest.fixture(scope="session")
-def sf01(data_root) -> str:
-    return os.path.join(data_root, "sf0.01")
-
-
-@pytest.fixture(scope="session")
-def odd_dir(data_root) -> str:
-    """The small copy of the tables with NULLs, repeated rows and repeated keys."""
-    return os.path.join(data_root, "odd")
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return ("nan",)
-        return ("f", round(v, 6))
-    if isinstance(v, decimal.Decimal):
-        return ("f", round(float(v), 6))
-    if v is None:
-        return ("0",)
-    if isinstance(v, dt.datetime):
-        return ("t", v.replace(tzinfo=None))
-    return ("v", v)
-
-
-def rows_of(values) -> Counter:
-    return Counter(tuple(_norm(x) for x in r) for r in values)
-
-
-def duck_rows(data_dir: str, sql: str):
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(data_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchall()
-
-
-def assert_matches_sql(df, data_dir: str, sql: str):
-    """The Spark result and the DuckDB result of ``sql`` hold the same rows."""
-    got = rows_of(df.collect())
-    want = rows_of(duck_rows(data_dir, sql))
-    missing = want - got
-    extra = got - want
-    assert not missing and not extra, (
-        f"{sum(missing.values())} rows missing, e.g. {list(missing)[:3]}; "
-        f"{sum(extra.values())} extra, e.g. {list(extra)[:3]}"
-    )
+__all__ = ["data_root", "odd_dir", "sf01", "spark"]

@@ -1,7 +1,7 @@
 import pytest
 
 from tempora.plans import enrollment as e
-from conftest import assert_matches_sql
+from conftest_shared import assert_matches_sql
 
 JOBS = [
     (e.resolve_enrollment_snapshots, e.RESOLVE_ENROLLMENT_SNAPSHOTS_SQL),

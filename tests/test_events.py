@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tempora.plans import events as ev
-from conftest import assert_matches_sql
+from conftest_shared import assert_matches_sql
 
 JOBS = [
     (ev.event_content_hash, ev.EVENT_CONTENT_HASH_SQL),

@@ -1,7 +1,7 @@
 import pytest
 
 from tempora.plans import logins
-from conftest import assert_matches_sql
+from conftest_shared import assert_matches_sql
 
 JOBS = [
     (logins.login_gaps, logins.LOGIN_GAPS_SQL),

@@ -1,7 +1,7 @@
 import pytest
 
 from tempora.plans import revenue as r
-from conftest import assert_matches_sql
+from conftest_shared import assert_matches_sql
 
 JOBS = [
     (r.revenue_running_total, r.REVENUE_RUNNING_TOTAL_SQL),

@@ -1,7 +1,7 @@
 import pytest
 
 from tempora.plans import subscriptions as s
-from conftest import assert_matches_sql
+from conftest_shared import assert_matches_sql
 
 JOBS = [
     (s.current_plans, s.CURRENT_PLANS_SQL),
