@@ -55,20 +55,26 @@ def unseen_rows(
 
 
 def first_deliveries(
-    hashed: DataFrame,
+    batch: DataFrame,
     cols: Sequence[str],
     batch_col: str | None,
     seen_col: str | None,
-    hash_col: str = HASH,
 ) -> DataFrame:
-    """One row per hash: the content with the lowest ``batch_col`` and that
-    batch's ``seen_col``. A grouped ``min``, partially aggregated before the
-    shuffle, so repeated contents never gather in one task.
+    """One row per distinct content of ``cols`` (NULL equal to NULL), with the
+    lowest ``batch_col`` holding it and that batch's earliest ``seen_col``.
+
+    Grouping on the content itself is exact and runs as a hash aggregate
+    with a map-side partial step. The batch times come from a table with one
+    row per batch, joined to the distinct contents.
     """
-    order = [c for c in (batch_col, seen_col) if c]
-    first = F.min(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in cols])).alias("_first")
-    won = hashed.groupBy(hash_col).agg(first)
-    return won.select(hash_col, *[F.col(f"_first.{c}").alias(c) for c in order + list(cols)])
+    if not batch_col:
+        firsts = batch.groupBy(*cols).agg(F.min(seen_col).alias(seen_col)) if seen_col else batch.select(*cols).distinct()
+        return firsts
+    firsts = batch.groupBy(*cols).agg(F.min(batch_col).alias(batch_col))
+    if seen_col:
+        seen = batch.groupBy(batch_col).agg(F.min(seen_col).alias(seen_col))
+        firsts = firsts.join(seen, batch_col)
+    return firsts
 
 
 def read_log(spark: SparkSession, log_path: str) -> DataFrame | None:
@@ -104,14 +110,13 @@ def ingest_batch(
     plan and appends nothing.
     """
     spark = batch.sparkSession
-    hashed = with_hash(batch, cols, algorithm, encoding)
-    hashed = hashed.withColumn(
+    firsts = with_hash(first_deliveries(batch, cols, batch_col, seen_col), cols, algorithm, encoding)
+    firsts = firsts.withColumn(
         HASH,
         F.when(F.col(HASH).isNull(), F.raise_error(F.lit("content hash is NULL; use the json encoding"))).otherwise(
             F.col(HASH)
         ),
     )
-    firsts = first_deliveries(hashed, cols, batch_col, seen_col)
     firsts = firsts.withColumn(PART, F.to_date(date_col))
     if batch_col:
         firsts = firsts.withColumnRenamed(batch_col, FIRST_BATCH)
@@ -125,7 +130,7 @@ def ingest_batch(
     log = read_log(spark, log_path)
     if log is not None:
         # The content date is part of the hash, so only the batch's dates can hold a match.
-        dates = [r[0] for r in firsts.select(PART).distinct().collect()]
+        dates = [r[0] for r in batch.select(F.to_date(date_col)).distinct().collect()]
         known = log.where(F.col(PART).isin(dates)).select(PART, HASH)
         firsts = firsts.join(known, [PART, HASH], "left_anti")
     out = firsts.select(HASH, *cols, FIRST_BATCH, FIRST_SEEN, PART)

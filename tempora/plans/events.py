@@ -167,13 +167,15 @@ def concurrent_event_loaders(spark: SparkSession, data_dir: str, loaders: int =
 
 
 def unseen_poll_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct contents of the newest poll that no earlier poll delivered."""
-    staged = with_hash(_staged(spark, data_dir), CONTENT)
+    """Distinct contents of the newest poll that no earlier poll delivered.
+
+    A content is unseen before the newest poll exactly when the lowest poll
+    holding it is the newest one, so one grouped pass answers it.
+    """
+    staged = _staged(spark, data_dir)
     newest = staged.agg(F.max("poll_id")).first()[0]
-    target = staged.where(F.col("poll_id") < F.lit(newest)).select(HASH)
-    batch = staged.where(F.col("poll_id") == F.lit(newest))
-    fresh = batch.join(target, HASH, "left_anti").dropDuplicates([HASH])
-    return conform(fresh, UNSEEN_COLUMNS)
+    firsts = first_deliveries(staged, CONTENT, "poll_id", None)
+    return conform(firsts.where(F.col("poll_id") == F.lit(newest)), UNSEEN_COLUMNS)
 
 
 def insert_events_if_absent(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -209,20 +211,23 @@ def event_payload_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def poll_replay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per poll: rows, distinct contents, new, replayed and repeated rows, late rows."""
-    staged = with_hash(_staged(spark, data_dir), CONTENT)
+    """Per poll: rows, distinct contents, new, replayed and repeated rows, late rows.
+
+    ``polled_at`` is the poll's earliest poll time; late rows compare each
+    row with its own poll time.
+    """
+    staged = _staged(spark, data_dir)
     late = micros_between("occurred_at", "polled_at") > F.lit(LATE_AFTER_US)
-    per_poll_hash = staged.groupBy("poll_id", "polled_at", HASH).agg(
-        F.count(F.lit(1)).alias("_n"), F.count(F.when(late, 1)).alias("_late")
+    per_poll = staged.groupBy("poll_id").agg(
+        F.min("polled_at").alias("polled_at"),
+        F.count(F.lit(1)).alias("row_count"),
+        F.count(F.when(late, 1)).alias("late_rows"),
     )
-    first_poll = staged.groupBy(HASH).agg(F.min("poll_id").alias("_first"))
-    tagged = per_poll_hash.join(first_poll, HASH)
-    stats = tagged.groupBy("poll_id", "polled_at").agg(
-        F.sum("_n").alias("row_count"),
-        F.count(F.lit(1)).alias("distinct_rows"),
-        F.count(F.when(F.col("_first") == F.col("poll_id"), 1)).alias("new_rows"),
-        F.sum("_late").alias("late_rows"),
+    distinct = staged.select("poll_id", *CONTENT).distinct().groupBy("poll_id").agg(
+        F.count(F.lit(1)).alias("distinct_rows")
     )
+    new = first_deliveries(staged, CONTENT, "poll_id", None).groupBy("poll_id").agg(F.count(F.lit(1)).alias("new_rows"))
+    stats = per_poll.join(distinct, "poll_id").join(new, "poll_id", "left").fillna(0, ["new_rows"])
     stats = stats.withColumn("replayed_rows", F.col("distinct_rows") - F.col("new_rows")).withColumn(
         "repeat_rows", F.col("row_count") - F.col("distinct_rows")
     )
@@ -231,8 +236,7 @@ def poll_replay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_log_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions of the deduplicated event log by user, with a 30-minute gap."""
-    staged = with_hash(_staged(spark, data_dir), CONTENT)
-    contents = first_deliveries(staged, CONTENT, None, None).where(F.col("user_id").isNotNull())
+    contents = _staged(spark, data_dir).select(*CONTENT).distinct().where(F.col("user_id").isNotNull())
     sessions = summarize_sessions(contents, ["user_id"], "occurred_at", SESSION_GAP)
     return conform(sessions, SESSION_COLUMNS)
 
@@ -248,9 +252,10 @@ FROM staged_events
 _DISTINCT_CONTENT_SQL = "SELECT DISTINCT event_id, user_id, event_type, occurred_at, payload FROM staged_events"
 
 INGEST_EVENT_POLLS_CONTENT_SQL = """
-SELECT event_id, user_id, event_type, occurred_at, payload, min(poll_id) AS first_poll_id,
-       arg_min(polled_at, poll_id) AS first_seen_at
-FROM staged_events GROUP BY ALL
+WITH f AS (SELECT event_id, user_id, event_type, occurred_at, payload, min(poll_id) AS first_poll_id
+           FROM staged_events GROUP BY ALL),
+p AS (SELECT poll_id, min(polled_at) AS polled_at FROM staged_events GROUP BY poll_id)
+SELECT f.*, p.polled_at AS first_seen_at FROM f JOIN p ON f.first_poll_id = p.poll_id
 """
 
 UNSEEN_POLL_ROWS_SQL = """
@@ -285,18 +290,18 @@ HAVING count(DISTINCT (user_id, event_type, occurred_at, payload)) > 1
 
 POLL_REPLAY_STATS_SQL = """
 WITH c AS (
-  SELECT poll_id, polled_at, event_id, user_id, event_type, occurred_at, payload, count(*) AS n,
+  SELECT poll_id, min(polled_at) AS polled_at, event_id, user_id, event_type, occurred_at, payload, count(*) AS n,
          count(*) FILTER (WHERE date_diff('microsecond', occurred_at, polled_at) > 3600000000) AS late
-  FROM staged_events GROUP BY ALL
+  FROM staged_events GROUP BY poll_id, event_id, user_id, event_type, occurred_at, payload
 ), f AS (
   SELECT *, min(poll_id) OVER (PARTITION BY event_id, user_id, event_type, occurred_at, payload) AS first_poll
   FROM c
 )
-SELECT poll_id, polled_at, CAST(sum(n) AS BIGINT) AS row_count, count(*) AS distinct_rows,
+SELECT poll_id, min(polled_at) AS polled_at, CAST(sum(n) AS BIGINT) AS row_count, count(*) AS distinct_rows,
        count(*) FILTER (WHERE first_poll = poll_id) AS new_rows,
        count(*) - count(*) FILTER (WHERE first_poll = poll_id) AS replayed_rows,
        CAST(sum(n) - count(*) AS BIGINT) AS repeat_rows, CAST(sum(late) AS BIGINT) AS late_rows
-FROM f GROUP BY poll_id, polled_at
+FROM f GROUP BY poll_id
 """
 
 EVENT_LOG_SESSIONS_SQL = """
