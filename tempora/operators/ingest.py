@@ -82,7 +82,8 @@ def read_log(spark: SparkSession, log_path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(log_path)
     except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+        # A missing folder, or one a failed first load left without files, holds nothing yet.
+        if any(m in str(exc) for m in ("PATH_NOT_FOUND", "Path does not exist", "UNABLE_TO_INFER_SCHEMA")):
             return None
         raise
 
