@@ -10,7 +10,8 @@ in two levels:
 1. A window over ``(key, bucket)`` gives every row its predecessor inside the
    bucket and numbers the segments that start inside the bucket.
 2. A summary with one row per ``(key, bucket)`` (first row, last row, segment
-   count) is scanned by a window over the key alone. Its size per key is the
+   count), read off each bucket's last row, is scanned by a window over the
+   key alone. Its size per key is the
    number of buckets, which the time span bounds, not the data volume. This
    gives each bucket the last row of the bucket before it and the number of
    segments that started earlier.
@@ -42,7 +43,10 @@ def time_bucket(ts: str | Column, width: dt.timedelta) -> Column:
     width_us = int(width / dt.timedelta(microseconds=1))
     if width_us <= 0:
         raise ValueError("bucket width must be positive")
-    return F.floor(epoch_micros(ts) / F.lit(width_us)).cast("long")
+    # Never NULL for the non-NULL times the scans take, and declared so: a
+    # nullable bucket would add an inferred NOT NULL filter to one side of the
+    # summary join only, and the two sides could no longer share one shuffle.
+    return F.coalesce(F.floor(epoch_micros(ts) / F.lit(width_us)).cast("long"), F.lit(0).cast("long"))
 
 
 def sequence_scan(
@@ -70,36 +74,37 @@ def sequence_scan(
     """
     keys, order, carry = list(keys), list(order), list(carry)
     sort_cols = order + [c for c in carry if c not in order]
-    b, first = "_seq_bucket", "_seq_first"
+    b, first, last = "_seq_bucket", "_seq_first", "_seq_last"
     lag_name = {c: f"_seq_lag_{i}" for i, c in enumerate(carry)}
+    head_name = {c: f"_seq_head_{i}" for i, c in enumerate(carry)}
 
     w1 = Window.partitionBy(*keys, b).orderBy(*sort_cols)
+    running = w1.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = df.withColumn(b, bucket)
     rows = rows.withColumn(first, F.row_number().over(w1) == 1)
+    rows = rows.withColumn(last, F.lead(F.lit(1)).over(w1).isNull())
     for c in carry:
         rows = rows.withColumn(lag_name[c], F.lag(c).over(w1))
+        rows = rows.withColumn(head_name[c], F.first(c).over(running))
 
     local = "_seq_local"
     if is_start is not None:
         inner = F.when(F.col(first), F.lit(0)).otherwise(
             is_start({c: F.col(lag_name[c]) for c in carry}, {c: F.col(c) for c in carry}).cast("int")
         )
-        rows = rows.withColumn(
-            local,
-            F.sum(inner).over(w1.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-        )
+        rows = rows.withColumn(local, F.sum(inner).over(running))
 
-    # One summary row per (key, bucket): the ordering struct of its first and
-    # last row, and how many segments start inside the bucket.
-    row_struct = F.struct(
-        *[F.col(c).alias(f"o{i}") for i, c in enumerate(sort_cols)],
-        *[F.col(c).alias(f"c{i}") for i, c in enumerate(carry)],
-    )
-    aggs = [F.min(row_struct).alias("first_row"), F.max(row_struct).alias("last_row")]
-    if is_start is not None:
-        aggs.append(F.max(local).alias("inner"))
+    # One summary row per (key, bucket), taken from the bucket's last row: it
+    # carries the first row's values, its own, and the segments started
+    # inside the bucket. No aggregation, so nothing is sorted again.
     key_alias = {k: f"_seq_k{i}" for i, k in enumerate(keys)}
-    summary = rows.groupBy(*[F.col(k).alias(key_alias[k]) for k in keys], F.col(b).alias("_seq_b")).agg(*aggs)
+    summary = rows.where(F.col(last)).select(
+        *[F.col(k).alias(key_alias[k]) for k in keys],
+        F.col(b).alias("_seq_b"),
+        F.struct(*[F.col(head_name[c]).alias(f"c{i}") for i, c in enumerate(carry)]).alias("first_row"),
+        F.struct(*[F.col(c).alias(f"c{i}") for i, c in enumerate(carry)]).alias("last_row"),
+        *([F.col(local).alias("inner")] if is_start is not None else []),
+    )
 
     w2 = Window.partitionBy(*key_alias.values()).orderBy("_seq_b")
     summary = summary.withColumn("prev_last", F.lag("last_row").over(w2))
@@ -133,7 +138,7 @@ def sequence_scan(
         )
     if is_start is not None:
         result = result.withColumn(segment, (F.col("_seq_base") + F.col(local)).cast("long"))
-    drop = [b, first, *lag_name.values(), *key_alias.values(), "_seq_b"]
+    drop = [b, first, last, *lag_name.values(), *head_name.values(), *key_alias.values(), "_seq_b"]
     drop += [f"_seq_pb_{i}" for i in range(len(carry))]
     if is_start is not None:
         drop += [local, "_seq_base"]
