@@ -3,7 +3,8 @@
 Per-key sequences of events are scanned with :func:`sequence_scan`, which
 splits a key's timeline into buckets so that a key with a large share of the
 rows is still processed by many tasks. Streaks work on distinct calendar
-days and spans on span rows, whose count per key the calendar bounds.
+days, at most one row per key and day. Span merging and span gaps scan start
+dates in runs of days the same two-level way.
 """
 
 from __future__ import annotations
@@ -15,7 +16,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tempora.functions.dates import micros_between, minutes_between
-from tempora.operators.segments import DEFAULT_BUCKET, sequence_scan, time_bucket
+from tempora.operators.segments import DEFAULT_BUCKET, day_bucket, prefix_max, sequence_scan, time_bucket
+
+# Start dates are scanned in runs of this many days when merging spans.
+DEFAULT_SPAN_BUCKET_DAYS = 91
 
 
 def _usable(df: DataFrame, keys: Sequence[str], *cols: str) -> DataFrame:
@@ -155,6 +159,7 @@ def merge_spans(
     start: str,
     end: str,
     max_gap_days: int = 0,
+    bucket_days: int = DEFAULT_SPAN_BUCKET_DAYS,
 ) -> DataFrame:
     """Merge each key's overlapping or touching date spans into windows.
 
@@ -163,36 +168,44 @@ def merge_spans(
     other ends; joining is transitive. One row per window: keys,
     ``window_start``, ``window_end`` and ``span_count``. Day differences use
     ``datediff``, so 9999-12-31 is an ordinary date.
+
+    Along the spans ordered by start, a span opens a window when it starts
+    more than the allowed gap after the latest end of all earlier spans.
+    Both that running maximum and each span's window start are two-level
+    scans over runs of ``bucket_days`` days of start dates, so a key with a
+    very large number of spans is still spread over many tasks.
     """
     spans = _usable(df, keys, start, end).where(F.col(start) <= F.col(end))
-    w = Window.partitionBy(*keys).orderBy(start, end)
-    reach = F.max(end).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    spans = spans.withColumn("_reach", reach)
+    order = [start, end]
+    bucket = day_bucket(start, bucket_days)
+    reached = prefix_max(spans, keys, order, end, bucket, "_reach", inclusive=False)
     begins = F.col("_reach").isNull() | (F.datediff(start, "_reach") > 1 + max_gap_days)
-    spans = spans.withColumn(
-        "_window",
-        F.sum(begins.cast("int")).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-    )
-    return spans.groupBy(*keys, "_window").agg(
-        F.min(start).alias("window_start"),
+    reached = reached.withColumn("_opening", F.when(begins, F.col(start)))
+    opened = prefix_max(reached, keys, order, "_opening", bucket, "_window", inclusive=True)
+    return opened.groupBy(*keys, F.col("_window").alias("window_start")).agg(
         F.max(end).alias("window_end"),
         F.count(F.lit(1)).alias("span_count"),
-    ).drop("_window")
+    )
 
 
-def span_gaps(windows: DataFrame, keys: Sequence[str], start: str = "window_start", end: str = "window_end") -> DataFrame:
+def span_gaps(
+    windows: DataFrame,
+    keys: Sequence[str],
+    start: str = "window_start",
+    end: str = "window_end",
+    bucket_days: int = DEFAULT_SPAN_BUCKET_DAYS,
+) -> DataFrame:
     """Gaps between consecutive merged windows of each key.
 
     One row per pair of consecutive windows: keys, ``gap_start`` (day after
     the earlier end), ``gap_end`` (day before the later start) and
-    ``gap_days``.
+    ``gap_days``. The previous window comes from :func:`sequence_scan`.
     """
-    w = Window.partitionBy(*keys).orderBy(start)
-    prev_end = F.lag(end).over(w)
-    g = windows.withColumn("_prev_end", prev_end).where(F.col("_prev_end").isNotNull())
+    scanned = sequence_scan(windows, keys, [start], [end], day_bucket(start, bucket_days), prev_prefix="_prev_")
+    g = scanned.where(F.col(f"_prev_{end}").isNotNull())
     return g.select(
         *keys,
-        F.date_add("_prev_end", 1).alias("gap_start"),
+        F.date_add(f"_prev_{end}", 1).alias("gap_start"),
         F.date_sub(start, 1).alias("gap_end"),
-        (F.datediff(start, "_prev_end") - 1).cast("int").alias("gap_days"),
+        (F.datediff(start, f"_prev_{end}") - 1).cast("int").alias("gap_days"),
     )

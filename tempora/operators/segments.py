@@ -143,3 +143,54 @@ def sequence_scan(
     if is_start is not None:
         drop += [local, "_seq_base"]
     return result.drop(*drop)
+
+
+def prefix_max(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    bucket: Column,
+    out: str,
+    inclusive: bool = True,
+) -> DataFrame:
+    """Add ``out``: the greatest ``value`` over the key's rows up to each row.
+
+    Rows are ordered by ``order`` (ascending, NULLs first); with
+    ``inclusive=False`` the row itself is left out. NULL values are skipped,
+    and ``out`` is NULL when no value qualifies. Like :func:`sequence_scan`
+    it works per ``(key, bucket)`` and then over one summary row per
+    bucket, so no task holds a whole key. ``bucket`` must not decrease along
+    the order within a key, and key columns must not be NULL.
+    """
+    keys, order = list(keys), list(order)
+    b, last, local, upto = "_pm_bucket", "_pm_last", "_pm_local", "_pm_upto"
+    w1 = Window.partitionBy(*keys, b).orderBy(*order)
+    rows = df.withColumn(b, bucket)
+    rows = rows.withColumn(last, F.lead(F.lit(1)).over(w1).isNull())
+    rows = rows.withColumn(upto, F.max(value).over(w1.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    if inclusive:
+        rows = rows.withColumn(local, F.col(upto))
+    else:
+        rows = rows.withColumn(local, F.max(value).over(w1.rowsBetween(Window.unboundedPreceding, -1)))
+
+    key_alias = {k: f"_pm_k{i}" for i, k in enumerate(keys)}
+    summary = rows.where(F.col(last)).select(
+        *[F.col(k).alias(key_alias[k]) for k in keys], F.col(b).alias("_pm_b"), F.col(upto).alias("_pm_bmax")
+    )
+    w2 = Window.partitionBy(*key_alias.values()).orderBy("_pm_b")
+    summary = summary.withColumn("_pm_before", F.max("_pm_bmax").over(w2.rowsBetween(Window.unboundedPreceding, -1)))
+    summary = summary.select(*key_alias.values(), "_pm_b", "_pm_before")
+
+    cond = [rows[k] == summary[key_alias[k]] for k in keys] + [rows[b] == summary["_pm_b"]]
+    joined = rows.join(summary, cond, "inner")
+    result = joined.withColumn(out, F.greatest(F.col("_pm_before"), F.col(local)))
+    return result.drop(b, last, local, upto, "_pm_b", "_pm_before", *key_alias.values())
+
+
+def day_bucket(d: str | Column, width_days: int) -> Column:
+    """Integer index of the ``width_days``-long run of days holding the date ``d``."""
+    if width_days <= 0:
+        raise ValueError("bucket width must be positive")
+    day = F.unix_date(F.col(d) if isinstance(d, str) else d)
+    return F.coalesce(F.floor(day / F.lit(width_days)).cast("long"), F.lit(0).cast("long"))

@@ -324,3 +324,27 @@ def test_empty_inputs_give_empty_results(spark):
     assert islands.daily_streaks(empty, ["u"], "ts").count() == 0
     assert spans.expand_months(_spans(spark, []), "s", "e", *YEAR).count() == 0
     assert snapshots.resolve_snapshots(_spans(spark, []), ["m"], "s").count() == 0
+
+
+@pytest.mark.parametrize("bucket_days", [1, 30, 100000])
+def test_merged_spans_equal_brute_force_for_any_bucket(spark, bucket_days):
+    rnd = random.Random(17)
+    rows = []
+    for _ in range(400):
+        m = rnd.choice([1, 1, 1, 2, 3])  # member 1 is hot
+        a = d(2020, 1, 1) + dt.timedelta(days=rnd.randrange(1500))
+        b = rnd.choice([a + dt.timedelta(days=rnd.randrange(-5, 60)), OPEN_END, None])
+        rows.append((m, a, b))
+    got = islands.merge_spans(_spans(spark, rows), ["m"], "s", "e", bucket_days=bucket_days)
+    brute = []
+    for m in {r[0] for r in rows}:
+        ok = sorted((a, b) for mm, a, b in rows if mm == m and b is not None and a <= b)
+        windows_ = []
+        for a, b in ok:
+            if windows_ and (a - windows_[-1][1]).days <= 1:
+                windows_[-1][1] = max(windows_[-1][1], b)
+                windows_[-1][2] += 1
+            else:
+                windows_.append([a, b, 1])
+        brute += [(m, a, b, n) for a, b, n in windows_]
+    assert sorted((r.m, r.window_start, r.window_end, r.span_count) for r in got.collect()) == sorted(brute)
