@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tempora.functions.dates import OPEN_END
+from tempora.operators.segments import day_bucket, prefix_aggregate
 
 CLOSED = "closed"
 HALF_OPEN = "half_open"
@@ -219,22 +220,24 @@ def overlap_pair_counts(
     keys: Sequence[str],
     valid_from: str = "valid_from",
     valid_to: str = "valid_to",
+    bucket_days: int = 91,
 ) -> DataFrame:
     """Per key, the number of unordered pairs of rows whose closed ranges share a day.
 
     Identical rows form a pair; inverted rows share no day with anything.
     Pairs are counted by a sweep, never listed: of the C(n, 2) pairs of valid
     rows, those that do not overlap are the (earlier-ending, later-starting)
-    pairs, counted by a running count of ends before each start.
+    pairs, counted by a running count of ends before each start. The running
+    count is a two-level scan over runs of ``bucket_days`` days.
     Columns: keys, ``overlapping_pairs``.
     """
     valid = history.where(F.col(valid_from) <= F.col(valid_to))
     ends = valid.select(*keys, F.col(valid_to).alias("_d"), F.lit(1).alias("_kind"))
     starts = valid.select(*keys, F.col(valid_from).alias("_d"), F.lit(0).alias("_kind"))
-    events = ends.unionByName(starts)
     # At equal dates starts sort before ends, so only strictly earlier ends count.
-    w = Window.partitionBy(*keys).orderBy("_d", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    events = events.withColumn("_ends_before", F.sum("_kind").over(w))
+    events = prefix_aggregate(
+        ends.unionByName(starts), keys, ["_d", "_kind"], "_kind", day_bucket("_d", bucket_days), "_ends_before", "sum"
+    )
     per_key = events.groupBy(*keys).agg(
         F.sum("_kind").alias("_n"),
         F.sum(F.when(F.col("_kind") == 0, F.col("_ends_before")).otherwise(0)).alias("_apart"),

@@ -145,47 +145,71 @@ def sequence_scan(
     return result.drop(*drop)
 
 
-def prefix_max(
+def prefix_aggregate(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     value: str,
     bucket: Column,
     out: str,
+    func: str = "max",
     inclusive: bool = True,
 ) -> DataFrame:
-    """Add ``out``: the greatest ``value`` over the key's rows up to each row.
+    """Add ``out``: the ``func`` (``"max"`` or ``"sum"``) of ``value`` over the
+    key's rows up to each row.
 
     Rows are ordered by ``order`` (ascending, NULLs first); with
     ``inclusive=False`` the row itself is left out. NULL values are skipped,
     and ``out`` is NULL when no value qualifies. Like :func:`sequence_scan`
-    it works per ``(key, bucket)`` and then over one summary row per
-    bucket, so no task holds a whole key. ``bucket`` must not decrease along
-    the order within a key, and key columns must not be NULL.
+    it works per ``(key, bucket)`` and then over one summary row per bucket,
+    so no task holds a whole key. ``bucket`` must not decrease along the
+    order within a key, and key columns must not be NULL. Rows that tie on
+    ``order`` get results in some order among themselves.
     """
+    if func not in ("max", "sum"):
+        raise ValueError(f"unknown func {func!r}")
+    agg = F.max if func == "max" else F.sum
     keys, order = list(keys), list(order)
-    b, last, local, upto = "_pm_bucket", "_pm_last", "_pm_local", "_pm_upto"
+    b, last, local, upto = "_pa_bucket", "_pa_last", "_pa_local", "_pa_upto"
     w1 = Window.partitionBy(*keys, b).orderBy(*order)
     rows = df.withColumn(b, bucket)
     rows = rows.withColumn(last, F.lead(F.lit(1)).over(w1).isNull())
-    rows = rows.withColumn(upto, F.max(value).over(w1.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    rows = rows.withColumn(upto, agg(value).over(w1.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     if inclusive:
         rows = rows.withColumn(local, F.col(upto))
     else:
-        rows = rows.withColumn(local, F.max(value).over(w1.rowsBetween(Window.unboundedPreceding, -1)))
+        rows = rows.withColumn(local, agg(value).over(w1.rowsBetween(Window.unboundedPreceding, -1)))
 
-    key_alias = {k: f"_pm_k{i}" for i, k in enumerate(keys)}
+    key_alias = {k: f"_pa_k{i}" for i, k in enumerate(keys)}
     summary = rows.where(F.col(last)).select(
-        *[F.col(k).alias(key_alias[k]) for k in keys], F.col(b).alias("_pm_b"), F.col(upto).alias("_pm_bmax")
+        *[F.col(k).alias(key_alias[k]) for k in keys], F.col(b).alias("_pa_b"), F.col(upto).alias("_pa_total")
     )
-    w2 = Window.partitionBy(*key_alias.values()).orderBy("_pm_b")
-    summary = summary.withColumn("_pm_before", F.max("_pm_bmax").over(w2.rowsBetween(Window.unboundedPreceding, -1)))
-    summary = summary.select(*key_alias.values(), "_pm_b", "_pm_before")
+    w2 = Window.partitionBy(*key_alias.values()).orderBy("_pa_b")
+    summary = summary.withColumn("_pa_before", agg("_pa_total").over(w2.rowsBetween(Window.unboundedPreceding, -1)))
+    summary = summary.select(*key_alias.values(), "_pa_b", "_pa_before")
 
-    cond = [rows[k] == summary[key_alias[k]] for k in keys] + [rows[b] == summary["_pm_b"]]
+    cond = [rows[k] == summary[key_alias[k]] for k in keys] + [rows[b] == summary["_pa_b"]]
     joined = rows.join(summary, cond, "inner")
-    result = joined.withColumn(out, F.greatest(F.col("_pm_before"), F.col(local)))
-    return result.drop(b, last, local, upto, "_pm_b", "_pm_before", *key_alias.values())
+    if func == "max":
+        combined = F.greatest(F.col("_pa_before"), F.col(local))
+    else:
+        both_null = F.col("_pa_before").isNull() & F.col(local).isNull()
+        combined = F.when(~both_null, F.coalesce(F.col("_pa_before"), F.lit(0)) + F.coalesce(F.col(local), F.lit(0)))
+    result = joined.withColumn(out, combined)
+    return result.drop(b, last, local, upto, "_pa_b", "_pa_before", *key_alias.values())
+
+
+def prefix_max(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    bucket: Column,
+    out: str,
+    inclusive: bool = True,
+) -> DataFrame:
+    """:func:`prefix_aggregate` with ``func="max"``."""
+    return prefix_aggregate(df, keys, order, value, bucket, out, "max", inclusive)
 
 
 def day_bucket(d: str | Column, width_days: int) -> Column:

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tempora.functions.dates import OPEN_END, month_calendar, yearmonth
+from tempora.operators.segments import day_bucket, sequence_scan
 from tempora.operators.history import (
     HALF_OPEN,
     apply_changes,
@@ -137,13 +138,20 @@ def plan_history_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 def plan_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of moves between consecutive versions, by from and to plan."""
     history = load(spark, data_dir, "plan_history").distinct()
-    w = Window.partitionBy(*KEY).orderBy("valid_from", "valid_to", "plan_code")
-    pairs = history.select(
-        *KEY,
-        F.lag("plan_code").over(w).alias("from_plan"),
-        F.col("plan_code").alias("to_plan"),
-        F.lag("valid_from").over(w).alias("_prev"),
-    ).where(F.col("_prev").isNotNull())
+    # Each version's predecessor in (valid_from, valid_to, plan_code) order,
+    # found by the bucketed sequence scan; valid_from is never NULL, so a NULL
+    # previous valid_from marks a customer's first version.
+    scanned = sequence_scan(
+        history,
+        KEY,
+        ["valid_from", "valid_to", "plan_code"],
+        ["plan_code", "valid_from"],
+        day_bucket("valid_from", 91),
+        prev_prefix="prev_",
+    )
+    pairs = scanned.where(F.col("prev_valid_from").isNotNull()).select(
+        *KEY, F.col("prev_plan_code").alias("from_plan"), F.col("plan_code").alias("to_plan")
+    )
     counts = pairs.groupBy("from_plan", "to_plan").agg(
         F.count(F.lit(1)).alias("transitions"), F.count_distinct("customer_id").alias("customers")
     )
