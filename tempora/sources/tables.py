@@ -6,6 +6,7 @@ with a wrong type fails at the scan instead of silently changing a result.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -93,11 +94,9 @@ def write_table(
     delete its input before it is read, so that raises instead.
     """
     if mode in ("overwrite", "truncate"):
-        prefix = target.rstrip("/") + "/"
-        for f in df.inputFiles():
-            path = f.split(":", 1)[1] if f.startswith("file:") else f
-            if f.startswith(prefix) or path.startswith(prefix):
-                raise ValueError(f"{target} is read by the plan being written; write elsewhere")
+        prefix = _bare(target).rstrip("/") + "/"
+        if any(_bare(f).startswith(prefix) for f in df.inputFiles()):
+            raise ValueError(f"{target} is read by the plan being written; write elsewhere")
     if mode == "truncate":
         df = df.limit(0)
         mode = "overwrite"
@@ -109,6 +108,11 @@ def write_table(
     writer.save(target)
 
 
+def _bare(path: str) -> str:
+    """``path`` without its scheme, with one leading slash: file:///a and file:/a alike."""
+    return "/" + re.sub(r"^[A-Za-z][\w+.-]*:", "", path).lstrip("/")
+
+
 def save_and_reload(df: DataFrame, target: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet at a new ``target`` and return the stored table.
 
