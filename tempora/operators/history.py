@@ -122,6 +122,7 @@ def apply_changes(
     attrs: Sequence[str],
     order: Sequence[str] = (),
     bounds: str = CLOSED,
+    skip_unchanged: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """Apply pending changes to a Type 2 history.
 
@@ -137,22 +138,28 @@ def apply_changes(
       and current;
     * current rows close the day before the first change that opens a
       version and lose the flag;
-    * unknown keys get only new versions, and all other rows pass unchanged.
+    * unknown keys get only new versions, and all other rows pass unchanged;
+    * with ``skip_unchanged`` a later change whose attributes equal those in
+      force before it (NULL equal to NULL) is dropped instead of opening a
+      version.
 
     History columns are keys, attrs, ``valid_from``, ``valid_to`` and
     ``is_current``; ``rejected`` has the surviving changes' columns.
     """
     keys, attrs = list(keys), list(attrs)
     survivors = latest_changes(changes, keys, effective, order, attrs)
-    # Per key: the latest start, and whether a current row starts on it.
+    # Per key: the latest start, and the latest start of a current row; both
+    # are dates, so this is a plain hash aggregate.
     latest = history.groupBy(*keys).agg(
-        F.max(F.struct(F.col("valid_from").alias("start"), F.col("is_current").alias("current"))).alias("_l")
-    ).select(*keys, F.col("_l.start").alias("_L"), F.col("_l.current").alias("_L_current"))
+        F.max("valid_from").alias("_L"),
+        F.max(F.when(F.col("is_current"), F.col("valid_from"))).alias("_L_cur"),
+    )
     tagged = survivors.join(latest, keys, "left")
     rejected = tagged.where(F.col(effective) < F.col("_L")).select(*keys, effective, *attrs)
     applied = tagged.where(F.col("_L").isNull() | (F.col(effective) >= F.col("_L")))
-    on_l = F.col(effective) == F.col("_L")
-    replacing = on_l & F.coalesce(F.col("_L_current"), F.lit(False))
+    if skip_unchanged:
+        applied = _drop_unchanged(history, applied, keys, effective, attrs)
+    replacing = (F.col(effective) == F.col("_L")) & F.coalesce(F.col("_L_cur") == F.col("_L"), F.lit(False))
     w = Window.partitionBy(*keys).orderBy(effective)
     applied = applied.withColumn("_next", F.lead(effective).over(w)).withColumn("_replacing", replacing)
 
@@ -167,22 +174,45 @@ def apply_changes(
     summary = applied.groupBy(*keys).agg(
         F.min(F.when(~F.col("_replacing"), F.col(effective))).alias("_first_open"),
         F.max(F.when(F.col("_replacing"), F.struct(*[F.col(a).alias(a) for a in attrs]))).alias("_repl"),
-        F.first("_L").alias("_L"),
+        F.max("_L").alias("_L"),
     )
-    current = history.where(F.col("is_current")).join(summary, keys, "left")
-    replaced = F.col("_repl").isNotNull() & (F.col("valid_from") == F.col("_L"))
-    closes = F.col("_first_open").isNotNull()
-    updated = current.select(
+    # One pass over the history: current rows of changed keys are replaced
+    # and closed, every other row passes unchanged.
+    rows = history.join(summary, keys, "left")
+    current = F.col("is_current")
+    replaced = current & F.col("_repl").isNotNull() & (F.col("valid_from") == F.col("_L"))
+    closes = current & F.col("_first_open").isNotNull()
+    updated = rows.select(
         *keys,
         *[F.when(replaced, F.col(f"_repl.{a}")).otherwise(F.col(a)).alias(a) for a in attrs],
         "valid_from",
         F.when(closes, _end_before(F.col("_first_open"), bounds)).otherwise(F.col("valid_to")).alias("valid_to"),
-        F.when(closes, F.lit(False)).otherwise(F.col("is_current")).alias("is_current"),
+        F.when(closes, F.lit(False)).otherwise(current).alias("is_current"),
     )
     cols = [*keys, *attrs, "valid_from", "valid_to", "is_current"]
-    unchanged = history.where(~F.col("is_current")).select(*cols)
-    new_history = unchanged.unionByName(updated.select(*cols)).unionByName(opened.select(*cols))
-    return new_history, rejected
+    return updated.select(*cols).unionByName(opened.select(*cols)), rejected
+
+
+def _drop_unchanged(
+    history: DataFrame, applied: DataFrame, keys: list[str], effective: str, attrs: list[str]
+) -> DataFrame:
+    """Drop applied changes after ``L`` that keep the attributes in force before them."""
+    # The attributes in force at L: those of the current row starting on L, if any.
+    at_l = (
+        history.where(F.col("is_current"))
+        .groupBy(*keys, F.col("valid_from").alias("_from"))
+        .agg(F.max(F.struct(*[F.col(a).alias(a) for a in attrs])).alias("_cur"))
+    )
+    with_cur = applied.join(at_l, [applied[k] == at_l[k] for k in keys] + [F.col("_from") == F.col("_L")], "left")
+    with_cur = with_cur.select(applied["*"], "_cur")
+    w = Window.partitionBy(*keys).orderBy(effective)
+    same = F.lit(True)
+    for a in attrs:
+        before = F.coalesce(F.lag(F.struct(F.col(a).alias("v"))).over(w), F.struct(F.col(f"_cur.{a}").alias("v")))
+        same = same & F.col(a).eqNullSafe(before["v"])
+    has_before = F.lag(effective).over(w).isNotNull() | F.col("_cur").isNotNull()
+    flagged = with_cur.withColumn("_same", has_before & same & (F.col(effective) > F.coalesce("_L", F.col(effective))))
+    return flagged.where(~F.col("_same")).drop("_same", "_cur")
 
 
 def join_point_in_time(

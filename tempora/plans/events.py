@@ -122,7 +122,7 @@ def ingest_event_polls(
 def load_polls_concurrently(staged: DataFrame, log_path: str, loaders: int = 3) -> None:
     """Several loaders append polls to one log at the same time.
 
-    The polls are split into ``loaders`` consecutive poll ranges, each loaded
+    The polls are split into up to ``loaders`` consecutive poll ranges, each loaded
     by its own thread into its own folder ``log_path/loader=<i>``, so no two
     writers share files or commit folders. A loader checks only its own
     rows; a content delivered to several loaders is stored by each, and
@@ -130,14 +130,21 @@ def load_polls_concurrently(staged: DataFrame, log_path: str, loaders: int = 3)
     """
     import threading
 
-    polls = [r[0] for r in staged.select("poll_id").distinct().orderBy("poll_id").collect()]
-    size = max(1, -(-len(polls) // loaders))
-    ranges = [polls[i : i + size] for i in range(0, len(polls), size)]
+    # Consecutive poll ranges of about equal size, cut at approximate quantiles
+    # of poll_id; together they cover every poll.
+    probs = [i / loaders for i in range(1, loaders)]
+    stats = staged.agg(
+        F.min("poll_id").alias("lo"), F.max("poll_id").alias("hi"), F.percentile_approx("poll_id", probs).alias("cuts")
+    ).first()
+    if stats["lo"] is None:
+        return
+    bounds = sorted(set([stats["lo"] - 1, *stats["cuts"], stats["hi"]]))
+    ranges = list(zip(bounds[:-1], bounds[1:]))
     errors: list[BaseException] = []
 
-    def run(i: int, group: list[int]) -> None:
+    def run(i: int, bounds: tuple[int, int]) -> None:
         try:
-            batch = staged.where(F.col("poll_id").between(group[0], group[-1]))
+            batch = staged.where((F.col("poll_id") > bounds[0]) & (F.col("poll_id") <= bounds[1]))
             ingest_batch(batch, f"{log_path}/loader={i}", CONTENT, "occurred_at", batch_col="poll_id", seen_col="polled_at")
         except BaseException as exc:
             errors.append(exc)

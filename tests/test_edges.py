@@ -348,3 +348,14 @@ def test_merged_spans_equal_brute_force_for_any_bucket(spark, bucket_days):
                 windows_.append([a, b, 1])
         brute += [(m, a, b, n) for a, b, n in windows_]
     assert sorted((r.m, r.window_start, r.window_end, r.span_count) for r in got.collect()) == sorted(brute)
+
+
+def test_skip_unchanged_drops_no_op_changes_only(spark):
+    hist = _history(spark, [(1, "A", d(2024, 1, 1), OPEN_END, True)])
+    changes = _changes(spark, [(1, "A", d(2024, 2, 1)), (1, "B", d(2024, 3, 1)), (1, "B", d(2024, 4, 1)), (1, "A", d(2024, 5, 1))])
+    new, _ = history.apply_changes(hist, changes, ["c"], "eff", ["plan"], skip_unchanged=True)
+    assert sorted(tuple(r) for r in new.collect()) == [
+        (1, "A", d(2024, 1, 1), d(2024, 2, 29), False),
+        (1, "A", d(2024, 5, 1), OPEN_END, True),
+        (1, "B", d(2024, 3, 1), d(2024, 4, 30), False),
+    ]
