@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from tempora.functions.dates import OPEN_END
 from tempora.session import new_location
