@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tempora.functions.dates import month_calendar, quarter_calendar
 from tempora.operators.islands import merge_spans, span_gaps
 from tempora.operators.snapshots import (
     merge_snapshot,
+    reported_versions,
     resolve_snapshots,
     snapshot_history,
     snapshot_revisions,
@@ -61,6 +62,9 @@ WINDOW_COLUMNS = "member_id bigint, window_start date, window_end date, span_cou
 GAP_COLUMNS = "member_id bigint, gap_start date, gap_end date, gap_days int"
 ENROLLED_COLUMNS = "yearmonth int, month_start date, members bigint"
 FULL_YEAR_COLUMNS = "member_id bigint, first_covered_start date"
+FILE_CHANGE_COLUMNS = (
+    "file_received_date date, records bigint, added bigint, changed bigint, unchanged bigint, dropped bigint"
+)
 
 
 def _resolve(snapshots: DataFrame) -> DataFrame:
@@ -255,6 +259,54 @@ def fully_enrolled_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform(per_member.where(F.col("_months") == 12), FULL_YEAR_COLUMNS)
 
 
+def snapshot_file_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per file, how it moves the records against the files before it.
+
+    Each record's report in a file is its latest end, then greatest plan.
+    ``added``: records no earlier file reported. ``changed`` and
+    ``unchanged``: records whose end or plan differs from, or equals, their
+    previous report (NULL equal to NULL). ``dropped``: records the previous
+    file reported that this file does not. The file list holds one date per
+    delivered file and is joined as a small table.
+    """
+    snapshots = load(spark, data_dir, "enrollment_snapshots")
+    files = [r[0] for r in snapshots.select(FILE).distinct().orderBy(FILE).collect()]
+    following = spark.createDataFrame(list(zip(files[:-1], files[1:])), f"{FILE} date, _next_file date")
+    reports = _reports_with_neighbours(snapshots)
+    per_record = reports.withColumn(
+        "_kind",
+        F.when(F.col("prev_" + FILE).isNull(), "added")
+        .when(~F.col("enrollment_end").eqNullSafe(F.col("prev_enrollment_end")), "changed")
+        .when(~F.col("plan_code").eqNullSafe(F.col("prev_plan_code")), "changed")
+        .otherwise("unchanged"),
+    )
+    counts = per_record.groupBy(FILE).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count(F.when(F.col("_kind") == "added", 1)).alias("added"),
+        F.count(F.when(F.col("_kind") == "changed", 1)).alias("changed"),
+        F.count(F.when(F.col("_kind") == "unchanged", 1)).alias("unchanged"),
+    )
+    # A record is dropped by the file after one that reports it, unless that
+    # next file reports it too. The file list is one row per file.
+    nexts = per_record.join(F.broadcast(following), FILE)
+    dropped = (
+        nexts.where(F.col("next_" + FILE).isNull() | (F.col("next_" + FILE) != F.col("_next_file")))
+        .groupBy(F.col("_next_file").alias(FILE))
+        .agg(F.count(F.lit(1)).alias("dropped"))
+    )
+    result = counts.join(dropped, FILE, "left").fillna(0, ["dropped"])
+    return conform(result, FILE_CHANGE_COLUMNS)
+
+
+def _reports_with_neighbours(snapshots: DataFrame) -> DataFrame:
+    """One report per record and file with the previous and next reporting file."""
+    rows = reported_versions(snapshots, RECORD, FILE, REPORTED)
+    w = Window.partitionBy(*RECORD).orderBy(FILE)
+    for c in [FILE, *REPORTED]:
+        rows = rows.withColumn("prev_" + c, F.lag(c).over(w))
+    return rows.withColumn("next_" + FILE, F.lead(FILE).over(w))
+
+
 # Reference SQL (DuckDB) stating what each job returns.
 _RESOLVED_SQL = """
 WITH ranked AS (
@@ -416,3 +468,24 @@ SELECT member_id, min(CASE WHEN yearmonth = 202401 THEN enrollment_start END) AS
 FROM member_spans JOIN months ON enrollment_start <= month_end AND enrollment_end >= month_start
 GROUP BY member_id HAVING count(DISTINCT yearmonth) = 12
 """
+
+SNAPSHOT_FILE_CHANGES_SQL = _PER_FILE_SQL + """
+, files AS (SELECT file_received_date, lead(file_received_date) OVER (ORDER BY file_received_date) AS next_file
+            FROM (SELECT DISTINCT file_received_date FROM enrollment_snapshots)),
+kinds AS (
+  SELECT l.*, CASE WHEN prev_file_date IS NULL THEN 'added'
+                   WHEN prev_end IS DISTINCT FROM enrollment_end OR prev_plan IS DISTINCT FROM plan_code THEN 'changed'
+                   ELSE 'unchanged' END AS kind,
+         f.next_file AS global_next
+  FROM lagged l JOIN files f USING (file_received_date)
+), counts AS (
+  SELECT file_received_date, count(*) AS records, count(*) FILTER (WHERE kind = 'added') AS added,
+         count(*) FILTER (WHERE kind = 'changed') AS changed, count(*) FILTER (WHERE kind = 'unchanged') AS unchanged
+  FROM kinds GROUP BY file_received_date
+), drops AS (
+  SELECT global_next AS file_received_date, count(*) AS dropped FROM kinds
+  WHERE global_next IS NOT NULL AND (next_file IS NULL OR next_file <> global_next)
+  GROUP BY global_next
+)
+SELECT c.*, coalesce(d.dropped, 0) AS dropped FROM counts c LEFT JOIN drops d USING (file_received_date)
+"""

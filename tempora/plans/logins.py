@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tempora.functions.dates import OPEN_END
@@ -37,6 +37,7 @@ STATS_COLUMNS = (
 )
 STREAK_COLUMNS = "user_id bigint, streak_start date, streak_end date, streak_days int"
 LONGEST_COLUMNS = STREAK_COLUMNS + ", streaks bigint"
+CHANNEL_MIX_COLUMNS = "user_id bigint, yearmonth int, channel string, logins bigint, share double"
 RUN_COLUMNS = (
     "user_id bigint, run_num bigint, channel string, run_start timestamp_ntz, "
     "run_end timestamp_ntz, login_count bigint"
@@ -124,6 +125,20 @@ def channel_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform(runs, RUN_COLUMNS)
 
 
+def login_channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user and calendar month: logins per channel and their share of the month.
+
+    NULL times are dropped, repeated rows count, and a NULL channel is its
+    own group. Counts are aggregated first, so the share's window holds at
+    most one row per channel.
+    """
+    logins = load(spark, data_dir, "user_logins").where(F.col("logged_in_at").isNotNull())
+    ym = (F.year("logged_in_at") * 100 + F.month("logged_in_at")).cast("int").alias("yearmonth")
+    counts = logins.groupBy("user_id", ym, "channel").agg(F.count(F.lit(1)).alias("logins"))
+    month_total = F.sum("logins").over(Window.partitionBy("user_id", "yearmonth"))
+    return conform(counts.withColumn("share", F.col("logins") / month_total), CHANNEL_MIX_COLUMNS)
+
+
 # Reference SQL (DuckDB) stating what each job returns, over tables registered
 # as views under their own names.
 LOGIN_GAPS_SQL = """
@@ -213,3 +228,10 @@ SELECT user_id, CAST(run_num AS BIGINT) AS run_num, any_value(channel) AS channe
        min(logged_in_at) AS run_start, max(logged_in_at) AS run_end, count(*) AS login_count
 FROM r GROUP BY user_id, run_num
 """
+
+LOGIN_CHANNEL_MIX_SQL = """
+SELECT user_id, yearmonth, channel, logins, logins / sum(logins) OVER (PARTITION BY user_id, yearmonth) AS share
+FROM (SELECT user_id, CAST(year(logged_in_at) * 100 + month(logged_in_at) AS INTEGER) AS yearmonth, channel,
+             count(*) AS logins
+      FROM user_logins WHERE logged_in_at IS NOT NULL GROUP BY ALL)
+"""

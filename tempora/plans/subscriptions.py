@@ -47,6 +47,8 @@ PLAN_MONTH_REVENUE_COLUMNS = "yearmonth int, plan_code string, facts bigint, rev
 UNATTRIBUTED_COLUMNS = (
     "event_id bigint, customer_id bigint, occurred_at date, amount_usd decimal(10,2), reason string"
 )
+TENURE_COLUMNS = "customer_id bigint, plan_code string, versions bigint, days_in_force bigint"
+TENURE_AS_OF = dt.date(2024, 12, 31)
 REJECTED_COLUMNS = "customer_id bigint, effective_date date, plan_code string"
 
 
@@ -203,6 +205,24 @@ def unattributed_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform(tagged.withColumn("reason", reason), UNATTRIBUTED_COLUMNS)
 
 
+def plan_tenure_days(spark: SparkSession, data_dir: str, as_of_date: dt.date = TENURE_AS_OF) -> DataFrame:
+    """Days each customer held each plan up to ``as_of_date``, from the plan history.
+
+    Every version starting on or before the date counts from its
+    ``valid_from`` to the earlier of its ``valid_to`` and the date, both
+    inclusive; inverted versions count nothing. Overlapping versions each
+    count their own days. A NULL plan is its own group.
+    """
+    history = load(spark, data_dir, "plan_history")
+    upto = F.least(F.col("valid_to"), F.lit(as_of_date))
+    valid = history.where((F.col("valid_from") <= F.lit(as_of_date)) & (F.col("valid_from") <= F.col("valid_to")))
+    tenure = valid.groupBy("customer_id", "plan_code").agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.sum(F.datediff(upto, F.col("valid_from")) + 1).alias("days_in_force"),
+    )
+    return conform(tenure, TENURE_COLUMNS)
+
+
 # Reference SQL (DuckDB) stating what each job returns.
 CURRENT_PLANS_SQL = "SELECT customer_id, plan_code, valid_from, valid_to FROM plan_history WHERE is_current"
 
@@ -342,3 +362,10 @@ FROM f LEFT JOIN firsts USING (customer_id)
 WHERE NOT EXISTS (SELECT 1 FROM plan_history h WHERE h.customer_id = f.customer_id
                   AND h.valid_from <= f.occurred_at AND f.occurred_at <= h.valid_to)
 """
+
+PLAN_TENURE_DAYS_SQL = """
+SELECT customer_id, plan_code, count(*) AS versions,
+       CAST(sum(date_diff('day', valid_from, least(valid_to, DATE '2024-12-31')) + 1) AS BIGINT) AS days_in_force
+FROM plan_history WHERE valid_from <= DATE '2024-12-31' AND valid_from <= valid_to
+GROUP BY customer_id, plan_code
+"""

@@ -20,6 +20,7 @@ JOBS = [
     (e.coverage_gaps, e.COVERAGE_GAPS_SQL),
     (e.monthly_enrolled_counts, e.MONTHLY_ENROLLED_COUNTS_SQL),
     (e.fully_enrolled_members, e.FULLY_ENROLLED_MEMBERS_SQL),
+    (e.snapshot_file_changes, e.SNAPSHOT_FILE_CHANGES_SQL),
 ]
 
 

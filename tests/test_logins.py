@@ -12,6 +12,7 @@ JOBS = [
     (logins.daily_login_streaks, logins.DAILY_LOGIN_STREAKS_SQL),
     (logins.longest_login_streaks, logins.LONGEST_LOGIN_STREAKS_SQL),
     (logins.channel_runs, logins.CHANNEL_RUNS_SQL),
+    (logins.login_channel_mix, logins.LOGIN_CHANNEL_MIX_SQL),
 ]
 
 

@@ -16,6 +16,7 @@ JOBS = [
     (s.monthly_plan_counts, s.MONTHLY_PLAN_COUNTS_SQL),
     (s.revenue_by_plan_month, s.REVENUE_BY_PLAN_MONTH_SQL),
     (s.unattributed_revenue, s.UNATTRIBUTED_REVENUE_SQL),
+    (s.plan_tenure_days, s.PLAN_TENURE_DAYS_SQL),
 ]
 
 
