@@ -307,7 +307,7 @@ def _reports_with_neighbours(snapshots: DataFrame) -> DataFrame:
     return rows.withColumn("next_" + FILE, F.lead(FILE).over(w))
 
 
-# Reference SQL (DuckDB) stating what each job returns.
+# Expected-result SQL (DuckDB) stating what each job returns.
 _RESOLVED_SQL = """
 WITH ranked AS (
   SELECT *, row_number() OVER (

@@ -248,7 +248,7 @@ def event_log_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform(sessions, SESSION_COLUMNS)
 
 
-# Reference SQL (DuckDB) stating what each job returns.
+# Expected-result SQL (DuckDB) stating what each job returns.
 EVENT_CONTENT_HASH_SQL = """
 SELECT poll_id, event_id,
        md5(event_id || '|' || CAST(user_id AS VARCHAR) || '|' || event_type || '|' ||

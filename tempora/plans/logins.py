@@ -139,7 +139,7 @@ def login_channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform(counts.withColumn("share", F.col("logins") / month_total), CHANNEL_MIX_COLUMNS)
 
 
-# Reference SQL (DuckDB) stating what each job returns, over tables registered
+# Expected-result SQL (DuckDB) stating what each job returns, over tables registered
 # as views under their own names.
 LOGIN_GAPS_SQL = """
 SELECT user_id, logged_in_at,

@@ -176,7 +176,7 @@ def market_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform(daily.withColumn("running_net_usd", F.sum("net_usd").over(w)), ROLLUP_COLUMNS)
 
 
-# Reference SQL (DuckDB) stating what each job returns.
+# Expected-result SQL (DuckDB) stating what each job returns.
 _W = "PARTITION BY market ORDER BY revenue_date, revenue_usd NULLS FIRST"
 
 REVENUE_RUNNING_TOTAL_SQL = f"""

@@ -223,7 +223,7 @@ def plan_tenure_days(spark: SparkSession, data_dir: str, as_of_date: dt.date = T
     return conform(tenure, TENURE_COLUMNS)
 
 
-# Reference SQL (DuckDB) stating what each job returns.
+# Expected-result SQL (DuckDB) stating what each job returns.
 CURRENT_PLANS_SQL = "SELECT customer_id, plan_code, valid_from, valid_to FROM plan_history WHERE is_current"
 
 PLANS_AS_OF_SQL = """
