@@ -359,3 +359,10 @@ def test_skip_unchanged_drops_no_op_changes_only(spark):
         (1, "A", d(2024, 5, 1), OPEN_END, True),
         (1, "B", d(2024, 3, 1), d(2024, 4, 30), False),
     ]
+
+
+def test_unseen_rows_reads_only_the_target_hashes(spark):
+    target = ingest.with_hash(_events(spark, [("e1", 1, "click", t(2024, 9, 1), None)]), CONTENT)
+    batch = _events(spark, [("e1", 1, "click", t(2024, 9, 1), None), ("e2", 1, "click", t(2024, 9, 1), None)])
+    fresh = ingest.unseen_rows(batch, target, CONTENT)
+    assert [r.event_id for r in fresh.collect()] == ["e2"]
