@@ -16,7 +16,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tempora.functions.dates import micros_between, minutes_between
-from tempora.operators.segments import DEFAULT_BUCKET, day_bucket, prefix_max, sequence_scan, time_bucket
+from tempora.operators.segments import (
+    DEFAULT_BUCKET,
+    day_bucket,
+    prefix_max,
+    segment_summaries,
+    sequence_scan,
+    time_bucket,
+)
 
 # Start dates are scanned in runs of this many days when merging spans.
 DEFAULT_SPAN_BUCKET_DAYS = 91
@@ -91,11 +98,16 @@ def summarize_sessions(
 
     A session ends at its last event, so a single event lasts 0 minutes.
     """
-    sessions = assign_sessions(df, keys, ts, gap, bucket_width)
-    agg = sessions.groupBy(*keys, "session_num").agg(
-        F.min(ts).alias("session_start"),
-        F.max(ts).alias("session_end"),
-        F.count(F.lit(1)).alias("event_count"),
+    gap_us = _micros(gap)
+    agg = segment_summaries(
+        _usable(df, keys, ts),
+        keys,
+        [ts],
+        [ts],
+        time_bucket(ts, bucket_width),
+        lambda prev, cur: micros_between(prev[ts], cur[ts]) > F.lit(gap_us),
+        [("session_start", "min", ts), ("session_end", "max", ts), ("event_count", "count", ts)],
+        segment="session_num",
     )
     return agg.withColumn("duration_minutes", minutes_between("session_start", "session_end"))
 
@@ -116,23 +128,18 @@ def state_runs(
     ``run_start``, ``run_end`` and ``count_col``. Rows with a NULL key or time
     are dropped.
     """
-    rows = _usable(df, keys, ts)
-    scanned = sequence_scan(
-        rows,
+    runs = segment_summaries(
+        _usable(df, keys, ts),
         keys,
         [ts, state],
         [state],
         time_bucket(ts, bucket_width),
-        is_start=lambda prev, cur: ~cur[state].eqNullSafe(prev[state]),
-        prev_prefix="_prev_",
+        lambda prev, cur: ~cur[state].eqNullSafe(prev[state]),
+        [("run_start", "min", ts), ("run_end", "max", ts), (count_col, "count", ts)],
         segment="run_num",
+        constant=[state],
     )
-    return scanned.groupBy(*keys, "run_num").agg(
-        F.max(state).alias(state),
-        F.min(ts).alias("run_start"),
-        F.max(ts).alias("run_end"),
-        F.count(F.lit(1)).alias(count_col),
-    )
+    return runs.select(*keys, "run_num", state, "run_start", "run_end", count_col)
 
 
 def daily_streaks(df: DataFrame, keys: Sequence[str], ts: str) -> DataFrame:

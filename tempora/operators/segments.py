@@ -49,61 +49,35 @@ def time_bucket(ts: str | Column, width: dt.timedelta) -> Column:
     return F.coalesce(F.floor(epoch_micros(ts) / F.lit(width_us)).cast("long"), F.lit(0).cast("long"))
 
 
-def sequence_scan(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    carry: Sequence[str],
-    bucket: Column,
-    is_start: StartTest | None = None,
-    prev_prefix: str = "prev_",
-    segment: str = "segment",
-) -> DataFrame:
-    """Give every row its predecessor's ``carry`` values and a segment number.
-
-    ``order`` names the columns that order a key's rows, ascending with NULLs
-    first. ``carry`` names the columns the next row needs; they also break
-    ties in the order, so tied rows are interchangeable. ``bucket`` must not
-    decrease along the order within a key (a time bucket of the first order
-    column does this). Key columns must not be NULL.
-
-    Adds ``prev_<c>`` for each carry column (NULL on a key's first row) and,
-    when ``is_start`` is given, ``segment``: 1 on a key's first row, plus one
-    at every row where ``is_start(prev, cur)`` holds. ``prev`` and ``cur`` map
-    carry names to the predecessor's and the row's values.
-    """
+def _levels(df, keys, order, carry, bucket, is_start):
+    """Level 1 rows and the level 2 bucket summary of :func:`sequence_scan`."""
     keys, order, carry = list(keys), list(order), list(carry)
     sort_cols = order + [c for c in carry if c not in order]
-    b, first, last = "_seq_bucket", "_seq_first", "_seq_last"
-    lag_name = {c: f"_seq_lag_{i}" for i, c in enumerate(carry)}
-    head_name = {c: f"_seq_head_{i}" for i, c in enumerate(carry)}
-
-    w1 = Window.partitionBy(*keys, b).orderBy(*sort_cols)
+    n = _Names(carry)
+    w1 = Window.partitionBy(*keys, n.b).orderBy(*sort_cols)
     running = w1.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = df.withColumn(b, bucket)
-    rows = rows.withColumn(first, F.row_number().over(w1) == 1)
-    rows = rows.withColumn(last, F.lead(F.lit(1)).over(w1).isNull())
+    rows = df.withColumn(n.b, bucket)
+    rows = rows.withColumn(n.first, F.row_number().over(w1) == 1)
+    rows = rows.withColumn(n.last, F.lead(F.lit(1)).over(w1).isNull())
     for c in carry:
-        rows = rows.withColumn(lag_name[c], F.lag(c).over(w1))
-        rows = rows.withColumn(head_name[c], F.first(c).over(running))
-
-    local = "_seq_local"
+        rows = rows.withColumn(n.lag[c], F.lag(c).over(w1))
+        rows = rows.withColumn(n.head[c], F.first(c).over(running))
     if is_start is not None:
-        inner = F.when(F.col(first), F.lit(0)).otherwise(
-            is_start({c: F.col(lag_name[c]) for c in carry}, {c: F.col(c) for c in carry}).cast("int")
+        inner = F.when(F.col(n.first), F.lit(0)).otherwise(
+            is_start({c: F.col(n.lag[c]) for c in carry}, {c: F.col(c) for c in carry}).cast("int")
         )
-        rows = rows.withColumn(local, F.sum(inner).over(running))
+        rows = rows.withColumn(n.local, F.sum(inner).over(running))
 
     # One summary row per (key, bucket), taken from the bucket's last row: it
     # carries the first row's values, its own, and the segments started
     # inside the bucket. No aggregation, so nothing is sorted again.
     key_alias = {k: f"_seq_k{i}" for i, k in enumerate(keys)}
-    summary = rows.where(F.col(last)).select(
+    summary = rows.where(F.col(n.last)).select(
         *[F.col(k).alias(key_alias[k]) for k in keys],
-        F.col(b).alias("_seq_b"),
-        F.struct(*[F.col(head_name[c]).alias(f"c{i}") for i, c in enumerate(carry)]).alias("first_row"),
+        F.col(n.b).alias("_seq_b"),
+        F.struct(*[F.col(n.head[c]).alias(f"c{i}") for i, c in enumerate(carry)]).alias("first_row"),
         F.struct(*[F.col(c).alias(f"c{i}") for i, c in enumerate(carry)]).alias("last_row"),
-        *([F.col(local).alias("inner")] if is_start is not None else []),
+        *([F.col(n.local).alias("inner")] if is_start is not None else []),
     )
 
     w2 = Window.partitionBy(*key_alias.values()).orderBy("_seq_b")
@@ -126,25 +100,94 @@ def sequence_scan(
             - F.col("inner"),
         )
         out_cols.append("_seq_base")
-    summary = summary.select(*out_cols)
+    return rows, summary.select(*out_cols), key_alias, n
 
-    cond = [rows[k] == summary[key_alias[k]] for k in keys] + [rows[b] == summary["_seq_b"]]
-    joined = rows.join(summary, cond, "inner")
-    result = joined
+
+class _Names:
+    """Helper column names of the sequence scan."""
+
+    def __init__(self, carry):
+        self.b, self.first, self.last, self.local = "_seq_bucket", "_seq_first", "_seq_last", "_seq_local"
+        self.lag = {c: f"_seq_lag_{i}" for i, c in enumerate(carry)}
+        self.head = {c: f"_seq_head_{i}" for i, c in enumerate(carry)}
+
+
+def sequence_scan(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    carry: Sequence[str],
+    bucket: Column,
+    is_start: StartTest | None = None,
+    prev_prefix: str = "prev_",
+    segment: str = "segment",
+) -> DataFrame:
+    """Give every row its predecessor's ``carry`` values and a segment number.
+
+    ``order`` names the columns that order a key's rows, ascending with NULLs
+    first. ``carry`` names the columns the next row needs; they also break
+    ties in the order, so tied rows are interchangeable. ``bucket`` must not
+    decrease along the order within a key (a time bucket of the first order
+    column does this). Key columns must not be NULL.
+
+    Adds ``prev_<c>`` for each carry column (NULL on a key's first row) and,
+    when ``is_start`` is given, ``segment``: 1 on a key's first row, plus one
+    at every row where ``is_start(prev, cur)`` holds. ``prev`` and ``cur`` map
+    carry names to the predecessor's and the row's values.
+    """
+    keys, carry = list(keys), list(carry)
+    rows, summary, key_alias, n = _levels(df, keys, order, carry, bucket, is_start)
+    cond = [rows[k] == summary[key_alias[k]] for k in keys] + [rows[n.b] == summary["_seq_b"]]
+    result = rows.join(summary, cond, "inner")
     for i, c in enumerate(carry):
         result = result.withColumn(
             prev_prefix + c,
-            F.when(F.col(first), F.col(f"_seq_pb_{i}")).otherwise(F.col(lag_name[c])),
+            F.when(F.col(n.first), F.col(f"_seq_pb_{i}")).otherwise(F.col(n.lag[c])),
         )
     if is_start is not None:
-        result = result.withColumn(segment, (F.col("_seq_base") + F.col(local)).cast("long"))
-    drop = [b, first, last, *lag_name.values(), *head_name.values(), *key_alias.values(), "_seq_b"]
+        result = result.withColumn(segment, (F.col("_seq_base") + F.col(n.local)).cast("long"))
+    drop = [n.b, n.first, n.last, *n.lag.values(), *n.head.values(), *key_alias.values(), "_seq_b"]
     drop += [f"_seq_pb_{i}" for i in range(len(carry))]
     if is_start is not None:
-        drop += [local, "_seq_base"]
+        drop += [n.local, "_seq_base"]
     return result.drop(*drop)
 
 
+_MERGE = {"min": F.min, "max": F.max, "count": F.sum, "sum": F.sum}
+
+
+def segment_summaries(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    carry: Sequence[str],
+    bucket: Column,
+    is_start: StartTest,
+    aggs: Sequence[tuple[str, str, str]],
+    segment: str = "segment",
+    constant: Sequence[str] = (),
+) -> DataFrame:
+    """One row per segment of :func:`sequence_scan`: keys, ``segment``,
+    ``constant`` and ``aggs``.
+
+    ``aggs`` are ``(name, func, column)`` with ``func`` one of ``min``,
+    ``max``, ``count`` or ``sum``. ``constant`` names columns that hold one
+    value (NULL included) throughout a segment; they are kept as grouping
+    columns, so no aggregate has to carry text. Rows are first summarised per bucket-local
+    segment, in the partitioning of the first window and so without another
+    shuffle; only those partial segments meet the bucket summary and are
+    merged across buckets.
+    """
+    keys = list(keys)
+    rows, summary, key_alias, n = _levels(df, keys, order, carry, bucket, is_start)
+    partial_fns = {"min": F.min, "max": F.max, "count": F.count, "sum": F.sum}
+    constant = list(constant)
+    local = rows.groupBy(*keys, n.b, n.local, *constant).agg(*[partial_fns[f](c).alias(name) for name, f, c in aggs])
+    cond = [local[k] == summary[key_alias[k]] for k in keys] + [local[n.b] == summary["_seq_b"]]
+    joined = local.join(summary, cond, "inner").withColumn(segment, (F.col("_seq_base") + F.col(n.local)).cast("long"))
+    return joined.groupBy(*keys, segment, *constant).agg(*[_MERGE[f](name).alias(name) for name, f, _ in aggs])
+
+
 def prefix_aggregate(
     df: DataFrame,
     keys: Sequence[str],

@@ -366,3 +366,17 @@ def test_unseen_rows_reads_only_the_target_hashes(spark):
     batch = _events(spark, [("e1", 1, "click", t(2024, 9, 1), None), ("e2", 1, "click", t(2024, 9, 1), None)])
     fresh = ingest.unseen_rows(batch, target, CONTENT)
     assert [r.event_id for r in fresh.collect()] == ["e2"]
+
+
+def test_rolling_means_round_half_away_from_zero_exactly(spark):
+    from decimal import ROUND_HALF_UP
+
+    rnd = random.Random(23)
+    values = [D(rnd.randrange(-500, 500)) / 100 for _ in range(300)] + [D("1.00"), D("1.01"), D("-1.00"), D("-1.01")]
+    rows = [("m", d(2024, 1, 1) + dt.timedelta(days=i), v if i % 17 else None) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "k string, day date, v decimal(10,2)")
+    got = windows.rolling_average(df, ["k"], ["day"], "v", 1, 1, out="avg").orderBy("day").collect()
+    for i, row in enumerate(got):
+        frame = [r[2] for r in rows[max(0, i - 1) : i + 2] if r[2] is not None]
+        want = (sum(frame) / len(frame)).quantize(D("0.01"), rounding=ROUND_HALF_UP) if frame else None
+        assert row.avg == want, (i, frame, row.avg, want)
