@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tempora.functions.dates import OPEN_END
+from tempora.functions.dates import OPEN_END, micros_between
 from tempora.operators.islands import (
     assign_sessions,
     daily_streaks,
@@ -78,10 +78,13 @@ def user_session_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user: sessions, logins, mean and longest session minutes, active days."""
     logins = load(spark, data_dir, "user_logins").where(F.col("logged_in_at").isNotNull())
     sessions = summarize_sessions(logins, ["user_id"], "logged_in_at", SESSION_GAP)
+    # The mean is the exact integer sum of session microseconds divided once,
+    # so it does not depend on the order in which doubles are added.
+    length_us = micros_between("session_start", "session_end")
     per_user = sessions.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("sessions"),
         F.sum("event_count").alias("logins"),
-        F.avg("duration_minutes").alias("avg_session_minutes"),
+        (F.sum(length_us).cast("double") / (F.count(F.lit(1)) * F.lit(60_000_000.0))).alias("avg_session_minutes"),
         F.max("duration_minutes").alias("longest_session_minutes"),
     )
     days = logins.groupBy("user_id").agg(F.countDistinct(F.to_date("logged_in_at")).alias("active_days"))
@@ -181,7 +184,9 @@ SESSIONS_GAP_12H_SQL = _SESSIONED_SQL.format(gap_us=12 * 3600 * 1_000_000) + _SE
 USER_SESSION_STATS_SQL = _SESSIONED_SQL.format(gap_us=30 * 60 * 1_000_000) + """
 , t AS (""" + _SESSION_SUMMARY_SQL + """)
 SELECT t.user_id, count(*) AS sessions, CAST(sum(event_count) AS BIGINT) AS logins,
-       avg(duration_minutes) AS avg_session_minutes, max(duration_minutes) AS longest_session_minutes,
+       CAST(sum(date_diff('microsecond', session_start, session_end)) AS DOUBLE) / (count(*) * 60000000.0)
+         AS avg_session_minutes,
+       max(duration_minutes) AS longest_session_minutes,
        any_value(d.active_days) AS active_days
 FROM t JOIN (SELECT user_id, count(DISTINCT CAST(logged_in_at AS DATE)) AS active_days
              FROM user_logins WHERE logged_in_at IS NOT NULL GROUP BY user_id) d
