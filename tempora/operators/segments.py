@@ -4,23 +4,27 @@ Gaps, sessions and runs compare each row with the row before it in a per-key
 order. A window partitioned by the key alone sends every row of a key to one
 task, so a key holding a large share of the data would serialise the job.
 
-:func:`sequence_scan` splits each key's sequence into time buckets and works
-in two levels:
+:func:`sequence_scan` splits each key's sequence into buckets and works in
+two levels:
 
 1. A window over ``(key, bucket)`` gives every row its predecessor inside the
    bucket and numbers the segments that start inside the bucket.
 2. A summary with one row per ``(key, bucket)`` (first row, last row, segment
    count), read off each bucket's last row, is scanned by a window over the
-   key alone. Its size per key is the
-   number of buckets, which the time span bounds, not the data volume. This
-   gives each bucket the last row of the bucket before it and the number of
-   segments that started earlier.
+   key alone. Its size per key is the number of buckets, which the time span
+   bounds, not the data volume. This gives each bucket the last row of the
+   bucket before it and the number of segments that started earlier.
 
 Joining the summary back completes each row's predecessor and segment number.
-The rows keep the partitioning of the first window, so only the summary is
-shuffled for the join, and adaptive execution broadcasts it when its measured
-size is small. The result does not depend on the bucket width; the width only
-sets how much of one key a single task holds.
+Both levels read one shuffle of the rows, the rows keep the partitioning of
+the first window, and only the summary is shuffled for the join (adaptive
+execution broadcasts it when its measured size is small). The result does
+not depend on the bucket width; the width only sets how much of one key a
+single task holds.
+
+:func:`segment_summaries` does the same but collapses each bucket's rows into
+partial segments before the join, and :func:`prefix_aggregate` gives a
+running maximum or sum over a key's rows with the same two levels.
 """
 
 from __future__ import annotations
