@@ -79,3 +79,34 @@ def test_concurrent_loaders_converge_on_the_single_loader_log(spark, sf01):
     shared = events.concurrent_event_loaders(spark, sf01).select(cols)
     single = events.ingest_event_polls(spark, sf01).select(cols)
     assert _same(shared, single)
+
+
+def test_session_summaries_equal_spark_session_windows(spark, sf01):
+    from tempora.operators import islands
+
+    logins_df = load(spark, sf01, "user_logins").where(F.col("logged_in_at").isNotNull())
+    ours = islands.summarize_sessions(logins_df, ["user_id"], "logged_in_at", dt.timedelta(minutes=30))
+    native = logins_df.groupBy("user_id", F.session_window("logged_in_at", "30 minutes")).agg(
+        F.min("logged_in_at").alias("session_start"),
+        F.max("logged_in_at").alias("session_end"),
+        F.count(F.lit(1)).alias("event_count"),
+    )
+    cols = ["user_id", "session_start", "session_end", "event_count"]
+    assert _same(ours.select(cols), native.select(cols))
+
+
+def test_applying_changes_in_order_equals_building_from_all_of_them(spark, sf01):
+    from tempora.operators import history
+
+    changes = load(spark, sf01, "plan_changes").distinct()
+    keys, attrs = ["customer_id"], ["plan_code"]
+    survivors = history.latest_changes(changes, keys, "effective_date", ["recorded_at"], attrs)
+    first_day = survivors.groupBy(*keys).agg(F.min("effective_date").alias("effective_date"))
+    firsts = survivors.join(first_day, [*keys, "effective_date"])
+    later = survivors.join(first_day, [*keys, "effective_date"], "left_anti")
+    base = history.build_history(firsts, keys, "effective_date", attrs, skip_unchanged=False)
+    applied, rejected = history.apply_changes(base, later, keys, "effective_date", attrs)
+    built = history.build_history(survivors, keys, "effective_date", attrs, skip_unchanged=False)
+    cols = [*keys, *attrs, "valid_from", "valid_to", "is_current"]
+    assert rejected.count() == 0
+    assert _same(applied.select(cols), built.select(cols))
