@@ -211,7 +211,8 @@ def _drop_unchanged(
         before = F.coalesce(F.lag(F.struct(F.col(a).alias("v"))).over(w), F.struct(F.col(f"_cur.{a}").alias("v")))
         same = same & F.col(a).eqNullSafe(before["v"])
     has_before = F.lag(effective).over(w).isNotNull() | F.col("_cur").isNotNull()
-    flagged = with_cur.withColumn("_same", has_before & same & (F.col(effective) > F.coalesce("_L", F.col(effective))))
+    after_l = F.col("_L").isNull() | (F.col(effective) > F.col("_L"))
+    flagged = with_cur.withColumn("_same", has_before & same & after_l)
     return flagged.where(~F.col("_same")).drop("_same", "_cur")
 
 

@@ -380,3 +380,13 @@ def test_rolling_means_round_half_away_from_zero_exactly(spark):
         frame = [r[2] for r in rows[max(0, i - 1) : i + 2] if r[2] is not None]
         want = (sum(frame) / len(frame)).quantize(D("0.01"), rounding=ROUND_HALF_UP) if frame else None
         assert row.avg == want, (i, frame, row.avg, want)
+
+
+def test_skip_unchanged_also_applies_to_unknown_keys(spark):
+    hist = _history(spark, [(1, "A", d(2024, 1, 1), OPEN_END, True)])
+    changes = _changes(spark, [(9, "X", d(2024, 2, 1)), (9, "X", d(2024, 3, 1)), (9, "Y", d(2024, 4, 1))])
+    new, _ = history.apply_changes(hist, changes, ["c"], "eff", ["plan"], skip_unchanged=True)
+    assert sorted(tuple(r) for r in new.where("c = 9").collect()) == [
+        (9, "X", d(2024, 2, 1), d(2024, 3, 31), False),
+        (9, "Y", d(2024, 4, 1), OPEN_END, True),
+    ]
