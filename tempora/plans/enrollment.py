@@ -313,17 +313,17 @@ WITH ranked AS (
   SELECT *, row_number() OVER (
       PARTITION BY member_id, enrollment_start
       ORDER BY file_received_date DESC, enrollment_end DESC NULLS LAST, plan_code DESC NULLS LAST) AS rn
-  FROM enrollment_snapshots {where}
+  FROM enrollment_snapshots
 ), resolved AS (
   SELECT member_id, enrollment_start, enrollment_end, plan_code, file_received_date AS resolved_from_file
   FROM ranked WHERE rn = 1
 )
 """
 
-RESOLVE_ENROLLMENT_SNAPSHOTS_SQL = _RESOLVED_SQL.format(where="") + "SELECT * FROM resolved"
+RESOLVE_ENROLLMENT_SNAPSHOTS_SQL = _RESOLVED_SQL + "SELECT * FROM resolved"
 MERGE_LATEST_SNAPSHOT_FILE_SQL = RESOLVE_ENROLLMENT_SNAPSHOTS_SQL
 
-SNAPSHOT_DROPPED_SPANS_SQL = _RESOLVED_SQL.format(where="") + """
+SNAPSHOT_DROPPED_SPANS_SQL = _RESOLVED_SQL + """
 SELECT r.* FROM resolved r
 WHERE NOT EXISTS (SELECT 1 FROM enrollment_snapshots s
                   WHERE s.file_received_date = (SELECT max(file_received_date) FROM enrollment_snapshots)
@@ -389,7 +389,7 @@ WITH months AS (
 )
 """
 
-RESOLVED_MEMBER_MONTHS_SQL = _RESOLVED_SQL.format(where="") + """
+RESOLVED_MEMBER_MONTHS_SQL = _RESOLVED_SQL + """
 , months AS (
   SELECT CAST(m AS DATE) AS month_start, CAST(last_day(m) AS DATE) AS month_end,
          CAST(year(m) * 100 + month(m) AS INTEGER) AS yearmonth
