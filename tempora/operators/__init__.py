@@ -36,7 +36,14 @@ from tempora.operators.islands import (
     state_runs,
     summarize_sessions,
 )
-from tempora.operators.segments import day_bucket, prefix_aggregate, prefix_max, sequence_scan, time_bucket
+from tempora.operators.segments import (
+    day_bucket,
+    prefix_aggregate,
+    prefix_max,
+    segment_summaries,
+    sequence_scan,
+    time_bucket,
+)
 from tempora.operators.snapshots import (
     merge_snapshot,
     reported_versions,
@@ -87,6 +94,7 @@ __all__ = [
     "resolve_snapshots",
     "rolling_average",
     "running_total",
+    "segment_summaries",
     "sequence_scan",
     "share_of_total",
     "snapshot_history",
