@@ -390,3 +390,70 @@ def test_skip_unchanged_also_applies_to_unknown_keys(spark):
         (9, "X", d(2024, 2, 1), d(2024, 3, 31), False),
         (9, "Y", d(2024, 4, 1), OPEN_END, True),
     ]
+
+
+def _apply_by_hand(hist_rows, change_rows, skip):
+    """The change rules written out in plain Python for one set of rows."""
+    out, rejected = [], []
+    by_key = {}
+    for c, plan, eff in change_rows:
+        by_key.setdefault(c, {})[eff] = plan
+    keys = {r[0] for r in hist_rows} | set(by_key)
+    for c in keys:
+        rows = [list(r) for r in hist_rows if r[0] == c]
+        changes = sorted(by_key.get(c, {}).items())
+        latest = max((r[2] for r in rows), default=None)
+        rejected += [(c, eff, plan) for eff, plan in changes if latest is not None and eff < latest]
+        applied = [(eff, plan) for eff, plan in changes if latest is None or eff >= latest]
+        cur_at_l = [r for r in rows if r[4] and r[2] == latest]
+        replace = applied and applied[0][0] == latest and cur_at_l
+        if skip:
+            kept, before = [], (cur_at_l[0][1] if cur_at_l else None)
+            has_before = bool(cur_at_l)
+            for i, (eff, plan) in enumerate(applied):
+                if has_before and plan == before and not (i == 0 and replace):
+                    continue
+                kept.append((eff, plan))
+                before, has_before = plan, True
+            applied = kept
+        opening = applied[1:] if replace else applied
+        first_open = opening[0][0] if opening else None
+        for r in rows:
+            if r[4]:
+                if replace and r[2] == latest:
+                    r[1] = applied[0][1]
+                if first_open is not None:
+                    r[3], r[4] = first_open - dt.timedelta(days=1), False
+            out.append(tuple(r))
+        for i, (eff, plan) in enumerate(applied):
+            if replace and i == 0:
+                continue
+            nxt = applied[i + 1][0] if i + 1 < len(applied) else None
+            out.append((c, plan, eff, nxt - dt.timedelta(days=1) if nxt else OPEN_END, nxt is None))
+    return sorted(out), sorted(rejected)
+
+
+@pytest.mark.parametrize("skip", [False, True])
+def test_apply_changes_follows_the_rules_on_random_rows(spark, skip):
+    rnd = random.Random(31 if skip else 29)
+    hist_rows, change_rows = [], []
+    for c in range(1, 40):
+        start = d(2024, 1, 1) + dt.timedelta(days=rnd.randrange(60))
+        plan = rnd.choice("ABC")
+        if rnd.random() < 0.3:
+            hist_rows.append((c, rnd.choice("ABC"), start - dt.timedelta(days=40), start - dt.timedelta(days=1), False))
+        hist_rows.append((c, plan, start, OPEN_END, rnd.random() < 0.85))
+        for _ in range(rnd.randrange(4)):
+            eff = start + dt.timedelta(days=rnd.choice([-10, 0, 0, 5, 20, 40, 41, 70]))
+            change_rows.append((c, rnd.choice("ABC"), eff))
+    for c in range(100, 104):
+        for k in range(3):
+            change_rows.append((c, rnd.choice("AB"), d(2024, 5, 1) + dt.timedelta(days=10 * k)))
+    # One survivor per key and day, as the operator's deduplication keeps.
+    change_rows = list({(c, eff): (c, plan, eff) for c, plan, eff in change_rows}.values())
+    hist = _history(spark, hist_rows)
+    changes = _changes(spark, change_rows)
+    new, rejected = history.apply_changes(hist, changes, ["c"], "eff", ["plan"], skip_unchanged=skip)
+    want_rows, want_rejected = _apply_by_hand(hist_rows, change_rows, skip)
+    assert sorted(tuple(r) for r in new.collect()) == want_rows
+    assert sorted((r.c, r.eff, r.plan) for r in rejected.collect()) == want_rejected
