@@ -232,18 +232,31 @@ def join_point_in_time(
     condition, planned as a shuffle (or adaptive broadcast) hash or
     sort-merge join; skewed keys are split by adaptive execution. ``how`` is
     ``"inner"`` (unmatched facts vanish) or ``"left"`` (they stay, with NULL
-    version columns). History columns other than the keys keep their names;
-    rename clashing ones first.
+    version columns; facts with a NULL key bypass the join). History columns
+    other than the keys keep their names; rename clashing ones first.
     """
     h = history.select(*[F.col(k).alias(f"_h_{k}") for k in keys], *[c for c in history.columns if c not in keys])
-    cond = [facts[k] == h[f"_h_{k}"] for k in keys]
-    at_col = facts[at]
+    keyless = F.lit(False)
+    for k in keys:
+        keyless = keyless | F.col(k).isNull()
+    joinable = facts.where(~keyless) if how == "left" else facts
+    cond = [joinable[k] == h[f"_h_{k}"] for k in keys]
+    at_col = joinable[at]
     if bounds == CLOSED:
         cond += [h[valid_from] <= at_col, at_col <= h[valid_to]]
     else:
         cond += [h[valid_from] <= at_col, at_col < h[valid_to]]
-    joined = facts.join(h, cond, how)
-    return joined.drop(*[f"_h_{k}" for k in keys])
+    joined = joinable.join(h, cond, how).drop(*[f"_h_{k}" for k in keys])
+    if how != "left":
+        return joined
+    # Facts with a NULL key can match nothing. They skip the shuffle, so a
+    # large NULL group never lands in one join task, and come back with NULL
+    # version columns.
+    versions = [f for f in h.schema.fields if not f.name.startswith("_h_")]
+    unmatched = facts.where(keyless).select(
+        *facts.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in versions]
+    )
+    return joined.unionByName(unmatched)
 
 
 def overlap_pair_counts(

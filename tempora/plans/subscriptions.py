@@ -195,7 +195,11 @@ def unattributed_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     matched = join_point_in_time(facts, versions, KEY, "occurred_at").select("event_id").distinct()
     unmatched = facts.join(matched, "event_id", "left_anti")
     firsts = versions.groupBy(*KEY).agg(F.min("valid_from").alias("_first"))
-    tagged = unmatched.join(firsts, KEY, "left")
+    # Facts without a customer need no lookup; keeping them out of the join
+    # keeps a large NULL group out of one join task.
+    known = unmatched.where(F.col("customer_id").isNotNull()).join(firsts, KEY, "left")
+    nameless = unmatched.where(F.col("customer_id").isNull()).withColumn("_first", F.lit(None).cast("date"))
+    tagged = known.unionByName(nameless)
     reason = (
         F.when(F.col("customer_id").isNull(), "no_customer")
         .when(F.col("_first").isNull(), "unknown_customer")
