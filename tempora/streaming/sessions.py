@@ -89,15 +89,27 @@ def sessionize_stream(
     """Start a stream that keeps the session table at ``out_path``.
 
     Without ``lateness`` each epoch's complete table goes to
-    ``out_path/epoch=<n>``; with it, closed sessions are appended to
-    ``out_path``. Restarting with the same ``checkpoint`` resumes from the
+    ``out_path/epoch=<n>``, and the older epochs written by the same run are
+    removed once it is complete; with ``lateness``, closed sessions are
+    appended to ``out_path``. Restarting with the same ``checkpoint`` resumes from the
     stored state without loss or double counting.
     """
     sessions = session_aggregate(stream, keys, ts, gap, lateness)
     if lateness is None:
+        written: list[str] = []
 
         def write(batch: DataFrame, epoch: int) -> None:
-            batch.write.mode("overwrite").parquet(f"{out_path}/epoch={epoch:012d}")
+            target = f"{out_path}/epoch={epoch:012d}"
+            batch.write.mode("overwrite").parquet(target)
+            # Once the new epoch is complete, the older ones this run wrote
+            # are superseded; folders from earlier runs are left alone.
+            spark = batch.sparkSession
+            for old in [p for p in written if p != target]:
+                jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(old)
+                jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
+                written.remove(old)
+            if target not in written:
+                written.append(target)
 
         writer = sessions.writeStream.outputMode("complete").foreachBatch(write)
     else:

@@ -107,3 +107,16 @@ def test_stream_ingest_survives_restart_and_redelivery(spark):
     got = sorted((r.event_id, r.first_poll_id, r.first_seen_at) for r in stored.collect())
     assert got == [("e1", 1, t(2024, 9, 1, 12)), ("e2", 1, t(2024, 9, 1, 12)), ("e3", 2, t(2024, 9, 2, 12))]
     assert stored.select("event_hash").distinct().count() == 3
+
+
+def test_exact_stream_keeps_only_its_newest_epoch(spark):
+    work = new_location(spark, "test_stream_sessions")
+    for i in range(3):
+        _land(spark, [(1, t(2024, 9, 1, 9 + 2 * i), "web")], f"{work}/in/f{i}", LOGIN_SCHEMA)
+    stream = read_file_stream(spark, f"{work}/in/*", LOGIN_SCHEMA, max_files_per_trigger=1)
+    sessionize_stream(stream, ["user_id"], "logged_in_at", dt.timedelta(minutes=30), f"{work}/out", f"{work}/ck").awaitTermination()
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{work}/out")
+    names = [st.getPath().getName() for st in path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)]
+    assert len([n for n in names if n.startswith("epoch=")]) == 1
+    assert latest_epoch(spark, f"{work}/out").count() == 3
