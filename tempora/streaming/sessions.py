@@ -5,8 +5,9 @@ Two modes:
 * ``lateness=None`` (exact): no event is dropped for lateness, so a late
   event that joins or bridges sessions changes them. The session state is
   kept in the stream's state store and every trigger writes the complete
-  session table for that epoch to its own folder; :func:`latest_epoch`
-  reads the newest one. State and output grow with the number of sessions.
+  session table for that epoch to its own folder, removing the older ones
+  the same run wrote; :func:`latest_epoch` reads the newest one. State and
+  each epoch's output grow with the number of sessions.
 * ``lateness`` given: a watermark of that delay bounds the state; sessions
   are written once, when the watermark passes their end, and events behind
   the watermark are dropped.
