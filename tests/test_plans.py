@@ -5,33 +5,11 @@ import datetime as dt
 import pytest
 
 from tempora.operators import islands, spans
-from tempora.plans import enrollment, events, logins, revenue, subscriptions
+from tempora.__main__ import jobs
+from tempora.plans import logins, subscriptions
 from tempora.sources.tables import load
 
-JOBS = [
-    logins.login_gaps,
-    logins.assign_login_sessions,
-    logins.sessions_gap_12h,
-    logins.user_session_stats,
-    logins.channel_runs,
-    logins.longest_login_streaks,
-    events.poll_replay_stats,
-    events.event_log_sessions,
-    events.unseen_poll_rows,
-    events.event_content_hash_sha256,
-    enrollment.snapshot_span_revisions,
-    enrollment.merge_coverage_spans,
-    enrollment.coverage_gaps,
-    enrollment.monthly_enrolled_counts,
-    subscriptions.plan_history_integrity,
-    subscriptions.plan_transition_counts,
-    subscriptions.revenue_by_plan_month,
-    subscriptions.attribute_revenue_left,
-    revenue.revenue_day_ranks,
-    revenue.revenue_7day_calendar_sum,
-    revenue.top_revenue_days,
-    revenue.market_revenue_rollup,
-]
+JOBS = sorted(jobs().items())
 
 
 def _plan(df) -> str:
@@ -39,12 +17,17 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-@pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])
-def test_no_python_and_no_single_partition_window(spark, sf01, job):
+@pytest.mark.parametrize("name,job", JOBS, ids=[n for n, _ in JOBS])
+def test_no_python_and_no_single_partition_window(spark, sf01, name, job):
     plan = _plan(job(spark, sf01))
     for marker in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas"):
         assert marker not in plan
-    assert "SinglePartition" not in plan
+    # A single-partition exchange may only gather the partial results of a
+    # global aggregate (one row per task), never rows for a window or sort.
+    lines = plan.splitlines()
+    for i, line in enumerate(lines):
+        if "Exchange SinglePartition" in line:
+            assert "Aggregate(keys=[]" in lines[i + 1], lines[i + 1]
 
 
 def test_month_expansion_plans_no_join(spark, sf01):
