@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tempora.llm import decontamination, mixing, quality, quality_rules, sharding, token_counts
+from tempora.llm import decontamination, mixing, near_duplicates, quality, quality_rules, sharding, token_counts
 
 KEEP_SCORE = 0.3
 CONTEXT_TOKENS = 4096
@@ -77,3 +77,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard of each document, with no shard over 64 MiB of text."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     return sharding.assign_shards(docs.withColumn("n_bytes", F.coalesce(F.octet_length("text"), F.lit(0)))).drop("text")
+
+
+def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose five-word shingles overlap by at least 85 percent."""
+    return near_duplicates.near_duplicates(_table(spark, data_dir, "documents"), percent=85)
