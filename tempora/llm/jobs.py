@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tempora.llm import decontamination, mixing, near_duplicates, quality, quality_rules, sharding, token_counts
+from tempora.llm import decontamination, mixing, near_duplicates, quality, quality_rules, repeated_passages, sharding, token_counts
 
 KEEP_SCORE = 0.3
 CONTEXT_TOKENS = 4096
@@ -82,3 +82,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose five-word shingles overlap by at least 85 percent."""
     return near_duplicates.near_duplicates(_table(spark, data_dir, "documents"), percent=85)
+
+
+def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of each document that repeat 50-word passages of documents with lower ids."""
+    return repeated_passages.repeated_passages(_table(spark, data_dir, "documents").select("doc_id", "text"))[0]
