@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tempora.llm import decontamination, mixing, near_duplicates, quality, quality_rules, repeated_passages, sharding, token_counts
+from tempora.llm import decontamination, mixing, near_duplicates, ngram_model, quality, quality_rules, repeated_passages, sharding, token_counts
 
 KEEP_SCORE = 0.3
 CONTEXT_TOKENS = 4096
@@ -87,3 +87,9 @@ def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of each document that repeat 50-word passages of documents with lower ids."""
     return repeated_passages.repeated_passages(_table(spark, data_dir, "documents").select("doc_id", "text"))[0]
+
+
+def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a language model of nine tenths of them."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", _held_out(10).alias("held_out"))
+    return ngram_model.score_texts(docs, "held_out")
