@@ -24,9 +24,16 @@ from tempora.llm.words import SPACED_LOWER, mix, read_words, signed, slices, win
 from tempora.session import new_location
 from tempora.sources.tables import save_and_reload
 
-# 40 bands of 8 values: texts at similarity 0.85 share none with probability 3e-6.
-BANDS, ROWS = 40, 8
-_FACTORS = mix(np.arange(1, BANDS * ROWS // 2 + 1, dtype=np.uint64)) | np.uint64(1)
+BANDS = 40
+
+
+def band_permutations(percent: int) -> int:
+    """The most permutations per band with which texts at the threshold meet.
+
+    Each gives a minimum and a maximum. The chance that such texts share none
+    of the :data:`BANDS` bands stays under one in 100,000.
+    """
+    return max([1, *(n for n in range(1, 9) if (1 - (percent / 100) ** (2 * n)) ** BANDS < 1e-5)])
 
 
 def shingle_sets(texts: list[str | None], size: int) -> list[np.ndarray]:
@@ -44,11 +51,11 @@ def shingle_sets(texts: list[str | None], size: int) -> list[np.ndarray]:
     return out
 
 
-def _bands(shingles: np.ndarray) -> np.ndarray:
-    low = np.full(len(_FACTORS), np.iinfo(np.uint64).max, dtype=np.uint64)
-    high = np.zeros(len(_FACTORS), dtype=np.uint64)
+def _bands(shingles: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    low = np.full(len(factors), np.iinfo(np.uint64).max, dtype=np.uint64)
+    high = np.zeros(len(factors), dtype=np.uint64)
     for i in range(0, len(shingles), 1024):
-        values = shingles[i : i + 1024, None] * _FACTORS
+        values = shingles[i : i + 1024, None] * factors
         np.minimum(low, values.min(axis=0), out=low)
         np.maximum(high, values.max(axis=0), out=high)
     grouped = np.concatenate([low.reshape(BANDS, -1), high.reshape(BANDS, -1)], axis=1)
@@ -58,7 +65,9 @@ def _bands(shingles: np.ndarray) -> np.ndarray:
     return keys
 
 
-def _sketches(size: int):
+def _sketches(size: int, permutations: int):
+    factors = mix(np.arange(1, BANDS * permutations + 1, dtype=np.uint64)) | np.uint64(1)
+
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = shingle_sets(batch["text"].tolist(), size)
@@ -67,7 +76,7 @@ def _sketches(size: int):
                 "n": [len(s) for s in sets],
                 "low": [int(signed(mix(s).sum(keepdims=True))[0]) for s in sets],
                 "high": [int(signed(mix(s ^ np.uint64(0x5851F42D4C957F2D)).sum(keepdims=True))[0]) for s in sets],
-                "bands": [signed(_bands(s)) if len(s) else [] for s in sets],
+                "bands": [signed(_bands(s, factors)) if len(s) else [] for s in sets],
             })
 
     return sketch
@@ -134,7 +143,7 @@ def near_duplicates(
     spark = docs.sparkSession
     docs = docs.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text")).where("id IS NOT NULL")
     sketches = save_and_reload(
-        docs.mapInPandas(_sketches(shingle), "id bigint, n bigint, low bigint, high bigint, bands array<bigint>"),
+        docs.mapInPandas(_sketches(shingle, band_permutations(percent)), "id bigint, n bigint, low bigint, high bigint, bands array<bigint>"),
         new_location(spark, "sketches"),
     )
     content = ["n", "low", "high"]
