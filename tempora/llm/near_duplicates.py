@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +26,7 @@ from tempora.session import new_location
 from tempora.sources.tables import save_and_reload
 
 BANDS = 40
+_SKETCH = pa.schema({"id": pa.int64(), "n": pa.int64(), "low": pa.int64(), "high": pa.int64(), "bands": pa.list_(pa.int64())})
 
 
 def band_permutations(percent: int) -> int:
@@ -68,16 +70,18 @@ def _bands(shingles: np.ndarray, factors: np.ndarray) -> np.ndarray:
 def _sketches(size: int, permutations: int):
     factors = mix(np.arange(1, BANDS * permutations + 1, dtype=np.uint64)) | np.uint64(1)
 
-    def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A few rows at a time become Python strings.
+        for rows in (b.slice(at, 256) for b in batches for at in range(0, b.num_rows, 256)):
+            batch = rows.to_pandas()
             sets = shingle_sets(batch["text"].tolist(), size)
-            yield pd.DataFrame({
-                "id": batch["id"],
+            yield pa.RecordBatch.from_pydict({
+                "id": rows["id"],
                 "n": [len(s) for s in sets],
                 "low": [int(signed(mix(s).sum(keepdims=True))[0]) for s in sets],
                 "high": [int(signed(mix(s ^ np.uint64(0x5851F42D4C957F2D)).sum(keepdims=True))[0]) for s in sets],
                 "bands": [signed(_bands(s, factors)) if len(s) else [] for s in sets],
-            })
+            }, schema=_SKETCH)
 
     return sketch
 
@@ -113,8 +117,8 @@ def _confirm(size: int, percent: int):
             present = np.zeros((len(sets), step), dtype=np.float32)
             present[row[a:b], column[a:b] - first] = 1
             common += present @ present.T
-        union = sizes[:, None] + sizes - common
-        linked = 100 * common.astype(np.float64) >= percent * union
+        # 100 * common >= percent * union, without a second matrix of numbers
+        linked = np.stack([(100 + percent) * c.astype(np.int64) >= percent * (n + sizes) for c, n in zip(common, sizes, strict=True)])
         if side.any():  # two blocks: links within one are another task's
             linked &= side[:, None] != side
         edges = list(_forest(linked))
@@ -125,7 +129,7 @@ def _confirm(size: int, percent: int):
 
 def near_duplicates(
     docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 5, percent: int = 80,
-    block_docs: int = 1024, block_chars: int = 8 << 20,
+    block_docs: int = 512, block_chars: int = 4 << 20,
 ) -> DataFrame:
     """(key, n_shingles, component_id, kept): groups of documents linked by similar texts.
 
@@ -143,7 +147,7 @@ def near_duplicates(
     spark = docs.sparkSession
     docs = docs.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text")).where("id IS NOT NULL")
     sketches = save_and_reload(
-        docs.mapInPandas(_sketches(shingle, band_permutations(percent)), "id bigint, n bigint, low bigint, high bigint, bands array<bigint>"),
+        docs.mapInArrow(_sketches(shingle, band_permutations(percent)), "id bigint, n bigint, low bigint, high bigint, bands array<bigint>"),
         new_location(spark, "sketches"),
     )
     content = ["n", "low", "high"]

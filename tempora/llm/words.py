@@ -111,7 +111,7 @@ def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
         length, scale = 2 * length, scale * scale % (1 << 64)
 
 
-def slices(texts: Sequence[str | None], limit: int = 1 << 21) -> Iterator[slice]:
+def slices(texts: Sequence[str | None], limit: int = 1 << 19) -> Iterator[slice]:
     """Consecutive slices of at most ``limit`` characters, or one longer text."""
     lo = size = 0
     for i, text in enumerate(texts):
