@@ -14,7 +14,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from tempora.llm.words import ALPHANUMERIC_LOWER, read_words, slices
 from tempora.session import new_location
@@ -137,37 +136,56 @@ def _runs(flags: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(np.flatnonzero(step == 1).tolist(), (np.flatnonzero(step == -1) - 1).tolist(), strict=True))
 
 
-def _find(automaton: ItemAutomaton, before: bool):
+def _rest(text: str | None, spans: list[tuple[int, int]]) -> str | None:
+    """``text`` without the words in ``spans``; None if nothing goes."""
+    if not spans:
+        return None
+    words = read_words([text], ALPHANUMERIC_LOWER)
+    left, kept = 0, []
+    for first, last in spans:
+        kept.append(words.data[left : words.start[first]])
+        left = words.end[last]
+    return b"".join([*kept, words.data[left:-1]]).decode("utf-8", "surrogatepass")
+
+
+def _find(automaton: ItemAutomaton, before: bool, rest: bool):
+    schema = OVERLAP[:-1] + ", rest: string>" if rest else OVERLAP
+
     def overlaps(text: pd.Series, old: Sequence[dict | None]) -> pd.DataFrame:
         found = automaton.overlaps(text.tolist(), old)
         spans = [[{"first": a, "last": b} for a, b in x[2]] for x in found]
-        return pd.DataFrame({"n_words": [x[0] for x in found], "n_hit": [x[1] for x in found], "spans": spans, "items": [x[3] for x in found]})
+        out = pd.DataFrame({"n_words": [x[0] for x in found], "n_hit": [x[1] for x in found], "spans": spans, "items": [x[3] for x in found]})
+        if rest:
+            out["rest"] = pd.Series([_rest(t, x[2]) for t, x in zip(text, found, strict=True)], dtype=object)
+        return out
 
+    # Marked so that a later filter does not make Spark run the search twice.
     if before:
         def more(text: pd.Series, old: pd.DataFrame) -> pd.DataFrame:
             return overlaps(text, old.to_dict("records"))
 
         more.__annotations__ = {"text": pd.Series, "old": pd.DataFrame, "return": pd.DataFrame}
-        return F.pandas_udf(more, OVERLAP)
+        return F.pandas_udf(more, schema).asNondeterministic()
 
     def first(text: pd.Series) -> pd.DataFrame:
         return overlaps(text, [None] * len(text))
 
     first.__annotations__ = {"text": pd.Series, "return": pd.DataFrame}
-    return F.pandas_udf(first, OVERLAP)
+    return F.pandas_udf(first, schema).asNondeterministic()
 
 
 def find_items(
     docs: DataFrame, items: DataFrame, text: str = "text", item: str = "item_id", item_text: str = "text",
-    window: int = 10, overlap: str = "overlap", block_bytes: int = 16 << 20,
+    window: int = 10, overlap: str = "overlap", block_bytes: int = 16 << 20, rest: bool = False,
 ) -> DataFrame:
     """``docs`` with the column ``overlap``: which words benchmark items cover, and by which items.
 
     Words are runs of digits, letters and non-ASCII characters, with A-Z
     lower-cased. ``spans`` are positions in that word list. Missing texts have
     no words, and items without words match nothing. An item without an id
-    still marks words but is not listed. A column already named ``overlap`` is
-    replaced.
+    still marks words but is not listed. With ``rest``, a further field holds the
+    text without the covered words where there are any. A column already named
+    ``overlap`` is replaced.
 
     The items travel to every task, so they are taken in blocks of about
     ``block_bytes``. One block needs one pass over ``docs``; with several, each
@@ -180,27 +198,12 @@ def find_items(
         mine = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block)
         automaton = ItemAutomaton([tuple(r) for r in mine.collect()], window)
         columns = [text, overlap] if block else [text]
-        docs = docs.withColumn(overlap, _find(automaton, bool(block))(*columns))
+        docs = docs.withColumn(overlap, _find(automaton, bool(block), rest and block == blocks - 1)(*columns))
         if block < blocks - 1:
             docs = save_and_reload(docs, new_location(docs.sparkSession, "overlaps"))
     return docs
 
 
-@F.pandas_udf(StringType())
-def _cut(text: pd.Series, overlap: pd.DataFrame) -> pd.Series:
-    out = []
-    for value, spans in zip(text, overlap["spans"], strict=True):
-        if value is not None and spans is not None and len(spans):
-            words = read_words([value], ALPHANUMERIC_LOWER)
-            left, kept = 0, []
-            for span in spans:
-                kept.append(words.data[left : words.start[span["first"]]])
-                left = words.end[span["last"]]
-            value = b"".join([*kept, words.data[left:-1]]).decode("utf-8", "surrogatepass")
-        out.append(value)
-    return pd.Series(out, index=text.index, dtype=object)
-
-
 def remove_items(
     docs: DataFrame, items: DataFrame, text: str = "text", max_coverage: float = 0.5, **options
 ) -> DataFrame:
@@ -210,7 +213,6 @@ def remove_items(
     goes; from the others only the covered spans go. Documents without a hit
     stay as they are. ``options`` are those of :func:`find_items`.
     """
-    found = find_items(docs, items, text=text, overlap="_overlap", **options)
+    found = find_items(docs, items, text=text, overlap="_overlap", rest=True, **options)
     kept = found.where(F.col("_overlap.n_hit") <= max_coverage * F.col("_overlap.n_words"))
-    cut = F.when(F.col("_overlap.n_hit") > 0, _cut(text, "_overlap")).otherwise(F.col(text))
-    return kept.withColumn(text, cut).drop("_overlap")
+    return kept.withColumn(text, F.coalesce("_overlap.rest", text)).drop("_overlap")
