@@ -88,6 +88,25 @@ def read_log(spark: SparkSession, log_path: str) -> DataFrame | None:
         raise
 
 
+def _earlier(log_path: str) -> str:
+    return f"{log_path.rstrip('/')}-earlier"
+
+
+def read_first_sightings(spark: SparkSession, log_path: str) -> DataFrame | None:
+    """The stored log with the lowest batch that ever delivered each content.
+
+    The log itself is append-only. When a content it holds arrives again in a
+    lower batch, that sighting is stored beside it and wins here.
+    """
+    log, earlier = read_log(spark, log_path), read_log(spark, _earlier(log_path))
+    if log is None or earlier is None:
+        return log
+    lowest = earlier.groupBy(HASH).agg(F.min(F.struct(FIRST_BATCH, FIRST_SEEN)).alias("_low"))
+    found = log.join(lowest, HASH, "left").withColumn("_wins", F.coalesce(F.col(f"_low.{FIRST_BATCH}") < F.col(FIRST_BATCH), F.lit(False)))
+    better = {c: F.when(F.col("_wins"), F.col(f"_low.{c}")).otherwise(F.col(c)) for c in (FIRST_BATCH, FIRST_SEEN)}
+    return found.withColumns(better).select(log.columns)
+
+
 def ingest_batch(
     batch: DataFrame,
     log_path: str,
@@ -128,14 +147,21 @@ def ingest_batch(
     else:
         stamp = F.lit(seen_at).cast("timestamp_ntz") if seen_at is not None else F.localtimestamp()
         firsts = firsts.withColumn(FIRST_SEEN, stamp)
-    log = read_log(spark, log_path)
+    log = read_first_sightings(spark, log_path)
     if log is not None:
         # The content date is part of the hash, so only the batch's dates can hold a match.
         dates = [r[0] for r in batch.select(F.to_date(date_col)).distinct().collect()]
-        known = log.where(F.col(PART).isin(dates)).select(PART, HASH)
-        firsts = firsts.join(known, [PART, HASH], "left_anti")
+        held = F.col(PART).isin([d for d in dates if d is not None])
+        known = log.where(held | F.col(PART).isNull() if None in dates else held)
+        if batch_col:
+            stored = known.select(HASH, F.col(FIRST_BATCH).alias("_stored"))
+            sooner = firsts.join(stored, HASH).where(F.col(FIRST_BATCH) < F.col("_stored"))
+            if not sooner.isEmpty():
+                sooner.select(HASH, FIRST_BATCH, FIRST_SEEN).write.mode("append").parquet(_earlier(log_path))
+        firsts = firsts.join(known.select(HASH), HASH, "left_anti")
     out = firsts.select(HASH, *cols, FIRST_BATCH, FIRST_SEEN, PART)
-    out.write.mode("append").partitionBy(PART).parquet(log_path)
+    # One task per date, or several for a large one, instead of a file per task and date.
+    out.hint("rebalance", F.col(PART)).write.mode("append").partitionBy(PART).parquet(log_path)
 
 
 def key_violations(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -18,15 +18,12 @@ from pyspark.sql import functions as F
 from tempora.functions.dates import micros_between, minutes_between
 from tempora.operators.segments import (
     DEFAULT_BUCKET,
-    day_bucket,
-    prefix_max,
     segment_summaries,
     sequence_scan,
     time_bucket,
 )
 
 # Start dates are scanned in runs of this many days when merging spans.
-DEFAULT_SPAN_BUCKET_DAYS = 91
 
 
 def _usable(df: DataFrame, keys: Sequence[str], *cols: str) -> DataFrame:
@@ -166,7 +163,6 @@ def merge_spans(
     start: str,
     end: str,
     max_gap_days: int = 0,
-    bucket_days: int = DEFAULT_SPAN_BUCKET_DAYS,
 ) -> DataFrame:
     """Merge each key's overlapping or touching date spans into windows.
 
@@ -177,19 +173,17 @@ def merge_spans(
     ``datediff``, so 9999-12-31 is an ordinary date.
 
     Along the spans ordered by start, a span opens a window when it starts
-    more than the allowed gap after the latest end of all earlier spans.
-    Both that running maximum and each span's window start are two-level
-    scans over runs of ``bucket_days`` days of start dates, so a key with a
-    very large number of spans is still spread over many tasks.
+    more than the allowed gap after the latest end of all earlier spans. A
+    key's spans are compared in one task.
     """
     spans = _usable(df, keys, start, end).where(F.col(start) <= F.col(end))
-    order = [start, end]
-    bucket = day_bucket(start, bucket_days)
-    reached = prefix_max(spans, keys, order, end, bucket, "_reach", inclusive=False)
+    ordered = Window.partitionBy(*keys).orderBy(start, end)
+    reach = F.max(end).over(ordered.rowsBetween(Window.unboundedPreceding, -1))
     begins = F.col("_reach").isNull() | (F.datediff(start, "_reach") > 1 + max_gap_days)
-    reached = reached.withColumn("_opening", F.when(begins, F.col(start)))
-    opened = prefix_max(reached, keys, order, "_opening", bucket, "_window", inclusive=True)
-    return opened.groupBy(*keys, F.col("_window").alias("window_start")).agg(
+    opened = spans.withColumn("_reach", reach).withColumn("_opening", F.when(begins, F.col(start)))
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    opened = opened.withColumn("window_start", F.max("_opening").over(so_far))
+    return opened.groupBy(*keys, "window_start").agg(
         F.max(end).alias("window_end"),
         F.count(F.lit(1)).alias("span_count"),
     )
@@ -200,15 +194,15 @@ def span_gaps(
     keys: Sequence[str],
     start: str = "window_start",
     end: str = "window_end",
-    bucket_days: int = DEFAULT_SPAN_BUCKET_DAYS,
 ) -> DataFrame:
     """Gaps between consecutive merged windows of each key.
 
     One row per pair of consecutive windows: keys, ``gap_start`` (day after
     the earlier end), ``gap_end`` (day before the later start) and
-    ``gap_days``. The previous window comes from :func:`sequence_scan`.
+    ``gap_days``.
     """
-    scanned = sequence_scan(windows, keys, [start], [end], day_bucket(start, bucket_days), prev_prefix="_prev_")
+    before = F.lag(end).over(Window.partitionBy(*keys).orderBy(start))
+    scanned = windows.where(" AND ".join(f"`{k}` IS NOT NULL" for k in keys)).withColumn(f"_prev_{end}", before)
     g = scanned.where(F.col(f"_prev_{end}").isNotNull())
     return g.select(
         *keys,

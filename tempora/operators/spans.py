@@ -17,10 +17,6 @@ from pyspark.sql import functions as F
 
 from tempora.functions.dates import yearmonth
 
-# Period tables up to this many rows are broadcast to every task; larger ones
-# are joined by month buckets instead.
-BROADCAST_PERIOD_ROWS = 100_000
-
 
 def _month_start(d: str | Column) -> Column:
     return F.trunc(F.col(d) if isinstance(d, str) else d, "month")
@@ -98,35 +94,31 @@ def join_overlaps(
     periods: DataFrame,
     span_cols: tuple[str, str],
     period_cols: tuple[str, str],
-    broadcast_rows: int = BROADCAST_PERIOD_ROWS,
 ) -> DataFrame:
     """Inner interval join: each span row with every period sharing a day with it.
 
     ``span_cols`` and ``period_cols`` name the (start, end) columns. Rows
-    with a NULL bound pair with nothing. A period table of at most
-    ``broadcast_rows`` rows (counted here) is broadcast; a larger one is
-    joined on month buckets, each pair kept in exactly one bucket.
+    with a NULL bound pair with nothing.
+
+    Both sides expand to months and join on them. A pair is kept in the month
+    of its later start, so neither side expands past the latest start of all,
+    and open ends stay short.
     """
     s0, s1 = span_cols
     p0, p1 = period_cols
     overlap = (F.col(s0) <= F.col(p1)) & (F.col(s1) >= F.col(p0))
     spans = spans.where(F.col(s0).isNotNull() & F.col(s1).isNotNull())
     periods = periods.where(F.col(p0).isNotNull() & F.col(p1).isNotNull())
-    if periods.limit(broadcast_rows + 1).count() <= broadcast_rows:
-        return spans.join(F.broadcast(periods), overlap, "inner")
-    # Month buckets: a pair shares a day only if it shares a month; keep it
-    # in the month where the later of the two starts falls. Span months are
-    # clamped to the months the periods cover, so open ends stay bounded.
-    horizon = periods.agg(F.min(F.least(p0, p1)).alias("lo"), F.max(F.greatest(p0, p1)).alias("hi")).first()
-    lo = F.greatest(_month_start(F.least(s0, s1)), _month_start(F.lit(horizon["lo"])))
-    hi = F.least(_month_start(F.greatest(s0, s1)), _month_start(F.lit(horizon["hi"])))
-    span_b = spans.withColumn("_m", F.explode(F.when(lo <= hi, F.sequence(lo, hi, F.expr("INTERVAL 1 MONTH")))))
-    per_b = periods.withColumn(
-        "_pm",
-        F.explode(
-            F.sequence(_month_start(F.least(p0, p1)), _month_start(F.greatest(p0, p1)), F.expr("INTERVAL 1 MONTH"))
-        ),
+    latest = [side.agg(F.max(start)).first()[0] for side, start in ((spans, s0), (periods, p0))]
+    if None in latest:
+        return spans.join(periods, F.lit(False))
+    cap = _month_start(F.lit(max(latest)))
+
+    def months(start: str, end: str) -> Column:
+        lo, hi = _month_start(F.least(start, end)), F.least(_month_start(F.greatest(start, end)), cap)
+        return F.explode(F.when(lo <= hi, F.sequence(lo, hi, F.expr("INTERVAL 1 MONTH"))))
+
+    joined = spans.withColumn("_m", months(s0, s1)).join(
+        periods.withColumn("_pm", months(p0, p1)), (F.col("_m") == F.col("_pm")) & overlap, "inner"
     )
-    joined = span_b.join(per_b, (F.col("_m") == F.col("_pm")) & overlap, "inner")
-    home = _month_start(F.greatest(F.col(s0), F.col(p0)))
-    return joined.where(F.col("_m") == home).drop("_m", "_pm")
+    return joined.where(F.col("_m") == _month_start(F.greatest(s0, p0))).drop("_m", "_pm")

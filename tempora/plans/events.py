@@ -177,11 +177,12 @@ def unseen_poll_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct contents of the newest poll that no earlier poll delivered.
 
     A content is unseen before the newest poll exactly when the lowest poll
-    holding it is the newest one, so one grouped pass answers it.
+    holding it is the newest one. Only events of the newest poll are compared.
     """
     staged = _staged(spark, data_dir)
     newest = staged.agg(F.max("poll_id")).first()[0]
-    firsts = first_deliveries(staged, CONTENT, "poll_id", None)
+    events = staged.where(F.col("poll_id") == F.lit(newest)).select("event_id").distinct()
+    firsts = first_deliveries(staged.join(events, "event_id", "left_semi"), CONTENT, "poll_id", None)
     return conform(firsts.where(F.col("poll_id") == F.lit(newest)), UNSEEN_COLUMNS)
 
 

@@ -9,11 +9,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tempora.functions.dates import OPEN_END, month_calendar, yearmonth
-from tempora.operators.segments import day_bucket, sequence_scan
 from tempora.operators.history import (
     HALF_OPEN,
     apply_changes,
@@ -140,17 +139,9 @@ def plan_history_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 def plan_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of moves between consecutive versions, by from and to plan."""
     history = load(spark, data_dir, "plan_history").distinct()
-    # Each version's predecessor in (valid_from, valid_to, plan_code) order,
-    # found by the bucketed sequence scan; valid_from is never NULL, so a NULL
-    # previous valid_from marks a customer's first version.
-    scanned = sequence_scan(
-        history,
-        KEY,
-        ["valid_from", "valid_to", "plan_code"],
-        ["plan_code", "valid_from"],
-        day_bucket("valid_from", 91),
-        prev_prefix="prev_",
-    )
+    # valid_from is never NULL, so a NULL previous one marks a customer's first version.
+    before = Window.partitionBy(*KEY).orderBy("valid_from", "valid_to", "plan_code")
+    scanned = history.withColumns({f"prev_{c}": F.lag(c).over(before) for c in ("plan_code", "valid_from")})
     pairs = scanned.where(F.col("prev_valid_from").isNotNull()).select(
         *KEY, F.col("prev_plan_code").alias("from_plan"), F.col("plan_code").alias("to_plan")
     )
@@ -192,13 +183,14 @@ def unattributed_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue facts no plan version covers, with the reason."""
     facts = _distinct_facts(spark, data_dir)
     versions = _versions(spark, data_dir)
-    matched = join_point_in_time(facts, versions, KEY, "occurred_at").select("event_id").distinct()
-    unmatched = facts.join(matched, "event_id", "left_anti")
+    named = facts.where(F.col("customer_id").isNotNull())
+    in_force = versions.select(F.col("customer_id").alias("_customer"), "valid_from", "valid_to")
+    covered = (F.col("customer_id") == F.col("_customer")) & F.col("occurred_at").between(F.col("valid_from"), F.col("valid_to"))
     firsts = versions.groupBy(*KEY).agg(F.min("valid_from").alias("_first"))
     # Facts without a customer need no lookup; keeping them out of the join
     # keeps a large NULL group out of one join task.
-    known = unmatched.where(F.col("customer_id").isNotNull()).join(firsts, KEY, "left")
-    nameless = unmatched.where(F.col("customer_id").isNull()).withColumn("_first", F.lit(None).cast("date"))
+    known = named.join(in_force, covered, "left_anti").join(firsts, KEY, "left")
+    nameless = facts.where(F.col("customer_id").isNull()).withColumn("_first", F.lit(None).cast("date"))
     tagged = known.unionByName(nameless)
     reason = (
         F.when(F.col("customer_id").isNull(), "no_customer")

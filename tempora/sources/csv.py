@@ -19,6 +19,8 @@ CSV_OPTIONS = {
     "escape": '"',
     "nullValue": "",
     "dateFormat": "yyyy-MM-dd",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",
     "mode": "FAILFAST",
 }

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,8 +95,9 @@ def write_table(
     delete its input before it is read, so that raises instead.
     """
     if mode in ("overwrite", "truncate"):
-        prefix = _bare(target).rstrip("/") + "/"
-        if any(_bare(f).startswith(prefix) for f in df.inputFiles()):
+        path = _bare(target).rstrip("/")
+        # Spark lists its input files as encoded URIs.
+        if any(f == path or f.startswith(path + "/") for f in (_bare(unquote(f)) for f in df.inputFiles())):
             raise ValueError(f"{target} is read by the plan being written; write elsewhere")
     if mode == "truncate":
         df = df.limit(0)

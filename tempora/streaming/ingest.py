@@ -7,9 +7,9 @@ is delivered again under another name, the anti-join against the log makes
 it append nothing. No row is too late: the log itself is the memory of what
 was seen, so nothing depends on a watermark.
 
-Files are expected to land in batch order (a poller writes its polls one
-after the other), so the first micro-batch holding a content also holds its
-lowest batch id.
+Files may land in any order. Read the log with
+:func:`tempora.operators.ingest.read_first_sightings` to get the lowest batch
+that delivered each content.
 """
 
 from __future__ import annotations

@@ -125,8 +125,11 @@ def latest_epoch(spark: SparkSession, out_path: str) -> DataFrame:
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(out_path)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    # A folder without the success marker is a write that was stopped.
     epochs = sorted(
-        s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory() and s.getPath().getName().startswith("epoch=")
+        s.getPath().getName()
+        for s in fs.listStatus(path)
+        if s.getPath().getName().startswith("epoch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))
     )
     if not epochs:
         raise FileNotFoundError(f"no session table under {out_path}")

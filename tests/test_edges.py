@@ -1,6 +1,7 @@
 """Edge cases: ties, NULLs, exact thresholds, reversed spans, back-dated changes."""
 
 import datetime as dt
+import os
 import random
 from decimal import Decimal as D
 
@@ -12,6 +13,8 @@ from tempora.functions.dates import OPEN_END
 from tempora.functions.hashing import content_hash
 from tempora.operators import history, ingest, islands, snapshots, spans, windows
 from tempora.session import new_location
+from tempora.sources import csv, tables
+from tempora.streaming import latest_epoch
 
 d = dt.date
 t = dt.datetime
@@ -65,7 +68,7 @@ def test_null_and_reversed_spans(spark):
     assert (weights.weight_half, weights.weight_days) == (0.5, 0.0)
 
 
-def test_join_overlaps_broadcast_and_bucketed_forms_agree(spark):
+def test_join_overlaps_bounds_open_ends(spark):
     rnd = random.Random(3)
     rows = []
     for i in range(300):
@@ -76,8 +79,9 @@ def test_join_overlaps_broadcast_and_bucketed_forms_agree(spark):
     periods = spark.createDataFrame(
         [(q, d(2024, 3 * q - 2, 1), d(2024, 3 * q, 28)) for q in range(1, 5)], "q int, ps date, pe date"
     )
-    small = spans.join_overlaps(df, periods, ("s", "e"), ("ps", "pe"))
-    bucketed = spans.join_overlaps(df, periods, ("s", "e"), ("ps", "pe"), broadcast_rows=1)
+    joined = spans.join_overlaps(df, periods, ("s", "e"), ("ps", "pe"))
+    ever = periods.withColumn("pe", F.lit(OPEN_END))
+    assert spans.join_overlaps(df, ever, ("s", "e"), ("ps", "pe")).count() > len(rows)
     brute = {
         (i, q)
         for i, a, b in rows
@@ -85,8 +89,7 @@ def test_join_overlaps_broadcast_and_bucketed_forms_agree(spark):
         for q, ps, pe in [(q, d(2024, 3 * q - 2, 1), d(2024, 3 * q, 28)) for q in range(1, 5)]
         if a <= pe and b >= ps
     }
-    assert sorted((r.m, r.q) for r in small.collect()) == sorted(brute)
-    assert sorted((r.m, r.q) for r in bucketed.collect()) == sorted(brute)
+    assert sorted((r.m, r.q) for r in joined.collect()) == sorted(brute)
 
 
 CONTENT = ["event_id", "user_id", "event_type", "occurred_at", "payload"]
@@ -326,8 +329,7 @@ def test_empty_inputs_give_empty_results(spark):
     assert snapshots.resolve_snapshots(_spans(spark, []), ["m"], "s").count() == 0
 
 
-@pytest.mark.parametrize("bucket_days", [1, 30, 100000])
-def test_merged_spans_equal_brute_force_for_any_bucket(spark, bucket_days):
+def test_merged_spans_equal_brute_force(spark):
     rnd = random.Random(17)
     rows = []
     for _ in range(400):
@@ -335,7 +337,7 @@ def test_merged_spans_equal_brute_force_for_any_bucket(spark, bucket_days):
         a = d(2020, 1, 1) + dt.timedelta(days=rnd.randrange(1500))
         b = rnd.choice([a + dt.timedelta(days=rnd.randrange(-5, 60)), OPEN_END, None])
         rows.append((m, a, b))
-    got = islands.merge_spans(_spans(spark, rows), ["m"], "s", "e", bucket_days=bucket_days)
+    got = islands.merge_spans(_spans(spark, rows), ["m"], "s", "e")
     brute = []
     for m in {r[0] for r in rows}:
         ok = sorted((a, b) for mm, a, b in rows if mm == m and b is not None and a <= b)
@@ -457,3 +459,40 @@ def test_apply_changes_follows_the_rules_on_random_rows(spark, skip):
     want_rows, want_rejected = _apply_by_hand(hist_rows, change_rows, skip)
     assert sorted(tuple(r) for r in new.collect()) == want_rows
     assert sorted((r.c, r.eff, r.plan) for r in rejected.collect()) == want_rejected
+
+
+def test_replayed_contents_without_a_date_are_stored_once(spark, tmp_path):
+    rows = [("a", 1, "click", None, "x"), ("b", 1, "click", dt.datetime(2024, 9, 1), None)]
+    batch = _events(spark, rows).withColumn("poll_id", F.lit(1).cast("long"))
+    for _ in range(3):
+        ingest.ingest_batch(batch, str(tmp_path / "log"), CONTENT, "occurred_at", batch_col="poll_id")
+    assert ingest.read_log(spark, str(tmp_path / "log")).count() == 2
+
+
+def test_a_lower_poll_that_lands_later_is_the_first(spark, tmp_path):
+    log = str(tmp_path / "log")
+    for poll in (2, 1, 3, 1):
+        batch = _events(spark, [("a", 1, "click", dt.datetime(2024, 9, 1), "x")]).withColumn("poll_id", F.lit(poll).cast("long"))
+        ingest.ingest_batch(batch, log, CONTENT, "occurred_at", batch_col="poll_id")
+    assert [r.first_poll_id for r in ingest.read_first_sightings(spark, log).collect()] == [1]
+
+
+def test_overwriting_the_table_being_read_is_refused(spark, tmp_path):
+    folder = str(tmp_path / "with space")
+    spark.range(5).coalesce(1).write.parquet(folder)
+    (file,) = (p for p in os.listdir(folder) if p.endswith(".parquet"))
+    for path in (folder, f"{folder}/{file}"):
+        with pytest.raises(ValueError):
+            tables.write_table(spark.read.parquet(path), path, mode="overwrite")
+        assert spark.read.parquet(path).count() == 5
+
+
+def test_csv_keeps_spaces_around_text(spark, tmp_path):
+    csv.write_csv(spark.createDataFrame([(" a ", 1)], "t string, n int"), str(tmp_path / "c"))
+    assert csv.read_csv(spark, str(tmp_path / "c"), "t string, n int").first().t == " a "
+
+
+def test_unfinished_session_tables_are_ignored(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "epoch=000000000001"))
+    (tmp_path / "epoch=000000000002").mkdir()
+    assert latest_epoch(spark, str(tmp_path)).count() == 3
