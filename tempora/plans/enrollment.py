@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tempora.functions.dates import month_calendar, quarter_calendar
+from tempora.functions.dates import month_calendar, quarter_calendar, yearmonth
 from tempora.operators.islands import merge_spans, span_gaps
 from tempora.operators.snapshots import (
     merge_snapshot,
@@ -489,3 +489,37 @@ kinds AS (
 )
 SELECT c.*, coalesce(d.dropped, 0) AS dropped FROM counts c LEFT JOIN drops d USING (file_received_date)
 """
+
+
+MONTH_GAP_COLUMNS = "member_id bigint, yearmonth int, month_start date, month_end date"
+
+
+def member_month_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months without coverage between each member's first and last covered month."""
+    spans = load(spark, data_dir, "member_spans")
+    # Widened to whole months, spans leave only whole months as gaps.
+    months = spans.select(
+        "member_id", F.trunc("enrollment_start", "month").alias("_from"), F.last_day("enrollment_end").alias("_to")
+    )
+    gaps = span_gaps(merge_spans(months, ["member_id"], "_from", "_to"), ["member_id"])
+    each = gaps.withColumn("month_start", F.explode(F.expr("sequence(gap_start, gap_end, INTERVAL 1 MONTH)")))
+    dated = each.withColumns({"yearmonth": yearmonth("month_start"), "month_end": F.last_day("month_start")})
+    return conform(dated, MONTH_GAP_COLUMNS)
+
+
+MEMBER_MONTH_GAPS_SQL = """
+WITH covered AS (
+  SELECT member_id, year(enrollment_start) * 12 + month(enrollment_start) - 1 AS a,
+         year(enrollment_end) * 12 + month(enrollment_end) - 1 AS b
+  FROM member_spans WHERE enrollment_start IS NOT NULL AND enrollment_end IS NOT NULL
+), reached AS (
+  SELECT member_id, a, max(b) OVER (PARTITION BY member_id ORDER BY a, b
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS r
+  FROM covered WHERE a <= b
+), gaps AS (
+  SELECT member_id, unnest(range(r + 1, a)) AS m FROM reached WHERE a > r + 1
+)
+SELECT member_id, m // 12 * 100 + m % 12 + 1 AS yearmonth, make_date(m // 12, m % 12 + 1, 1) AS month_start,
+       last_day(make_date(m // 12, m % 12 + 1, 1)) AS month_end
+FROM gaps
+"""

@@ -271,3 +271,29 @@ SELECT *, sum(net_usd) OVER (PARTITION BY market ORDER BY occurred_at
                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_net_usd
 FROM d
 """
+
+
+WEEKLY_COLUMNS = (
+    "market string, week_start date, revenue_usd decimal(20,2), prev_revenue_usd decimal(20,2), change_usd decimal(21,2)"
+)
+
+
+def revenue_weekly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per market and ISO week, with the change from the market's previous reported week."""
+    daily = load(spark, data_dir, "daily_revenue")
+    weekly = daily.groupBy(*MARKET, F.trunc("revenue_date", "week").alias("week_start")).agg(
+        F.sum("revenue_usd").alias("revenue_usd")
+    )
+    before = F.lag("revenue_usd").over(Window.partitionBy(*MARKET).orderBy("week_start"))
+    weekly = weekly.withColumn("prev_revenue_usd", before)
+    return conform(weekly.withColumn("change_usd", F.col("revenue_usd") - F.col("prev_revenue_usd")), WEEKLY_COLUMNS)
+
+
+REVENUE_WEEKLY_ROLLUP_SQL = """
+WITH weekly AS (
+  SELECT market, CAST(date_trunc('week', revenue_date) AS DATE) AS week_start, sum(revenue_usd) AS revenue_usd
+  FROM daily_revenue GROUP BY ALL
+)
+SELECT *, lag(revenue_usd) OVER w AS prev_revenue_usd, revenue_usd - lag(revenue_usd) OVER w AS change_usd
+FROM weekly WINDOW w AS (PARTITION BY market ORDER BY week_start)
+"""

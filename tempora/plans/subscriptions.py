@@ -365,3 +365,33 @@ SELECT customer_id, plan_code, count(*) AS versions,
 FROM plan_history WHERE valid_from <= DATE '2024-12-31' AND valid_from <= valid_to
 GROUP BY customer_id, plan_code
 """
+
+
+CHURN_COLUMNS = "yearmonth int, plan_code string, customers bigint"
+
+
+def plan_churn_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers who left in each month, by the plan they left."""
+    history = load(spark, data_dir, "plan_history")
+    customers = history.groupBy(*KEY).agg(
+        F.max(F.col("is_current") | (F.col("valid_to") == F.lit(OPEN_END))).alias("_stays"),
+        F.max(F.struct("valid_to", "valid_from", "plan_code")).alias("_last"),
+    )
+    left = customers.where(~F.col("_stays")).groupBy(
+        yearmonth("_last.valid_to").alias("yearmonth"), F.col("_last.plan_code").alias("plan_code")
+    )
+    return conform(left.agg(F.count(F.lit(1)).alias("customers")), CHURN_COLUMNS)
+
+
+PLAN_CHURN_BY_MONTH_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY customer_id
+                               ORDER BY valid_to DESC, valid_from DESC, plan_code DESC NULLS LAST) AS n
+  FROM plan_history
+)
+SELECT year(valid_to) * 100 + month(valid_to) AS yearmonth, plan_code, count(*) AS customers
+FROM ranked
+WHERE n = 1 AND customer_id NOT IN (
+  SELECT customer_id FROM plan_history WHERE is_current OR valid_to = DATE '9999-12-31')
+GROUP BY ALL
+"""

@@ -18,6 +18,7 @@ JOBS = [
     (e.span_quarter_overlaps, e.SPAN_QUARTER_OVERLAPS_SQL),
     (e.merge_coverage_spans, e.MERGE_COVERAGE_SPANS_SQL),
     (e.coverage_gaps, e.COVERAGE_GAPS_SQL),
+    (e.member_month_gaps, e.MEMBER_MONTH_GAPS_SQL),
     (e.monthly_enrolled_counts, e.MONTHLY_ENROLLED_COUNTS_SQL),
     (e.fully_enrolled_members, e.FULLY_ENROLLED_MEMBERS_SQL),
     (e.snapshot_file_changes, e.SNAPSHOT_FILE_CHANGES_SQL),

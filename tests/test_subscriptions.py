@@ -17,6 +17,7 @@ JOBS = [
     (s.revenue_by_plan_month, s.REVENUE_BY_PLAN_MONTH_SQL),
     (s.unattributed_revenue, s.UNATTRIBUTED_REVENUE_SQL),
     (s.plan_tenure_days, s.PLAN_TENURE_DAYS_SQL),
+    (s.plan_churn_by_month, s.PLAN_CHURN_BY_MONTH_SQL),
 ]
 
 
