@@ -9,6 +9,23 @@ from tempora.session import new_location
 from tempora.sources.tables import save_and_reload
 
 
+HUBS = 1000
+
+
+def _with_lowest(edges: DataFrame, total: int) -> DataFrame:
+    """``edges`` (a, b) with ``low``, the smallest b of each a.
+
+    A node with over ``total / HUBS`` edges would fill one task of the join, so
+    the values of these hubs are broadcast. There are at most :data:`HUBS` of
+    them if ``total`` is no less than the number of edges.
+    """
+    low = edges.groupBy("a").agg(F.min("b").alias("low"), F.count("*").alias("n"))
+    hub = F.col("n") * HUBS > total
+    hubs = F.broadcast(low.where(hub).drop("n"))
+    others = edges.join(hubs, "a", "left_anti").join(low.where(~hub).drop("n"), "a")
+    return edges.join(hubs, "a").unionByName(others)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of ``edges`` (a, b): the smallest node it reaches.
 
@@ -31,15 +48,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     nodes = edges.select("a").union(edges.select("b")).distinct()
     edges, before = edges.where("a > b"), None
     while (now := state(edges)) != before:
-        before = now
-        both = edges.union(edges.select("b", "a"))
-        low = both.groupBy(F.col("a").alias("at")).agg(F.min("b").alias("low")).withColumn("low", F.least("at", "low"))
-        edges = stored(both.join(low, F.col("a") == F.col("at")).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct())
-        low = edges.groupBy(F.col("a").alias("at")).agg(F.min("b").alias("low"))
-        near = edges.join(low, F.col("a") == F.col("at"))
+        before, total = now, now[0]
+        both = _with_lowest(edges.union(edges.select("b", "a")), 2 * total)
+        edges = stored(both.where("b > a").select(F.col("b").alias("a"), F.least("a", "low").alias("b")).distinct())
+        near = _with_lowest(edges, total)
         edges = stored(
             near.where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-            .union(low.select("at", "low")).distinct()
+            .union(near.select("a", "low")).distinct()
         )
     found = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return nodes.withColumnRenamed("a", "node").join(found, "node", "left").select(

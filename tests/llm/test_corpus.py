@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tempora.llm import chat, decontamination, mixing, near_duplicates, ngram_model, quality, quality_rules
 from tempora.llm import repeated_passages, sharding, token_counts
+from tempora.llm.graph import connected_components
 
 ODD = [(900, None), (901, ""), (902, " \n\t"), (903, "one"), (904, "x " * 30_000), (905, "one"), (906, "é # | ß")]
 DOCS = "doc_id long, text string"
@@ -214,3 +215,12 @@ def test_classifier_on_held_out_texts(spark):
     assert len(scored) == len(rows) and all(0 <= r.score <= 1 for r in scored)
     assert all((r.score > 0.5) == (r.doc_id % 2 == 0) for r in scored if 200 <= r.doc_id < 300)
     assert quality.score_quality(docs, quality.train_quality(docs, labels.limit(0))).first().score == 0.5
+
+
+def test_components_of_chains_and_hubs(spark):
+    hub = [(5000 + i, 5000) for i in range(1, 3000)]
+    chain = [(i, i + 1) for i in range(0, 40)]
+    edges = spark.createDataFrame([*hub, *chain, (100, 100), (None, 3), (7999, 9000)], "a long, b long")
+    found = dict(connected_components(edges).collect())
+    assert found == {**{i: 0 for i in range(41)}, 100: 100, **{i: 5000 for i in range(5000, 8000)}, 9000: 5000}
+    assert connected_components(edges.limit(0)).count() == 0
