@@ -167,16 +167,21 @@ def near_duplicates(
     sizes = texts.groupBy("cluster").agg(
         F.ceil(F.greatest(F.count("*") / block_docs, F.sum(F.char_length("text")) / block_chars)).alias("blocks")
     )
+    # Stored, so that Spark knows its size and need not gather a cluster's texts to join it.
+    sizes = save_and_reload(sizes.where("blocks > 1"), new_location(spark, "large-clusters"))
+    texts = texts.join(sizes, "cluster", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
     own = F.pmod(F.xxhash64("id"), F.col("blocks"))
     # Every block meets itself and every other block of its cluster once.
-    placed = texts.join(sizes, "cluster").withColumn("own", own).select(
+    placed = texts.withColumn("own", own).select(
         "id", "text", "cluster", "own", F.explode(F.expr("sequence(0, blocks - 1)")).alias("other")
     )
     placed = placed.select(
         "id", "text", "cluster", F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right"),
         (F.col("own") > F.col("other")).cast("int").alias("side"),
     )
-    links = placed.groupBy("cluster", "left", "right").applyInPandas(_confirm(shingle, percent), "a bigint, b bigint")
+    # Each pair of blocks gets its own place, wherever the join left the cluster.
+    pair = ["cluster", "left", "right"]
+    links = placed.repartition(*pair).groupBy(*pair).applyInPandas(_confirm(shingle, percent), "a bigint, b bigint")
     groups = connected_components(links).withColumnsRenamed({"node": "first", "component": "group"})
     members = sets.drop("bands").join(groups, "first", "left").select(*content, F.coalesce("group", "first").alias("group"))
     found = sketches.drop("bands").join(save_and_reload(members, new_location(spark, "groups")), content, "left")
