@@ -17,6 +17,7 @@ from tempora.operators.history import (
     join_point_in_time,
     latest_changes,
     overlap_pair_counts,
+    untangle_versions,
 )
 from tempora.operators.ingest import (
     first_deliveries,
@@ -84,6 +85,7 @@ __all__ = [
     "merge_snapshot",
     "merge_spans",
     "overlap_pair_counts",
+    "untangle_versions",
     "period_delta",
     "prefix_aggregate",
     "prefix_max",

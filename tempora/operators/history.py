@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tempora.functions.dates import OPEN_END
-from tempora.operators.segments import day_bucket, prefix_aggregate
 
 CLOSED = "closed"
 HALF_OPEN = "half_open"
@@ -264,24 +263,22 @@ def overlap_pair_counts(
     keys: Sequence[str],
     valid_from: str = "valid_from",
     valid_to: str = "valid_to",
-    bucket_days: int = 91,
 ) -> DataFrame:
     """Per key, the number of unordered pairs of rows whose closed ranges share a day.
 
     Identical rows form a pair; inverted rows share no day with anything.
     Pairs are counted by a sweep, never listed: of the C(n, 2) pairs of valid
     rows, those that do not overlap are the (earlier-ending, later-starting)
-    pairs, counted by a running count of ends before each start. The running
-    count is a two-level scan over runs of ``bucket_days`` days.
+    pairs, counted by a running count of ends before each start. A key's versions
+    are few and are counted in one task.
     Columns: keys, ``overlapping_pairs``.
     """
     valid = history.where(F.col(valid_from) <= F.col(valid_to))
     ends = valid.select(*keys, F.col(valid_to).alias("_d"), F.lit(1).alias("_kind"))
     starts = valid.select(*keys, F.col(valid_from).alias("_d"), F.lit(0).alias("_kind"))
     # At equal dates starts sort before ends, so only strictly earlier ends count.
-    events = prefix_aggregate(
-        ends.unionByName(starts), keys, ["_d", "_kind"], "_kind", day_bucket("_d", bucket_days), "_ends_before", "sum"
-    )
+    so_far = Window.partitionBy(*keys).orderBy("_d", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    events = ends.unionByName(starts).withColumn("_ends_before", F.sum("_kind").over(so_far))
     per_key = events.groupBy(*keys).agg(
         F.sum("_kind").alias("_n"),
         F.sum(F.when(F.col("_kind") == 0, F.col("_ends_before")).otherwise(0)).alias("_apart"),
@@ -289,3 +286,36 @@ def overlap_pair_counts(
     return per_key.select(
         *keys, (F.col("_n") * (F.col("_n") - 1) / 2 - F.col("_apart")).cast("long").alias("overlapping_pairs")
     )
+
+
+def untangle_versions(
+    history: DataFrame,
+    keys: Sequence[str],
+    values: Sequence[str],
+    valid_from: str = "valid_from",
+    valid_to: str = "valid_to",
+) -> DataFrame:
+    """Versions (closed bounds) that cover the same days as ``history``, each day once.
+
+    Where versions overlap, a day goes to the one with the latest
+    ``valid_from``, then the greatest ``values`` (NULL lowest), then the latest
+    ``valid_to``. One row per run of days won by the same version: keys,
+    ``values``, the run's bounds, and ``is_current`` for runs that end on
+    9999-12-31. Inverted rows and rows without a bound cover nothing. A key's
+    versions are few and are compared in one row.
+    """
+    days = F.struct(F.unix_date(valid_from).alias("first"), *values, F.unix_date(valid_to).alias("last"))
+    versions = history.where(F.col(valid_from) <= F.col(valid_to)).groupBy(*keys).agg(F.collect_set(days).alias("_v"))
+    # The winner can only change where a version starts or has just ended.
+    turns = versions.withColumn("_day", F.expr("array_sort(array_union(_v.first, transform(_v.last, d -> d + 1)))"))
+    won = turns.withColumn("_won", F.expr("""
+        transform(_day, d -> named_struct('day', d, 'by', array_max(filter(_v, v -> v.first <= d AND d <= v.last))))"""))
+    runs = won.withColumn("_runs", F.expr("filter(_won, (w, i) -> i = 0 OR NOT (w.by <=> _won[greatest(i - 1, 0)].by))"))
+    listed = runs.select(*keys, F.explode(F.expr("""
+        transform(_runs, (r, i) -> named_struct('by', r.by, 'first', r.day, 'last', get(_runs, i + 1).day - 1))""")).alias("_r"))
+    listed = listed.where("_r.by IS NOT NULL")
+    return listed.select(
+        *keys, *[F.col(f"_r.by.{v}").alias(v) for v in values],
+        F.date_from_unix_date("_r.first").alias(valid_from), F.date_from_unix_date("_r.last").alias(valid_to),
+        (F.date_from_unix_date("_r.last") == F.lit(OPEN_END)).alias("is_current"),
+    )

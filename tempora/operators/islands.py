@@ -23,8 +23,6 @@ from tempora.operators.segments import (
     time_bucket,
 )
 
-# Start dates are scanned in runs of this many days when merging spans.
-
 
 def _usable(df: DataFrame, keys: Sequence[str], *cols: str) -> DataFrame:
     cond = F.lit(True)
@@ -93,20 +91,28 @@ def summarize_sessions(
     """One row per session: keys, ``session_num``, ``session_start``,
     ``session_end``, ``event_count`` and ``duration_minutes``.
 
-    A session ends at its last event, so a single event lasts 0 minutes.
+    A session ends at its last event, so a single event lasts 0 minutes. Events
+    are first summed up per key and bucket, so one task holds a key's partial
+    sessions but not its events.
     """
-    gap_us = _micros(gap)
-    agg = segment_summaries(
-        _usable(df, keys, ts),
-        keys,
-        [ts],
-        [ts],
-        time_bucket(ts, bucket_width),
-        lambda prev, cur: micros_between(prev[ts], cur[ts]) > F.lit(gap_us),
-        [("session_start", "min", ts), ("session_end", "max", ts), ("event_count", "count", ts)],
-        segment="session_num",
+    limit = F.lit(_micros(gap))
+    inner = Window.partitionBy(*keys, "_bucket").orderBy(ts)
+    rows = _usable(df, keys, ts).select(*keys, ts, time_bucket(ts, bucket_width).alias("_bucket"))
+    opens = F.coalesce((micros_between(F.lag(ts).over(inner), ts) > limit).cast("int"), F.lit(0))
+    rows = rows.withColumn("_opens", opens)
+    rows = rows.withColumn("_part", F.sum("_opens").over(inner.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    parts = rows.groupBy(*keys, "_bucket", "_part").agg(
+        F.min(ts).alias("session_start"), F.max(ts).alias("session_end"), F.count(F.lit(1)).alias("event_count")
+    )
+    outer = Window.partitionBy(*keys).orderBy("session_start")
+    opens = F.coalesce((micros_between(F.lag("session_end").over(outer), "session_start") > limit).cast("int"), F.lit(1))
+    parts = parts.withColumn("_opens", opens)
+    number = F.sum("_opens").over(outer.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    sessions = parts.withColumn("session_num", number).groupBy(*keys, "session_num").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+        F.sum("event_count").alias("event_count"),
     )
-    return agg.withColumn("duration_minutes", minutes_between("session_start", "session_end"))
+    return sessions.withColumn("duration_minutes", minutes_between("session_start", "session_end"))
 
 
 def state_runs(

@@ -34,6 +34,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from tempora.functions.dates import epoch_micros
 
@@ -140,7 +141,10 @@ def sequence_scan(
     carry names to the predecessor's and the row's values.
     """
     keys, carry = list(keys), list(carry)
-    rows, summary, key_alias, n = _levels(df, keys, order, carry, bucket, is_start)
+    # All columns break ties, so that both levels need the same ones and share a scan.
+    rest = [f.name for f in df.schema.fields if f.name not in keys and isinstance(f.dataType, AtomicType)]
+    full = list(dict.fromkeys([*order, *carry, *rest]))
+    rows, summary, key_alias, n = _levels(df, keys, full, carry, bucket, is_start)
     cond = [rows[k] == summary[key_alias[k]] for k in keys] + [rows[n.b] == summary["_seq_b"]]
     result = rows.join(summary, cond, "inner")
     for i, c in enumerate(carry):

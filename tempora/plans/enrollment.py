@@ -523,3 +523,67 @@ SELECT member_id, m // 12 * 100 + m % 12 + 1 AS yearmonth, make_date(m // 12, m
        last_day(make_date(m // 12, m % 12 + 1, 1)) AS month_end
 FROM gaps
 """
+
+
+RETROACTIVE_COLUMNS = "file_received_date date, member_id bigint, yearmonth int, change string"
+
+
+def retroactive_member_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Past member-months that each eligibility file adds to or takes from what was known before it.
+
+    A record that a file restates moves only the months between its old and
+    its new end. Adding these moves up per member and month tells when the
+    month gains its first covering record or loses its last.
+    """
+    snapshots = load(spark, data_dir, "enrollment_snapshots").where("enrollment_start IS NOT NULL")
+    oldest, newest = load(spark, data_dir, "enrollment_snapshots").agg(F.min(FILE), F.max(FILE)).first()
+
+    def month(d) -> F.Column:
+        return F.year(d) * 12 + F.month(d) - 1
+
+    # Months from the newest file's own on are never in the past.
+    before = month("enrollment_start") - 1
+    upto = F.greatest(F.least(month("enrollment_end"), month(F.lit(newest)) - 1), before)
+    upto = F.when(F.col("enrollment_end").isNull(), before).otherwise(upto)
+    reports = reported_versions(snapshots, RECORD, FILE, REPORTED).withColumns({"_before": before, "_upto": upto})
+    was = F.coalesce(F.lag("_upto").over(Window.partitionBy(*RECORD).orderBy(FILE)), F.col("_before"))
+    moved = reports.withColumn("_was", was).where("_was <> _upto").select(
+        FILE, "member_id", F.signum(F.col("_upto") - F.col("_was")).cast("int").alias("_step"),
+        F.explode(F.sequence(F.least("_was", "_upto") + 1, F.greatest("_was", "_upto"))).alias("_month"),
+    )
+    moved = moved.groupBy("member_id", "_month", FILE).agg(F.sum("_step").alias("_step"))
+    so_far = Window.partitionBy("member_id", "_month").orderBy(FILE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = moved.withColumn("_now", F.sum("_step").over(so_far)).withColumn("_old", F.col("_now") - F.col("_step"))
+    changed = counted.where((F.col("_now") == 0) != (F.col("_old") == 0))
+    changed = changed.where((F.col(FILE) > F.lit(oldest)) & (F.col("_month") < month(FILE)))
+    return conform(
+        changed.withColumn("yearmonth", F.expr("_month div 12 * 100 + _month % 12 + 1"))
+        .withColumn("change", F.when(F.col("_now") > 0, "added").otherwise("removed")),
+        RETROACTIVE_COLUMNS,
+    )
+
+
+RETROACTIVE_MEMBER_MONTHS_SQL = """
+WITH files AS (
+  SELECT file_received_date AS f, lag(file_received_date) OVER (ORDER BY file_received_date) AS p
+  FROM (SELECT DISTINCT file_received_date FROM enrollment_snapshots)
+), resolved AS (
+  SELECT f, member_id, enrollment_start, enrollment_end
+  FROM files JOIN enrollment_snapshots ON file_received_date <= f
+  QUALIFY row_number() OVER (PARTITION BY f, member_id, enrollment_start
+                             ORDER BY file_received_date DESC, enrollment_end DESC NULLS LAST) = 1
+), months AS (
+  SELECT CAST(unnest(generate_series(date_trunc('month', min(enrollment_start)), max(file_received_date), INTERVAL 1 MONTH)) AS DATE) AS m
+  FROM enrollment_snapshots
+), roster AS (
+  SELECT DISTINCT f, member_id, m FROM resolved JOIN months ON enrollment_start <= last_day(m) AND enrollment_end >= m
+), compared AS (
+  SELECT f, member_id, m, true AS now, false AS old FROM roster
+  UNION ALL SELECT files.f, member_id, m, false, true FROM files JOIN roster ON roster.f = files.p
+)
+SELECT f AS file_received_date, member_id, year(m) * 100 + month(m) AS yearmonth,
+       CASE WHEN bool_or(now) THEN 'added' ELSE 'removed' END AS change
+FROM compared JOIN files USING (f)
+WHERE p IS NOT NULL AND m < date_trunc('month', f)
+GROUP BY f, member_id, m HAVING bool_or(now) <> bool_or(old)
+"""

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tempora.functions.dates import micros_between
+from tempora.functions.dates import micros_between, minutes_between
 from tempora.functions.hashing import content_hash
 from tempora.operators.ingest import (
     FIRST_BATCH,
@@ -26,6 +26,7 @@ from tempora.operators.ingest import (
     with_hash,
 )
 from tempora.operators.islands import summarize_sessions
+from tempora.operators.segments import DEFAULT_BUCKET, prefix_aggregate, time_bucket
 from tempora.plans._output import keep
 from tempora.session import new_location
 from tempora.sources.tables import conform, load
@@ -54,6 +55,10 @@ REPLAY_COLUMNS = (
     "poll_id bigint, polled_at timestamp_ntz, row_count bigint, distinct_rows bigint, new_rows bigint, "
     "replayed_rows bigint, repeat_rows bigint, late_rows bigint"
 )
+LOGIN_COLUMNS = (
+    "event_id string, user_id bigint, event_type string, occurred_at timestamp_ntz, logged_in_at timestamp_ntz, "
+    "channel string, minutes_since_login double"
+)
 SESSION_COLUMNS = (
     "user_id bigint, session_num bigint, session_start timestamp_ntz, session_end timestamp_ntz, "
     "event_count bigint, duration_minutes double"
@@ -76,25 +81,26 @@ def event_content_hash_sha256(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform(with_hash(staged, CONTENT, "sha256", "json"), HASH_COLUMNS)
 
 
-def load_polls(
-    staged: DataFrame,
-    log_path: str,
-    polls_per_load: int | None = None,
-) -> None:
-    """Load polls into the event log at ``log_path`` in ascending poll_id order.
+def _poll_ranges(staged: DataFrame, count: int) -> list[DataFrame]:
+    """``staged`` in up to ``count`` consecutive ranges of poll_id, of about equal size."""
+    stats = staged.agg(
+        F.min("poll_id"), F.max("poll_id"), F.percentile_approx("poll_id", [i / count for i in range(1, count + 1)])
+    ).first()
+    if stats[0] is None:
+        return []
+    bounds = sorted({stats[0] - 1, *stats[2], stats[1]})
+    return [staged.where((F.col("poll_id") > a) & (F.col("poll_id") <= b)) for a, b in zip(bounds[:-1], bounds[1:])]
+
+
+def load_polls(staged: DataFrame, log_path: str, loads: int = 3) -> None:
+    """Append the polls to the event log at ``log_path`` in ascending poll_id order.
 
-    With ``polls_per_load`` the polls are appended in consecutive groups of
-    that many, each load seeing the log the earlier ones left; without it,
-    all pending polls load at once. Both give the same log.
+    They are taken in up to ``loads`` consecutive ranges, and each load sees
+    the log that the earlier ones left. The log doesn't depend on their number.
+    A run that stopped half-way can be repeated.
     """
-    if polls_per_load is None:
-        ingest_batch(staged, log_path, CONTENT, "occurred_at", batch_col="poll_id", seen_col="polled_at")
-        return
-    polls = [r[0] for r in staged.select("poll_id").distinct().orderBy("poll_id").collect()]
-    for i in range(0, len(polls), polls_per_load):
-        group = polls[i : i + polls_per_load]
-        batch = staged.where(F.col("poll_id").between(group[0], group[-1]))
-        ingest_batch(batch, log_path, CONTENT, "occurred_at", batch_col="poll_id", seen_col="polled_at")
+    for polls in _poll_ranges(staged, loads):
+        ingest_batch(polls, log_path, CONTENT, "occurred_at", batch_col="poll_id", seen_col="polled_at")
 
 
 def audit_log(log: DataFrame) -> None:
@@ -105,7 +111,7 @@ def audit_log(log: DataFrame) -> None:
 
 
 def ingest_event_polls(
-    spark: SparkSession, data_dir: str, log_path: str | None = None, polls_per_load: int | None = None
+    spark: SparkSession, data_dir: str, log_path: str | None = None, loads: int = 3
 ) -> DataFrame:
     """Load every poll into an append-only event log, each content stored once.
 
@@ -113,7 +119,7 @@ def ingest_event_polls(
     order; the log is audited for repeated hashes and returned.
     """
     log_path = log_path or new_location(spark, "event_log")
-    load_polls(_staged(spark, data_dir), log_path, polls_per_load)
+    load_polls(_staged(spark, data_dir), log_path, loads)
     log = read_log(spark, log_path)
     audit_log(log)
     return conform(log, LOG_COLUMNS)
@@ -130,26 +136,15 @@ def load_polls_concurrently(staged: DataFrame, log_path: str, loaders: int = 3)
     """
     import threading
 
-    # Consecutive poll ranges of about equal size, cut at approximate quantiles
-    # of poll_id; together they cover every poll.
-    probs = [i / loaders for i in range(1, loaders)]
-    stats = staged.agg(
-        F.min("poll_id").alias("lo"), F.max("poll_id").alias("hi"), F.percentile_approx("poll_id", probs).alias("cuts")
-    ).first()
-    if stats["lo"] is None:
-        return
-    bounds = sorted(set([stats["lo"] - 1, *stats["cuts"], stats["hi"]]))
-    ranges = list(zip(bounds[:-1], bounds[1:]))
     errors: list[BaseException] = []
 
-    def run(i: int, bounds: tuple[int, int]) -> None:
+    def run(i: int, batch: DataFrame) -> None:
         try:
-            batch = staged.where((F.col("poll_id") > bounds[0]) & (F.col("poll_id") <= bounds[1]))
             ingest_batch(batch, f"{log_path}/loader={i}", CONTENT, "occurred_at", batch_col="poll_id", seen_col="polled_at")
         except BaseException as exc:
             errors.append(exc)
 
-    threads = [threading.Thread(target=run, args=(i, g)) for i, g in enumerate(ranges)]
+    threads = [threading.Thread(target=run, args=(i, g)) for i, g in enumerate(_poll_ranges(staged, loaders))]
     for t in threads:
         t.start()
     for t in threads:
@@ -186,14 +181,43 @@ def unseen_poll_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform(firsts.where(F.col("poll_id") == F.lit(newest)), UNSEEN_COLUMNS)
 
 
+def _first_by_id(staged: DataFrame) -> DataFrame:
+    order = ["poll_id", "occurred_at", "event_type", "user_id", "payload"]
+    return insert_if_absent(None, staged.select("poll_id", *CONTENT), ["event_id"], order)
+
+
 def insert_events_if_absent(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """One row per event_id from its first delivery; later corrections never overwrite it.
 
     The keyed table is written to a new location and returned.
     """
-    staged = _staged(spark, data_dir).select("poll_id", *CONTENT)
-    keyed = insert_if_absent(None, staged, ["event_id"], ["poll_id", "occurred_at", "event_type", "user_id", "payload"])
-    return keep(spark, keyed.withColumnRenamed("poll_id", FIRST_BATCH), "events_by_id", KEYED_COLUMNS, out)
+    return keep(spark, _first_by_id(_staged(spark, data_dir)).withColumnRenamed("poll_id", FIRST_BATCH), "events_by_id", KEYED_COLUMNS, out)
+
+
+def attribute_events_to_login(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Each event, once, with its user's latest login at that moment; written and returned.
+
+    Logins and events form one timeline per user, along which the latest login
+    is carried forward. So no event meets more than one login, and a busy
+    user's timeline is split by the hour. Events without a user, a time or an
+    earlier login keep NULLs.
+    """
+    events = _first_by_id(_staged(spark, data_dir)).select("event_id", "user_id", "event_type", "occurred_at")
+    logins = load(spark, data_dir, "user_logins").where("user_id IS NOT NULL AND logged_in_at IS NOT NULL")
+    # A login comes before the events of its own instant.
+    logins = logins.select(
+        "user_id", F.col("logged_in_at").alias("_at"), F.lit(0).alias("_kind"), F.struct("logged_in_at", "channel").alias("_login")
+    )
+    placed = F.col("user_id").isNotNull() & F.col("occurred_at").isNotNull()
+    timeline = events.where(placed).withColumns({"_at": F.col("occurred_at"), "_kind": F.lit(1)})
+    timeline = timeline.unionByName(logins, allowMissingColumns=True)
+    latest = prefix_aggregate(
+        timeline, ["user_id"], ["_at", "_kind"], "_login", time_bucket("_at", DEFAULT_BUCKET), "_latest"
+    ).where("_kind = 1")
+    found = latest.select(*events.columns, "_latest.logged_in_at", "_latest.channel")
+    found = found.unionByName(events.where(~placed), allowMissingColumns=True)
+    found = found.withColumn("minutes_since_login", minutes_between("logged_in_at", "occurred_at"))
+    return keep(spark, found, "events_with_login", LOGIN_COLUMNS, out)
 
 
 def staged_event_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -325,3 +349,19 @@ SELECT user_id, CAST(session_num AS BIGINT) AS session_num, min(occurred_at) AS
        date_diff('microsecond', min(occurred_at), max(occurred_at)) / 60000000.0 AS duration_minutes
 FROM s GROUP BY user_id, session_num
 """
+
+ATTRIBUTE_EVENTS_TO_LOGIN_SQL = """
+WITH events AS (
+  SELECT *, row_number() OVER (
+      PARTITION BY event_id ORDER BY poll_id, occurred_at NULLS FIRST, event_type NULLS FIRST,
+                                     user_id NULLS FIRST, payload NULLS FIRST) AS n
+  FROM staged_events
+), logins AS (
+  SELECT user_id, logged_in_at, max(channel) AS channel
+  FROM user_logins WHERE logged_in_at IS NOT NULL GROUP BY ALL
+)
+SELECT event_id, e.user_id, event_type, occurred_at, logged_in_at, channel,
+       date_diff('microsecond', logged_in_at, occurred_at) / 60000000.0 AS minutes_since_login
+FROM (SELECT * FROM events WHERE n = 1) e
+ASOF LEFT JOIN logins l ON e.user_id = l.user_id AND e.occurred_at >= l.logged_in_at
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tempora.functions.dates import yearmonth
+from tempora.functions.dates import OPEN_END, month_calendar, yearmonth
 from tempora.operators.windows import (
     SUM,
     frame_aggregate,
@@ -297,3 +297,67 @@ WITH weekly AS (
 SELECT *, lag(revenue_usd) OVER w AS prev_revenue_usd, revenue_usd - lag(revenue_usd) OVER w AS change_usd
 FROM weekly WINDOW w AS (PARTITION BY market ORDER BY week_start)
 """
+
+
+MOVEMENTS = ["opening_usd", "new_usd", "reactivated_usd", "expansion_usd", "contraction_usd", "churned_usd", "closing_usd"]
+MOVEMENT_COLUMNS = "yearmonth int, " + ", ".join(f"{c} decimal(20,2)" for c in MOVEMENTS)
+
+
+def monthly_revenue_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in revenue by customer movement: new, reactivated, expanded, contracted, churned.
+
+    Only a customer's months with revenue are listed. Each adds to its own
+    month and, as opening or churned revenue, to the next. Repeated facts
+    count once; facts without a customer don't count.
+    """
+    facts = load(spark, data_dir, "revenue_events").distinct().where("customer_id IS NOT NULL AND occurred_at IS NOT NULL")
+    first, last = facts.agg(F.min("occurred_at"), F.max("occurred_at")).first()
+    months = month_calendar(spark, first or OPEN_END, last or OPEN_END).where(F.lit(first is not None)).select("yearmonth")
+
+    month = F.trunc("occurred_at", "month")
+    paid = facts.groupBy("customer_id", month.alias("month")).agg(F.sum("amount_usd").alias("usd")).where("usd <> 0")
+    own = Window.partitionBy("customer_id").orderBy("month")
+    paid = paid.withColumns({
+        "before": F.lag("month").over(own), "before_usd": F.lag("usd").over(own), "after": F.lead("month").over(own),
+        "next": F.add_months("month", 1),
+    })
+    stayed = F.add_months("before", 1) == F.col("month")
+    change = F.col("usd") - F.col("before_usd")
+    parts = {
+        "new_usd": F.when(F.col("before").isNull(), F.col("usd")),
+        "reactivated_usd": F.when(~stayed, F.col("usd")),
+        "expansion_usd": F.when(stayed & (change > 0), change),
+        "contraction_usd": F.when(stayed & (change < 0), change),
+        "closing_usd": F.col("usd"),
+    }
+    now = paid.select(yearmonth("month").alias("yearmonth"), *[c.alias(name) for name, c in parts.items()])
+    churned = F.when(F.col("after").isNull() | (F.col("after") > F.col("next")), -F.col("usd"))
+    later = paid.select(yearmonth("next").alias("yearmonth"), F.col("usd").alias("opening_usd"), churned.alias("churned_usd"))
+    sums = now.unionByName(later, allowMissingColumns=True).groupBy("yearmonth").agg(*[F.sum(c).alias(c) for c in MOVEMENTS])
+    return conform(months.join(sums, "yearmonth", "left").fillna(0, MOVEMENTS), MOVEMENT_COLUMNS)
+
+
+MONTHLY_REVENUE_MOVEMENTS_SQL = """
+WITH facts AS (SELECT DISTINCT * FROM revenue_events WHERE customer_id IS NOT NULL),
+months AS (
+  SELECT unnest(generate_series(date_trunc('month', min(occurred_at)), max(occurred_at), INTERVAL 1 MONTH)) AS m FROM facts
+), paid AS (
+  SELECT customer_id, date_trunc('month', occurred_at) AS m, sum(amount_usd) AS usd FROM facts GROUP BY ALL
+), every AS (
+  SELECT c.customer_id, months.m, coalesce(usd, 0) AS usd
+  FROM (SELECT DISTINCT customer_id FROM facts) c CROSS JOIN months
+  LEFT JOIN paid ON paid.customer_id = c.customer_id AND paid.m = months.m
+), moved AS (
+  SELECT m, usd, coalesce(lag(usd) OVER (PARTITION BY customer_id ORDER BY m), 0) AS was,
+         coalesce(bool_or(usd <> 0) OVER (PARTITION BY customer_id ORDER BY m
+                                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), false) AS known
+  FROM every
+)
+SELECT year(m) * 100 + month(m) AS yearmonth, sum(was) AS opening_usd,
+       sum(CASE WHEN NOT known THEN usd ELSE 0 END) AS new_usd,
+       sum(CASE WHEN known AND was = 0 THEN usd ELSE 0 END) AS reactivated_usd,
+       sum(CASE WHEN was <> 0 AND usd <> 0 AND usd > was THEN usd - was ELSE 0 END) AS expansion_usd,
+       sum(CASE WHEN was <> 0 AND usd <> 0 AND usd < was THEN usd - was ELSE 0 END) AS contraction_usd,
+       sum(CASE WHEN was <> 0 AND usd = 0 THEN -was ELSE 0 END) AS churned_usd, sum(usd) AS closing_usd
+FROM moved GROUP BY m
+"""

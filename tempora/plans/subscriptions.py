@@ -21,6 +21,7 @@ from tempora.operators.history import (
     current_rows,
     join_point_in_time,
     overlap_pair_counts,
+    untangle_versions,
 )
 from tempora.plans._output import keep
 from tempora.session import new_location
@@ -395,3 +396,38 @@ WHERE n = 1 AND customer_id NOT IN (
   SELECT customer_id FROM plan_history WHERE is_current OR valid_to = DATE '9999-12-31')
 GROUP BY ALL
 """
+
+
+def repair_plan_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The plan history as versions that never overlap; written to a new location and returned.
+
+    Every covered day goes to the version that started last, then to the
+    greatest plan, then to the latest end.
+    """
+    repaired = untangle_versions(load(spark, data_dir, "plan_history"), KEY, ["plan_code"])
+    return keep(spark, repaired, "plan_history_repaired", HISTORY_COLUMNS, out)
+
+
+REPAIR_PLAN_HISTORY_SQL = """
+WITH h AS (
+  SELECT DISTINCT customer_id, plan_code, valid_from, valid_to FROM plan_history WHERE valid_from <= valid_to
+), days AS (
+  SELECT customer_id, date_diff('day', DATE '1970-01-01', valid_from) AS d FROM h
+  UNION SELECT customer_id, date_diff('day', DATE '1970-01-01', valid_to) + 1 FROM h
+), won AS (
+  SELECT days.customer_id, d, plan_code, valid_from, valid_to
+  FROM days LEFT JOIN h ON h.customer_id = days.customer_id
+   AND d BETWEEN date_diff('day', DATE '1970-01-01', valid_from) AND date_diff('day', DATE '1970-01-01', valid_to)
+  QUALIFY row_number() OVER (PARTITION BY days.customer_id, d
+                             ORDER BY valid_from DESC, plan_code DESC NULLS LAST, valid_to DESC) = 1
+), starts AS (
+  SELECT * FROM won
+  QUALIFY (plan_code, valid_from, valid_to) IS DISTINCT FROM lag((plan_code, valid_from, valid_to)) OVER (
+      PARTITION BY customer_id ORDER BY d)
+), runs AS (
+  SELECT *, lead(d) OVER (PARTITION BY customer_id ORDER BY d) AS next FROM starts
+)
+SELECT customer_id, plan_code, DATE '1970-01-01' + CAST(d AS INTEGER) AS valid_from,
+       DATE '1970-01-01' + CAST(next - 1 AS INTEGER) AS valid_to, next - 1 = date_diff('day', DATE '1970-01-01', DATE '9999-12-31') AS is_current
+FROM runs WHERE valid_from IS NOT NULL
+"""

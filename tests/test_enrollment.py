@@ -21,6 +21,7 @@ JOBS = [
     (e.member_month_gaps, e.MEMBER_MONTH_GAPS_SQL),
     (e.monthly_enrolled_counts, e.MONTHLY_ENROLLED_COUNTS_SQL),
     (e.fully_enrolled_members, e.FULLY_ENROLLED_MEMBERS_SQL),
+    (e.retroactive_member_months, e.RETROACTIVE_MEMBER_MONTHS_SQL),
     (e.snapshot_file_changes, e.SNAPSHOT_FILE_CHANGES_SQL),
 ]
 

@@ -5,6 +5,7 @@ from tempora.plans import events as ev
 from conftest_shared import assert_matches_sql
 
 JOBS = [
+    (ev.attribute_events_to_login, ev.ATTRIBUTE_EVENTS_TO_LOGIN_SQL),
     (ev.event_content_hash, ev.EVENT_CONTENT_HASH_SQL),
     (ev.unseen_poll_rows, ev.UNSEEN_POLL_ROWS_SQL),
     (ev.insert_events_if_absent, ev.INSERT_EVENTS_IF_ABSENT_SQL),

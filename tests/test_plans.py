@@ -62,3 +62,10 @@ def test_session_summary_groups_after_the_scan_without_resorting_the_data_twice(
     plan = _plan(df)
     assert plan.count("FileScan parquet") == 1
     assert "HashAggregate" in plan
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_session_numbers_take_one_scan(spark, sf01):
+    df = logins.assign_login_sessions(spark, sf01)
+    df.collect()
+    assert _plan(df).count("FileScan parquet") == 1

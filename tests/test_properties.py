@@ -66,7 +66,7 @@ def test_fold_report_ends_at_the_one_pass_resolution(spark, sf01):
 def test_loading_polls_one_by_one_equals_loading_them_at_once_and_twice(spark, sf01):
     staged = load(spark, sf01, "staged_events")
     one_by_one, at_once = new_location(spark, "log_a"), new_location(spark, "log_b")
-    events.load_polls(staged, one_by_one, polls_per_load=1)
+    events.load_polls(staged, one_by_one, loads=1000)
     events.load_polls(staged, at_once)
     events.load_polls(staged, at_once)
     a, b = spark.read.parquet(one_by_one), spark.read.parquet(at_once)

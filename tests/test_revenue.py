@@ -4,6 +4,7 @@ from tempora.plans import revenue as r
 from conftest_shared import assert_matches_sql
 
 JOBS = [
+    (r.monthly_revenue_movements, r.MONTHLY_REVENUE_MOVEMENTS_SQL),
     (r.revenue_running_total, r.REVENUE_RUNNING_TOTAL_SQL),
     (r.revenue_rolling_avg, r.REVENUE_ROLLING_AVG_SQL),
     (r.revenue_centered_avg, r.REVENUE_CENTERED_AVG_SQL),

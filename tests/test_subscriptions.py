@@ -4,6 +4,7 @@ from tempora.plans import subscriptions as s
 from conftest_shared import assert_matches_sql
 
 JOBS = [
+    (s.repair_plan_history, s.REPAIR_PLAN_HISTORY_SQL),
     (s.current_plans, s.CURRENT_PLANS_SQL),
     (s.plans_as_of, s.PLANS_AS_OF_SQL),
     (s.apply_plan_changes, s.APPLY_PLAN_CHANGES_SQL),
