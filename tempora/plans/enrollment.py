@@ -117,9 +117,12 @@ def fold_snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the files one at a time in date order and report the resolved size after each.
 
     Every intermediate resolved table is written, so each step starts from
-    stored data. The file list is one date per delivered file.
+    stored data. The input is stored by file date first, so that a step reads
+    its own file only. The file list is one date per delivered file.
     """
     snapshots = load(spark, data_dir, "enrollment_snapshots")
+    by_file = snapshots.hint("rebalance", F.col(FILE))
+    snapshots = save_and_reload(by_file, new_location(spark, "snapshot_files"), [FILE]).select(snapshots.columns)
     files = [r[0] for r in snapshots.select(FILE).distinct().orderBy(FILE).collect()]
     resolved = None
     sizes = []

@@ -6,7 +6,7 @@ import pytest
 
 from tempora.operators import islands, spans
 from tempora.__main__ import jobs
-from tempora.plans import logins, subscriptions
+from tempora.plans import enrollment, logins, subscriptions
 from tempora.sources.tables import load
 
 JOBS = sorted(jobs().items())
@@ -69,3 +69,11 @@ def test_session_numbers_take_one_scan(spark, sf01):
     df = logins.assign_login_sessions(spark, sf01)
     df.collect()
     assert _plan(df).count("FileScan parquet") == 1
+
+
+def test_each_fold_step_reads_only_its_own_file(spark, sf01, monkeypatch):
+    steps = []
+    resolve = enrollment.merge_snapshot
+    monkeypatch.setattr(enrollment, "merge_snapshot", lambda old, new, *a, **k: steps.append(new) or resolve(old, new, *a, **k))
+    enrollment.fold_snapshot_files(spark, sf01)
+    assert steps and all("PartitionFilters: [isnotnull(file_received_date" in _plan(s) for s in steps)
