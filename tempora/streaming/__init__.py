@@ -1,6 +1,7 @@
-"""Structured Streaming forms of ingest and sessionization."""
+"""Structured Streaming forms of ingest, sessionization and snapshot resolution."""
 
 from tempora.streaming.ingest import ingest_stream, read_file_stream
 from tempora.streaming.sessions import latest_epoch, sessionize_stream
+from tempora.streaming.snapshots import resolve_stream
 
-__all__ = ["ingest_stream", "latest_epoch", "read_file_stream", "sessionize_stream"]
+__all__ = ["ingest_stream", "latest_epoch", "read_file_stream", "resolve_stream", "sessionize_stream"]

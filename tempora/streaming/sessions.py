@@ -77,6 +77,21 @@ def session_aggregate(
     )
 
 
+def store_epoch(table: DataFrame, target: str, written: list[str]) -> None:
+    """Write ``table`` to ``target`` and then remove the older epochs in ``written``.
+
+    ``written`` lists those that this run wrote; folders of earlier runs stay.
+    """
+    table.write.mode("overwrite").parquet(target)
+    spark = table.sparkSession
+    for old in [p for p in written if p != target]:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(old)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        written.remove(old)
+    if target not in written:
+        written.append(target)
+
+
 def sessionize_stream(
     stream: DataFrame,
     keys: Sequence[str],
@@ -100,17 +115,7 @@ def sessionize_stream(
         written: list[str] = []
 
         def write(batch: DataFrame, epoch: int) -> None:
-            target = f"{out_path}/epoch={epoch:012d}"
-            batch.write.mode("overwrite").parquet(target)
-            # Once the new epoch is complete, the older ones this run wrote
-            # are superseded; folders from earlier runs are left alone.
-            spark = batch.sparkSession
-            for old in [p for p in written if p != target]:
-                jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(old)
-                jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
-                written.remove(old)
-            if target not in written:
-                written.append(target)
+            store_epoch(batch, f"{out_path}/epoch={epoch:012d}", written)
 
         writer = sessions.writeStream.outputMode("complete").foreachBatch(write)
     else:
@@ -121,16 +126,16 @@ def sessionize_stream(
 
 
 def latest_epoch(spark: SparkSession, out_path: str) -> DataFrame:
-    """The newest complete session table written by an exact-mode stream."""
+    """The newest complete table that a stream wrote under ``out_path``."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(out_path)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     # A folder without the success marker is a write that was stopped.
     epochs = sorted(
         s.getPath().getName()
-        for s in fs.listStatus(path)
+        for s in (fs.listStatus(path) if fs.exists(path) else ())
         if s.getPath().getName().startswith("epoch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))
     )
     if not epochs:
-        raise FileNotFoundError(f"no session table under {out_path}")
+        raise FileNotFoundError(f"no complete table under {out_path}")
     return spark.read.parquet(f"{out_path}/{epochs[-1]}")

@@ -8,7 +8,7 @@ from tempora.functions.dates import OPEN_END
 from tempora.session import new_location
 from tempora.sources.csv import load_csv_table, write_csv
 from tempora.sources.tables import read_table, write_table
-from tempora.streaming import ingest_stream, latest_epoch, read_file_stream, sessionize_stream
+from tempora.streaming import ingest_stream, latest_epoch, read_file_stream, resolve_stream, sessionize_stream
 
 d = dt.date
 t = dt.datetime
@@ -120,3 +120,13 @@ def test_exact_stream_keeps_only_its_newest_epoch(spark):
     names = [st.getPath().getName() for st in path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)]
     assert len([n for n in names if n.startswith("epoch=")]) == 1
     assert latest_epoch(spark, f"{work}/out").count() == 3
+
+
+def test_resolved_stream_keeps_the_newest_version_in_any_order(spark):
+    work, schema = new_location(spark, "test_stream_snapshots"), "file_date date, id long, plan string"
+    may, june = dt.date(2024, 5, 1), dt.date(2024, 6, 1)
+    for name, rows in (("b", [(june, 1, None)]), ("a", [(may, 1, "old"), (may, 2, "kept")]), ("again", [(june, 1, None)])):
+        _land(spark, rows, f"{work}/in/{name}", schema)
+        stream = read_file_stream(spark, f"{work}/in/*", schema)
+        resolve_stream(stream, f"{work}/out", ["id"], "file_date", ["plan"], f"{work}/ck").awaitTermination()
+    assert sorted(map(tuple, latest_epoch(spark, f"{work}/out").collect())) == [(may, 2, "kept"), (june, 1, None)]
