@@ -6,8 +6,11 @@
 3. The others meet where a band of their signatures is equal. Each band's
    documents link to its lowest key only, and connected documents form a
    candidate cluster. So a band of any size costs one row per document.
-4. Within a cluster, links are confirmed on the full shingle sets, block by
-   block, and each pair of blocks reports a spanning forest of its links.
+4. Within a cluster, links are confirmed on the full shingle sets. A large
+   cluster is dealt into blocks, and its hub, the text that met most others,
+   joins each of them. What a block links to the hub is connected for good.
+5. Only texts that stay apart from the hub are compared with all blocks. So a
+   large group of near copies costs little more than one comparison per block.
 """
 
 from __future__ import annotations
@@ -100,6 +103,7 @@ def _forest(linked: np.ndarray) -> Iterator[tuple[int, int]]:
 
 def _confirm(size: int, percent: int):
     def links(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("hub", ascending=False, kind="stable")  # the forest's first root
         ids, side = rows["id"].to_numpy(), rows["side"].to_numpy()
         sets = shingle_sets(rows["text"].tolist(), size)
         sizes = np.array([len(s) for s in sets])
@@ -142,7 +146,7 @@ def near_duplicates(
 
     Clusters larger than about ``block_docs`` texts or ``block_chars``
     characters are compared in several tasks of bounded size. Their number
-    grows with the square of the cluster's distinct texts.
+    grows with the cluster's texts times those that no block links to its hub.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text")).where("id IS NOT NULL")
@@ -158,30 +162,59 @@ def near_duplicates(
     banded = sets.select("first", F.explode("bands").alias("band"))
     met = banded.groupBy("band").agg(F.min("first").alias("b"), F.max("first").alias("top")).where("b < top")
     met = save_and_reload(met.select("band", "b"), new_location(spark, "bands"))
-    candidates = banded.join(met, "band").select(F.col("first").alias("a"), "b")
+    candidates = save_and_reload(
+        banded.join(met, "band").select(F.col("first").alias("a"), "b"), new_location(spark, "candidates")
+    )
     clusters = save_and_reload(
         connected_components(candidates).withColumnsRenamed({"node": "id", "component": "cluster"}),
         new_location(spark, "clusters"),
     )
     texts = save_and_reload(docs.join(clusters, "id"), new_location(spark, "cluster-texts"))
-    sizes = texts.groupBy("cluster").agg(
-        F.ceil(F.greatest(F.count("*") / block_docs, F.sum(F.char_length("text")) / block_chars)).alias("blocks")
-    )
+    blocks = F.ceil(F.greatest(F.count("*") / block_docs, F.sum(F.char_length("text")) / block_chars))
+    met_by = candidates.groupBy(F.col("b").alias("id")).agg(F.count("*").alias("n"))
+    hubs = clusters.join(met_by, "id").groupBy("cluster").agg(F.max_by("id", F.struct("n", "id")).alias("hub_id"))
     # Stored, so that Spark knows its size and need not gather a cluster's texts to join it.
-    sizes = save_and_reload(sizes.where("blocks > 1"), new_location(spark, "large-clusters"))
-    texts = texts.join(sizes, "cluster", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
-    own = F.pmod(F.xxhash64("id"), F.col("blocks"))
-    # Every block meets itself and every other block of its cluster once.
-    placed = texts.withColumn("own", own).select(
-        "id", "text", "cluster", "own", F.explode(F.expr("sequence(0, blocks - 1)")).alias("other")
+    large = save_and_reload(
+        texts.groupBy("cluster").agg(blocks.alias("blocks")).where("blocks > 1").join(hubs, "cluster"),
+        new_location(spark, "large-clusters"),
     )
-    placed = placed.select(
-        "id", "text", "cluster", F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right"),
-        (F.col("own") > F.col("other")).cast("int").alias("side"),
+
+    def compare(placed: DataFrame) -> DataFrame:
+        # Each pair of blocks gets its own place, wherever a join left the cluster.
+        pair = ["cluster", "left", "right"]
+        found = placed.repartition(*pair).groupBy(*pair).applyInPandas(_confirm(shingle, percent), "a bigint, b bigint")
+        return save_and_reload(found, new_location(spark, "links"))
+
+    own = F.expr("pmod(xxhash64(id), coalesce(blocks, 1))")
+    within = compare(
+        texts.join(large, "cluster", "left")
+        .withColumn("hub", F.expr("coalesce(id = hub_id, false)"))
+        .withColumn("left", F.explode(F.when(F.col("hub"), F.expr("sequence(0, blocks - 1)")).otherwise(F.array(own))))
+        .select("id", "text", "cluster", "left", F.col("left").alias("right"), F.lit(0).alias("side"), "hub")
     )
-    # Each pair of blocks gets its own place, wherever the join left the cluster.
-    pair = ["cluster", "left", "right"]
-    links = placed.repartition(*pair).groupBy(*pair).applyInPandas(_confirm(shingle, percent), "a bigint, b bigint")
+    linked = within.select(F.col("a").alias("id"), F.col("b").alias("hub_id"))
+    apart = save_and_reload(
+        texts.join(large, "cluster").where("id != hub_id").join(linked, ["id", "hub_id"], "left_anti")
+        .select("id", "cluster", F.char_length("text").alias("chars")),
+        new_location(spark, "texts-apart"),
+    )
+    more = F.ceil(F.greatest(F.count("*") / block_docs, F.sum("chars") / block_chars))
+    unfinished = save_and_reload(
+        large.join(apart.groupBy("cluster").agg(more.alias("more")), "cluster"), new_location(spark, "unfinished-clusters")
+    )
+    # The blocks of texts apart are numbered after the others. They meet every
+    # block, themselves included, once.
+    placed = (
+        texts.join(unfinished, "cluster")
+        .join(apart.select("id", F.lit(True).alias("apart")).distinct(), "id", "left")
+        .withColumn("own", F.expr("if(apart, blocks + pmod(xxhash64(id), more), pmod(xxhash64(id), blocks))"))
+        .withColumn("other", F.explode(F.expr("sequence(if(apart, 0, blocks), blocks + more - 1)")))
+    )
+    across = compare(placed.select(
+        "id", "text", "cluster", F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right"),
+        (F.col("own") > F.col("other")).cast("int").alias("side"), F.lit(False).alias("hub"),
+    ))
+    links = within.union(across)
     groups = connected_components(links).withColumnsRenamed({"node": "first", "component": "group"})
     members = sets.drop("bands").join(groups, "first", "left").select(*content, F.coalesce("group", "first").alias("group"))
     found = sketches.drop("bands").join(save_and_reload(members, new_location(spark, "groups")), content, "left")
