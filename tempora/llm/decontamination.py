@@ -176,7 +176,7 @@ def _find(automaton: ItemAutomaton, before: bool, rest: bool):
 
 def find_items(
     docs: DataFrame, items: DataFrame, text: str = "text", item: str = "item_id", item_text: str = "text",
-    window: int = 10, overlap: str = "overlap", block_bytes: int = 16 << 20, rest: bool = False,
+    window: int = 10, overlap: str = "overlap", block_bytes: int = 4 << 20, rest: bool = False,
 ) -> DataFrame:
     """``docs`` with the column ``overlap``: which words benchmark items cover, and by which items.
 
@@ -188,8 +188,9 @@ def find_items(
     ``overlap`` is replaced.
 
     The items travel to every task, so they are taken in blocks of about
-    ``block_bytes``. One block needs one pass over ``docs``; with several, each
-    pass writes its result to the shared folder for the next.
+    ``block_bytes``; a block's automaton needs about a hundred times that in
+    memory. One block needs one pass over ``docs``; with several, each pass
+    writes its result to the shared folder for the next.
     """
     items = items.select(F.col(item).cast("string").alias("id"), F.col(item_text).alias("text"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
