@@ -1,9 +1,11 @@
 """Quality rules whose cutoffs are calibrated on labelled documents.
 
 A rule rejects a document whose share of symbols, repeated lines, repeated
-words or exclamation marks exceeds a cutoff. Cutoffs come from labelled good
-documents: a cutoff is used only where an exact binomial test shows that it
-rejects no more than the allowed share of good documents in that stratum.
+words or exclamation marks exceeds a cutoff. The shares are combined into one
+score, so that a single cutoff per stratum serves all rules. It comes from
+labelled good documents: a cutoff is used only where an exact binomial test
+shows that it rejects no more than the allowed share of good documents. Strata
+with too few labels take the cutoff proven on all strata together.
 Everything runs as DataFrame expressions.
 """
 
@@ -109,38 +111,53 @@ def binomial_tail(k: str, n: str, p: float) -> Column:
 def calibrate(
     scores: DataFrame, max_rejected: float = 0.02, error: float = 0.05
 ) -> DataFrame:
-    """The lowest proven cutoff per (stratum, rule).
-
-    ``scores`` holds (stratum, rule, score) of labelled good documents, scores
-    from 0 to 1. With probability ``1 - error``, all rules together reject at
-    most ``max_rejected`` of the good documents in every stratum. Each rule
-    gets an equal part of that allowance. The error is divided by the number
-    of tests (strata times rules); within one, cutoffs are tried from the most
-    lenient down and the first failure ends the search, which needs no further
-    correction. Where no cutoff is proven there is no row, and the rule rejects
-    nothing.
+    """The lowest proven cutoff per stratum.
+
+    ``scores`` holds (stratum, score) of labelled good documents, scores from 0
+    to 1. With probability ``1 - error``, the cutoffs reject at most
+    ``max_rejected`` of the good documents in every stratum. The error is
+    divided by the number of strata; within one, cutoffs are tried from the
+    most lenient down and the first failure ends the search, which needs no
+    further correction. The first is 1, which rejects nothing and only fails
+    for want of labels: a stratum without a row has too few of them.
     """
     steps = F.ceil(F.least(F.col("score"), F.lit(1.0)) * _STEPS).cast("int")
-    counts = scores.groupBy("stratum", "rule", steps.alias("step")).agg(F.count("*").alias("rows"))
-    own = Window.partitionBy("stratum", "rule")
+    counts = scores.groupBy("stratum", steps.alias("step")).agg(F.count("*").alias("rows"))
+    own = Window.partitionBy("stratum")
     grid = (
-        counts.groupBy("stratum", "rule").agg(F.map_from_entries(F.collect_list(F.struct("step", "rows"))).alias("rows"))
+        counts.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("step", "rows"))).alias("rows"))
         .withColumn("tests", F.count("*").over(Window.partitionBy(F.lit(1))))
         .withColumn("n", F.expr("aggregate(map_values(rows), 0L, (a, x) -> a + x)"))
-        .withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(_STEPS - 1))))
+        .withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(_STEPS))))
     )
     # Documents above the cutoff step / _STEPS would be rejected.
     grid = grid.withColumn("k", F.expr("aggregate(map_values(map_filter(rows, (s, x) -> s > step)), 0L, (a, x) -> a + x)"))
-    tested = grid.withColumn("proven", binomial_tail("k", "n", max_rejected / len(RULES)) * F.col("tests") <= error)
+    tested = grid.withColumn("proven", binomial_tail("k", "n", max_rejected) * F.col("tests") <= error)
     failed = F.coalesce(F.max(F.when(~F.col("proven"), F.col("step"))).over(own), F.lit(-1))
     return (
         tested.withColumn("failed", failed)
         .where("step > failed")
-        .groupBy("stratum", "rule")
+        .groupBy("stratum")
         .agg((F.min("step") / _STEPS).alias("cutoff"))
     )
 
 
+def _combined_score(good: DataFrame, max_rejected: float) -> str:
+    """One score from 0 to 1 for all rules, as an expression over text statistics.
+
+    Each rule's share is measured against the value that few of the ``good``
+    documents exceed, and the largest of these ratios counts. A ratio of 1
+    scores 0.5.
+    """
+    usual = 1 - max_rejected / len(RULES)
+    row = good.agg(*[
+        F.expr(f"percentile(ceil(least(coalesce({s}, 0D), 1D) * {_STEPS}) / {_STEPS}, {usual}D)").alias(r)
+        for r, s in RULES.items()
+    ]).first()
+    ratios = ", ".join(f"coalesce({s}, 0D) / {max(row[r] or 0, 1 / _STEPS)}D" for r, s in RULES.items())
+    return f"(1D - 1D / (1D + greatest({ratios})))"
+
+
 def apply_rules(
     docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", label: str = "quality",
     stratum: str = "lang", max_rejected: float = 0.02, error: float = 0.05,
@@ -148,27 +165,32 @@ def apply_rules(
     """(key, statistics, base_failed, kept) for every document.
 
     ``base_failed`` marks texts under 50 words or with more than half of their
-    words in repeated three-word windows. Others are kept unless a calibrated
-    rule of their stratum rejects them. Rows without a stratum form one of
-    their own; labels other than 1 are not used.
+    words in repeated three-word windows. Others are kept unless their combined
+    score exceeds the cutoff of their stratum. Rows without a stratum form one
+    of their own; labels other than 1 are not used.
+
+    With probability ``1 - error``, at most ``max_rejected`` of the good
+    documents are rejected in each stratum that has enough labels for a proof
+    (some 300 at the defaults and four strata). For the other strata the cutoff
+    is the one proven on all labels together, and so is the guarantee: it holds
+    for documents of all strata in the mix of the labels, not for each of these
+    strata. A fifth of the good labels shapes the score; the rest prove cutoffs.
     """
     stats = text_statistics(docs.select(key, F.col(stratum).alias("_stratum"), text), text).drop(text)
     stats = stats.withColumn("_stratum", F.to_json(F.struct("_stratum")))
     stats = save_and_reload(stats, new_location(docs.sparkSession, "text-statistics"))
     base = "n_words < 50 OR 100 * n_repeat_words > 50 * n_words"
-    good = labels.where(F.col(label) == 1).select(key).distinct()
-    scores = F.array(*[F.struct(F.lit(r).alias("rule"), F.expr(s).alias("score")) for r, s in RULES.items()])
-    labelled = (
-        stats.where(f"NOT ({base})").join(good, key, "left_semi")
-        .select(F.col("_stratum").alias("stratum"), F.inline(scores))
-    )
-    cutoffs = calibrate(labelled, max_rejected, error).groupBy("stratum").agg(
-        F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("_cutoffs")
+    good = stats.where(f"NOT ({base})").join(labels.where(F.col(label) == 1).select(key).distinct(), key, "left_semi")
+    shaping = F.pmod(F.xxhash64(key), F.lit(5)) == 0
+    score = _combined_score(good.where(shaping), max_rejected)
+    # Every document counts in its stratum and in "", which stands for all.
+    labelled = good.where(~shaping).select(F.explode(F.array("_stratum", F.lit(""))).alias("stratum"), F.expr(score).alias("score"))
+    cutoffs = calibrate(labelled, max_rejected, error).agg(
+        F.map_from_entries(F.collect_list(F.struct("stratum", "cutoff"))).alias("_cutoffs")
     )
-    judged = stats.join(cutoffs, F.col("_stratum") == F.col("stratum"), "left")
-    rejected = " OR ".join(f"coalesce(least({s}, 1D) > _cutoffs['{r}'], false)" for r, s in RULES.items())
+    rejected = f"coalesce({score} > coalesce(_cutoffs[_stratum], _cutoffs['']), false)"
     return (
-        judged.withColumn("base_failed", F.expr(base))
-        .withColumn("kept", F.expr(f"NOT base_failed AND NOT ({rejected})"))
-        .drop("_stratum", "stratum", "_cutoffs")
+        stats.crossJoin(F.broadcast(cutoffs)).withColumn("base_failed", F.expr(base))
+        .withColumn("kept", F.expr(f"NOT base_failed AND NOT {rejected}"))
+        .drop("_stratum", "_cutoffs")
     )

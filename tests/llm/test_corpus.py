@@ -137,6 +137,15 @@ def test_cutoffs_need_enough_labels(spark):
     assert quality_rules.calibrate(scores.limit(50)).count() == 0
 
 
+def test_rules_hold_in_strata_with_few_labels(spark):
+    # Made-up texts: every tenth is full of symbols, and the others are labelled good.
+    text = "concat_ws(' ', transform(sequence(1, 60), i -> concat('w', id, 'x', i, if(id % 10 = 0, '###', ''))))"
+    docs = spark.range(1000).selectExpr("id AS doc_id", f"{text} AS text", "if(id < 600, 'large', if(id < 980, 'middle', 'rare')) AS lang")
+    labels = docs.selectExpr("doc_id", "cast(doc_id % 10 != 0 AS int) AS quality")
+    kept = {r.doc_id: r.kept for r in quality_rules.apply_rules(docs, labels).collect()}
+    assert kept == {i: i % 10 != 0 for i in range(1000)}
+
+
 def test_shards_fit_their_limit(spark):
     docs = spark.createDataFrame(made_up(3), DOCS).withColumn("shard", F.lit("old"))
     rows = sharding.assign_shards(docs.where("doc_id != 904"), max_bytes=700).collect()
