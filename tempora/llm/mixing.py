@@ -1,12 +1,12 @@
 """Interleaving sources at target weights with proportionate fair scheduling.
 
 Each source's documents form blocks of equal length, and one block takes one
-slot. With a share of ``w`` out of ``parts`` slots, block ``j`` of a source may
-start at slot ``floor(j * parts / w)`` and must be done by slot
-``ceil((j + 1) * parts / w)``. Giving every slot to the released block with the
-earliest deadline keeps each source within one block of its exact share at any
-point. Shares are whole parts, so the schedule repeats after ``parts`` slots.
-Only that one period is computed.
+slot. With a share ``w`` of all slots, block ``j`` of a source may start at
+slot ``floor(j / w)`` and must be done by slot ``ceil((j + 1) / w)``. Giving
+every slot to the released block with the earliest deadline keeps each source
+within one block of its exact share at any point until it runs out. Shares are
+not rounded and nothing repeats, so this holds at any length. The schedule is
+computed in one pass over the blocks, not the documents.
 """
 
 from __future__ import annotations
@@ -17,21 +17,37 @@ from pyspark.sql import functions as F
 from tempora.session import new_location
 from tempora.sources.tables import save_and_reload
 
-_PERIOD = """
+# The next block of source i, after {turn} others. Blocks past the last are never released.
+_BLOCK = """
+named_struct(
+  'deadline', ceil(({turn} + 1) * total / sources[{i}].weight), 'i', {i}, 'turn', {turn},
+  'release', if({turn} < sources[{i}].blocks, floor({turn} * total / sources[{i}].weight), 9223372036854775807L)
+)
+"""
+_RUN = 256  # blocks placed before their list is set aside, as appending copies it
+_SCHEDULE = f"""
 aggregate(
-  sequence(0, {parts} - 1),
-  named_struct('done', transform(shares, w -> 0), 'slots', cast(array() AS array<int>)),
-  (s, slot) -> transform(
-    array(array_min(transform(
-      filter(sequence(0, size(shares) - 1), i -> (s.done[i] * {parts}L) div shares[i] <= slot),
-      i -> named_struct('deadline', ((s.done[i] + 1) * {parts}L + shares[i] - 1) div shares[i], 'i', i)
-    )).i),
-    next -> named_struct(
-      'done', transform(s.done, (n, i) -> if(i = next, n + 1, n)),
-      'slots', array_append(s.slots, next)
-    )
-  )[0],
-  s -> s.slots
+  sequence(0L, (steps - 1) div {_RUN}),
+  named_struct(
+    'slot', 0L, 'next', transform(sequence(0, size(sources) - 1), i -> {_BLOCK.format(i="i", turn="0L")}),
+    'runs', cast(array() AS array<array<struct<i: int, turn: bigint, slot: bigint>>>)
+  ),
+  (all, run) -> transform(array(aggregate(
+    sequence(run * {_RUN}, least(steps, (run + 1) * {_RUN}) - 1),
+    named_struct('slot', all.slot, 'next', all.next, 'placed', cast(array() AS array<struct<i: int, turn: bigint, slot: bigint>>)),
+    (s, step) -> transform(
+      array(if(exists(s.next, b -> b.release <= s.slot), s.slot, array_min(transform(s.next, b -> b.release)))),
+      now -> transform(
+        array(array_min(filter(s.next, b -> b.release <= now))),
+        due -> named_struct(
+          'slot', now + 1,
+          'next', transform(s.next, b -> if(b.i = due.i, {_BLOCK.format(i="b.i", turn="(b.turn + 1)")}, b)),
+          'placed', array_append(s.placed, named_struct('i', due.i, 'turn', due.turn, 'slot', now))
+        )
+      )[0]
+    )[0]
+  )), r -> named_struct('slot', r.slot, 'next', r.next, 'runs', array_append(all.runs, r.placed)))[0],
+  all -> all.runs
 )
 """
 
@@ -44,53 +60,47 @@ def tempered_weights(docs: DataFrame, source: str = "source", exponent: float =
     return docs.groupBy(F.col(source).alias("source")).agg(F.pow(F.count("*"), F.lit(exponent)).alias("weight"))
 
 
-def _shares(weights: DataFrame, parts: int) -> DataFrame:
-    """Whole ``parts`` per source that sum up to ``parts``, by largest remainder, at least one each."""
-    every = Window.partitionBy(F.lit(1))
-    spare = parts - F.count("*").over(every)
-    exact = F.col("weight") / F.sum("weight").over(every) * spare
-    left = F.col("spare") - F.sum(F.floor("exact")).over(every)
-    rank = F.row_number().over(every.orderBy(F.desc(F.col("exact") - F.floor("exact")), "source"))
-    return (
-        weights.withColumns({"exact": exact, "spare": spare})
-        .withColumns({"left": left, "rank": rank})
-        .select("source", (1 + F.floor("exact") + (F.col("rank") <= F.col("left")).cast("int")).cast("int").alias("share"))
+def _schedule(sources: DataFrame, most: int | None = None) -> DataFrame:
+    """(source, share, turn, slot) of the first ``most`` blocks, or of all, for (source, weight, blocks)."""
+    listed = F.array_sort(F.collect_list(F.struct("source", F.col("weight").cast("double").alias("weight"), F.col("blocks").cast("long").alias("blocks"))))
+    steps = F.expr("aggregate(sources, 0L, (n, x) -> n + x.blocks)")
+    runs = (
+        sources.agg(listed.alias("sources"))
+        .where(F.size("sources") > 0)
+        .withColumn("total", F.expr("aggregate(sources, 0D, (sum, x) -> sum + x.weight)"))
+        .withColumn("steps", steps if most is None else F.least(steps, F.lit(most)))
+        .select("sources", "total", F.explode(F.expr(_SCHEDULE)).alias("run"))
+    )
+    return runs.select("sources", "total", F.inline("run")).select(
+        F.expr("sources[i].source").alias("source"), F.expr("sources[i].weight / total").alias("share"), "turn", "slot"
     )
 
 
 def block_schedule(weights: DataFrame, parts: int = 1000) -> DataFrame:
-    """One period of the schedule: (source, share, turn, slot), ``parts`` rows.
+    """The first ``parts`` slots of the schedule: (source, share, turn, slot).
 
     ``weights`` has one row (source, weight) per source, with positive
-    weights. There can be at most ``parts`` sources.
+    weights. ``share`` is how many of these slots a source should get, which
+    need not be a whole number.
     """
-    shares = _shares(weights, parts)
-    listed = F.array_sort(F.collect_list(F.struct("source", "share")))
-    period = (
-        shares.agg(listed.alias("sources"))
-        .where(F.size("sources") > 0)
-        .withColumn("shares", F.col("sources.share"))
-        .select("sources", F.posexplode(F.expr(_PERIOD.format(parts=parts))).alias("slot", "i"))
-    )
-    turn = F.row_number().over(Window.partitionBy("i").orderBy("slot")) - 1
-    return period.select(
-        F.expr("sources[i].source").alias("source"), F.expr("sources[i].share").alias("share"), turn.alias("turn"), "slot"
-    )
+    endless = _schedule(weights.select("source", "weight", F.lit(parts).alias("blocks")), parts)
+    return endless.withColumn("share", F.col("share") * parts)
 
 
 def mix_sources(
     docs: DataFrame, weights: DataFrame | None = None, source: str = "source", key: str = "doc_id",
-    block_rows: int = 32, parts: int = 1000, groups: int = 1024,
+    block_rows: int = 32, groups: int = 1024,
 ) -> DataFrame:
     """``docs`` with ``block`` (its number within the source) and ``slot`` (when the block is due).
 
     Read in slot order, the sources mix at their target ``weights``, by default
     :func:`tempered_weights`. No document is dropped or repeated: once a source
-    has run out, its slots stay empty and ``on_target`` is false from there on.
+    has run out, the others keep their shares, slots that none of them is due
+    stay empty, and ``on_target`` is false from there on.
     Within a source the order is that of the key's hash.
 
     Rows without a source form a source of their own. A source without a
-    positive weight gets the smallest share. Columns already named ``block``,
+    positive weight gets the smallest positive one. Columns already named ``block``,
     ``slot`` or ``on_target`` are replaced. ``groups`` splits each source for
     numbering, so that no task holds a whole source.
     """
@@ -102,27 +112,18 @@ def mix_sources(
         new_location(docs.sparkSession, "source-sizes"),
     )
     totals = sizes.groupBy("_source").agg(F.sum("_rows").alias("_total"))
-    if totals.count() > parts:
-        raise ValueError(f"more than {parts} sources; raise parts")
     if weights is None:
         weights = totals.select(F.col("_source").alias("source"), F.pow("_total", F.lit(0.7)).alias("weight"))
     given = weights.where("weight > 0").groupBy(F.col("source").alias("_given")).agg(F.sum("weight").alias("weight"))
+    least = F.coalesce(F.min("weight").over(Window.partitionBy(F.lit(1))), F.lit(1.0))
     targets = totals.join(given, F.col("_source").eqNullSafe(F.col("_given")), "left").select(
-        F.col("_source").alias("source"), F.coalesce("weight", F.lit(0.0)).alias("weight")
-    )
-    if targets.where("weight > 0").isEmpty():
-        targets = targets.withColumn("weight", F.lit(1.0))
-    schedule = save_and_reload(block_schedule(targets, parts), new_location(docs.sparkSession, "schedule"))
-
-    def slot(block: str) -> str:
-        return f"({block} div share) * {parts} + slot"
-
-    # The first slot that a source leaves empty.
-    blocks = F.expr(f"(_total + {block_rows - 1}) div {block_rows}")
-    ends = totals.withColumn("_blocks", blocks).join(
-        schedule, F.col("_source").eqNullSafe(F.col("source")) & (F.col("_blocks") % F.col("share") == F.col("turn"))
+        F.col("_source").alias("source"), F.coalesce("weight", least).alias("weight"),
+        F.expr(f"(_total + {block_rows - 1}) div {block_rows}").alias("blocks"),
     )
-    full = ends.agg(F.min(F.expr(slot("_blocks")))).first()[0] or 0
+    schedule = save_and_reload(_schedule(targets), new_location(docs.sparkSession, "schedule"))
+    # The first slot at which a source would be due again but has no block left.
+    ends = schedule.groupBy("source", "share").agg(F.count("*").alias("blocks"))
+    full = ends.agg(F.min(F.floor(F.col("blocks") / F.col("share")))).first()[0] or 0
 
     number = F.row_number().over(Window.partitionBy(source, "_group").orderBy(F.xxhash64(key), key)) - 1
     numbered = docs.withColumn("_number", number).join(
@@ -130,12 +131,8 @@ def mix_sources(
         F.col(source).eqNullSafe(F.col("_source")) & (F.col("_group") == F.col("_of")),
     )
     numbered = numbered.withColumn("block", F.expr(f"(_before + _number) div {block_rows}")).drop("_source")
-    turns = schedule.select(F.col("source").alias("_source"), "share", "turn", F.col("slot").alias("_slot"))
-    due = numbered.join(
-        turns.withColumnsRenamed({"share": "_share", "turn": "_turn"}),
-        F.col(source).eqNullSafe(F.col("_source")) & (F.expr("block % _share") == F.col("_turn")),
-    )
-    due = due.withColumn("slot", F.expr(f"(block div _share) * {parts} + _slot"))
+    turns = schedule.select(F.col("source").alias("_source"), "turn", "slot")
+    due = numbered.join(turns, F.col(source).eqNullSafe(F.col("_source")) & (F.col("block") == F.col("turn")))
     return due.withColumn("on_target", F.col("slot") < full).select(
         *[c for c in docs.columns if c != "_group"], "block", "slot", "on_target"
     )

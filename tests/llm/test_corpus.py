@@ -116,6 +116,20 @@ def test_mixing_keeps_every_row_and_its_share(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_many_sources_follow_their_exact_weights(spark):
+    docs = spark.range(6000).selectExpr("id AS doc_id", "if(id % 3 = 0, 0, id % 1200) AS source")
+    rows = {r["source"]: r["count"] for r in docs.groupBy("source").count().collect()}
+    weights = spark.createDataFrame([(s, float(n)) for s, n in rows.items()], "source long, weight double")
+    slots: dict[int, list[int]] = {}
+    for r in mixing.mix_sources(docs, weights, block_rows=1).collect():
+        slots.setdefault(r.source, []).append(r.slot)
+    assert sorted(itertools.chain(*slots.values())) == list(range(6000)) and len(slots) > 800
+    for source, taken in slots.items():
+        for done, slot in enumerate(sorted(taken)):
+            share = rows[source] / 6000
+            assert abs(done - slot * share) < 1 and abs(done + 1 - (slot + 1) * share) < 1
+
+
 def test_rule_statistics_and_bounds(spark):
     docs = spark.createDataFrame(made_up(2), DOCS)
     for row in quality_rules.text_statistics(docs).collect():
