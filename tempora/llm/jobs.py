@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tempora.llm import decontamination, mixing, near_duplicates, ngram_model, quality, quality_rules, repeated_passages, sharding, token_counts
+from tempora.llm import decontamination, licenses, manifest, mixing, near_duplicates, ngram_model, quality, quality_rules
+from tempora.llm import repeated_passages, sharding, spelling, token_counts
 
 KEEP_SCORE = 0.3
 CONTEXT_TOKENS = 4096
@@ -93,3 +94,45 @@ def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of every document under a language model of nine tenths of them."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text", _held_out(10).alias("held_out"))
     return ngram_model.score_texts(docs, "held_out")
+
+
+def verify_copies(docs: DataFrame) -> DataFrame:
+    """Check a received copy of each document's text against the manifest of the originals.
+
+    ``docs`` has the columns of ``documents`` and ``received``, the text as it
+    arrived. A row is ``verified`` if its copy leads to the manifest's root.
+    """
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    rows = docs.select(
+        "doc_id", "source", manifest.record_digest(*fields, "text").alias("leaf"), manifest.record_digest(*fields, "received").alias("copy")
+    )
+    proved = manifest.prove(rows, "source", "doc_id", "leaf")
+    proved = proved.withColumns({"proof_sha256": manifest.proof_digest("proof"), "folded_root": manifest.fold("copy", "proof")})
+    return proved.select(
+        "doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")
+    )
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License phrases in each document, and the licenses that these and longer notices name."""
+    found = licenses.find_licenses(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    phrases = F.filter("found", lambda f: f["phrase"])
+
+    def labels(places: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(places["label"])), ",")
+
+    return found.select(
+        "doc_id",
+        licenses.word_count("text").alias("n_words"),
+        F.size(phrases).cast("long").alias("n_base"),
+        F.array_min(phrases["first"]).alias("first_word"),
+        F.array_max(phrases["first"]).alias("last_word"),
+        labels(phrases).alias("base_labels"),
+        labels(F.col("found")).alias("labels"),
+        F.coalesce(F.array_max(F.col("found.similarity")), F.lit(0.0)).alias("score"),
+    )
+
+
+def word_forms(docs: DataFrame) -> DataFrame:
+    """Words of five letters or more that occur three times or more in ``docs``, each with its usual spelling."""
+    return spelling.group_spellings(spelling.count_words(docs))
