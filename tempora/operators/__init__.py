@@ -11,10 +11,12 @@
 
 from tempora.operators.history import (
     apply_changes,
+    apply_late_changes,
     as_of,
     build_history,
     current_rows,
     join_point_in_time,
+    join_versions,
     latest_changes,
     overlap_pair_counts,
     untangle_versions,
@@ -38,9 +40,7 @@ from tempora.operators.islands import (
     summarize_sessions,
 )
 from tempora.operators.segments import (
-    day_bucket,
     prefix_aggregate,
-    prefix_max,
     segment_summaries,
     sequence_scan,
     time_bucket,
@@ -65,12 +65,12 @@ from tempora.operators.windows import (
 
 __all__ = [
     "apply_changes",
+    "apply_late_changes",
     "as_of",
     "assign_sessions",
     "build_history",
     "current_rows",
     "daily_streaks",
-    "day_bucket",
     "event_gaps",
     "expand_months",
     "first_deliveries",
@@ -79,6 +79,7 @@ __all__ = [
     "insert_if_absent",
     "join_overlaps",
     "join_point_in_time",
+    "join_versions",
     "key_violations",
     "latest_changes",
     "member_months",
@@ -88,7 +89,6 @@ __all__ = [
     "untangle_versions",
     "period_delta",
     "prefix_aggregate",
-    "prefix_max",
     "prorate_months",
     "rank_rows",
     "read_log",

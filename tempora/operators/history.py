@@ -294,17 +294,19 @@ def untangle_versions(
     values: Sequence[str],
     valid_from: str = "valid_from",
     valid_to: str = "valid_to",
+    priority: Sequence[str] = (),
 ) -> DataFrame:
     """Versions (closed bounds) that cover the same days as ``history``, each day once.
 
-    Where versions overlap, a day goes to the one with the latest
-    ``valid_from``, then the greatest ``values`` (NULL lowest), then the latest
-    ``valid_to``. One row per run of days won by the same version: keys,
+    Where versions overlap, a day goes to the one with the greatest ``priority``
+    columns, then the latest ``valid_from``, then the greatest ``values`` (NULL
+    lowest), then the latest ``valid_to``. One row per run of days won by the same version: keys,
     ``values``, the run's bounds, and ``is_current`` for runs that end on
     9999-12-31. Inverted rows and rows without a bound cover nothing. A key's
     versions are few and are compared in one row.
     """
-    days = F.struct(F.unix_date(valid_from).alias("first"), *values, F.unix_date(valid_to).alias("last"))
+    before = [F.col(p).alias(f"_p{i}") for i, p in enumerate(priority)]
+    days = F.struct(*before, F.unix_date(valid_from).alias("first"), *values, F.unix_date(valid_to).alias("last"))
     versions = history.where(F.col(valid_from) <= F.col(valid_to)).groupBy(*keys).agg(F.collect_set(days).alias("_v"))
     # The winner can only change where a version starts or has just ended.
     turns = versions.withColumn("_day", F.expr("array_sort(array_union(_v.first, transform(_v.last, d -> d + 1)))"))
@@ -319,3 +321,49 @@ def untangle_versions(
         F.date_from_unix_date("_r.first").alias(valid_from), F.date_from_unix_date("_r.last").alias(valid_to),
         (F.date_from_unix_date("_r.last") == F.lit(OPEN_END)).alias("is_current"),
     )
+
+
+def join_versions(
+    history: DataFrame, keys: Sequence[str], values: Sequence[str], valid_from: str = "valid_from", valid_to: str = "valid_to"
+) -> DataFrame:
+    """Versions that never overlap, with those joined that touch and have equal ``values`` (NULL equal to NULL).
+
+    Columns: keys, ``values``, the bounds, and ``is_current`` for an open end.
+    A key's versions are few and are compared in one task.
+    """
+    along = Window.partitionBy(*keys).orderBy(valid_from)
+    goes_on = F.datediff(valid_from, F.lag(valid_to).over(along)) == 1
+    for v in values:
+        goes_on = goes_on & F.col(v).eqNullSafe(F.lag(v).over(along))
+    numbered = history.withColumn("_starts", F.when(goes_on, 0).otherwise(1)).withColumn("_run", F.sum("_starts").over(along))
+    runs = numbered.groupBy(*keys, "_run", *values).agg(F.min(valid_from).alias(valid_from), F.max(valid_to).alias(valid_to))
+    return runs.select(*keys, *values, valid_from, valid_to, (F.col(valid_to) == F.lit(OPEN_END)).alias("is_current"))
+
+
+def apply_late_changes(
+    history: DataFrame, changes: DataFrame, keys: Sequence[str], effective: str, attrs: Sequence[str], order: Sequence[str] = ()
+) -> DataFrame:
+    """Apply pending changes to a Type 2 history whatever their date, splitting the versions they fall into.
+
+    ``history`` has closed bounds and no overlaps (see :func:`untangle_versions`).
+    Per key and effective date one change survives (see :func:`latest_changes`).
+    It holds until the day before the next version or surviving change, and
+    inside a version no longer than that. All other days stay as they were.
+    Versions that touch and agree are joined, so applying the same changes
+    again changes nothing.
+    """
+    columns = [*keys, *attrs]
+    versions = history.select(*columns, F.col("valid_from").alias("_at"), "valid_to")
+    survivors = latest_changes(changes, keys, effective, order, attrs)
+    timeline = versions.unionByName(survivors.withColumnRenamed(effective, "_at"), allowMissingColumns=True)
+    # A version comes before a change of its first day.
+    along = Window.partitionBy(*keys).orderBy("_at", F.col("valid_to").isNull())
+    within = F.last("valid_to", ignorenulls=True).over(along)
+    before_next = F.date_sub(F.lead("_at").over(along), 1)
+    is_change = F.col("valid_to").isNull()
+    placed = timeline.select(
+        *columns, F.col("_at").alias("valid_from"),
+        F.when(~is_change | (within >= F.col("_at")), F.least(within, before_next))
+        .otherwise(F.coalesce(before_next, F.lit(OPEN_END))).alias("valid_to"),
+    )
+    return join_versions(placed.where(F.col("valid_from") <= F.col("valid_to")), keys, attrs)

@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tempora.functions.hashing import content_hash
+from tempora.session import new_location
+from tempora.sources.tables import save_and_reload
 
 HASH = "event_hash"
 FIRST_BATCH = "first_poll_id"
@@ -48,9 +50,10 @@ def unseen_rows(
     """Batch rows whose content hash does not occur in ``target``'s ``hash_col``.
 
     Only the hash column of the target is read. Repeats inside the batch are
-    all returned; deduplicate with :func:`first_deliveries`.
+    all returned; deduplicate with :func:`first_deliveries`. A batch that
+    already has ``hash_col`` keeps it.
     """
-    hashed = with_hash(batch, cols, algorithm, encoding, hash_col)
+    hashed = batch if hash_col in batch.columns else with_hash(batch, cols, algorithm, encoding, hash_col)
     return hashed.join(target.select(hash_col), hash_col, "left_anti")
 
 
@@ -149,8 +152,10 @@ def ingest_batch(
         firsts = firsts.withColumn(FIRST_SEEN, stamp)
     log = read_first_sightings(spark, log_path)
     if log is not None:
+        # Stored, since it is compared with the log more than once.
+        firsts = save_and_reload(firsts, new_location(spark, "new-contents"))
         # The content date is part of the hash, so only the batch's dates can hold a match.
-        dates = [r[0] for r in batch.select(F.to_date(date_col)).distinct().collect()]
+        dates = [r[0] for r in firsts.select(PART).distinct().collect()]
         held = F.col(PART).isin([d for d in dates if d is not None])
         known = log.where(held | F.col(PART).isNull() if None in dates else held)
         if batch_col:
@@ -158,7 +163,7 @@ def ingest_batch(
             sooner = firsts.join(stored, HASH).where(F.col(FIRST_BATCH) < F.col("_stored"))
             if not sooner.isEmpty():
                 sooner.select(HASH, FIRST_BATCH, FIRST_SEEN).write.mode("append").parquet(_earlier(log_path))
-        firsts = firsts.join(known.select(HASH), HASH, "left_anti")
+        firsts = unseen_rows(firsts, known, cols)
     out = firsts.select(HASH, *cols, FIRST_BATCH, FIRST_SEEN, PART)
     # One task per date, or several for a large one, instead of a file per task and date.
     out.hint("rebalance", F.col(PART)).write.mode("append").partitionBy(PART).parquet(log_path)

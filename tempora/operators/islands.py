@@ -3,8 +3,8 @@
 Per-key sequences of events are scanned with :func:`sequence_scan`, which
 splits a key's timeline into buckets so that a key with a large share of the
 rows is still processed by many tasks. Streaks work on distinct calendar
-days, at most one row per key and day. Span merging and span gaps scan start
-dates in runs of days the same two-level way.
+days, at most one row per key and day. Span merging and span gaps take one
+window per key, since a key has few spans.
 """
 
 from __future__ import annotations

@@ -248,24 +248,3 @@ def prefix_aggregate(
         combined = F.when(~both_null, F.coalesce(F.col("_pa_before"), F.lit(0)) + F.coalesce(F.col(local), F.lit(0)))
     result = joined.withColumn(out, combined)
     return result.drop(b, last, local, upto, "_pa_b", "_pa_before", *key_alias.values())
-
-
-def prefix_max(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    value: str,
-    bucket: Column,
-    out: str,
-    inclusive: bool = True,
-) -> DataFrame:
-    """:func:`prefix_aggregate` with ``func="max"``."""
-    return prefix_aggregate(df, keys, order, value, bucket, out, "max", inclusive)
-
-
-def day_bucket(d: str | Column, width_days: int) -> Column:
-    """Integer index of the ``width_days``-long run of days holding the date ``d``."""
-    if width_days <= 0:
-        raise ValueError("bucket width must be positive")
-    day = F.unix_date(F.col(d) if isinstance(d, str) else d)
-    return F.coalesce(F.floor(day / F.lit(width_days)).cast("long"), F.lit(0).cast("long"))

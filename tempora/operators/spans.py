@@ -100,25 +100,52 @@ def join_overlaps(
     ``span_cols`` and ``period_cols`` name the (start, end) columns. Rows
     with a NULL bound pair with nothing.
 
-    Both sides expand to months and join on them. A pair is kept in the month
-    of its later start, so neither side expands past the latest start of all,
-    and open ends stay short.
+    Two spans overlap where one starts within the other. So each side's starts
+    are looked up in the other side's spans. A span is covered by aligned blocks
+    of 1, 8, 64, ... months, few of each size, and a start lies in exactly one
+    of them. A span of any length thus gives tens of rows at most.
     """
     s0, s1 = span_cols
     p0, p1 = period_cols
     overlap = (F.col(s0) <= F.col(p1)) & (F.col(s1) >= F.col(p0))
     spans = spans.where(F.col(s0).isNotNull() & F.col(s1).isNotNull())
     periods = periods.where(F.col(p0).isNotNull() & F.col(p1).isNotNull())
-    latest = [side.agg(F.max(start)).first()[0] for side, start in ((spans, s0), (periods, p0))]
-    if None in latest:
-        return spans.join(periods, F.lit(False))
-    cap = _month_start(F.lit(max(latest)))
+    in_span = spans.withColumn("_block", F.explode(_cover(s0, s1))).join(
+        periods.withColumn("_start", F.explode(_blocks_around(p0))),
+        (F.col("_block") == F.col("_start")) & overlap & (F.col(p0) >= F.col(s0)),
+    )
+    in_period = spans.withColumn("_start", F.explode(_blocks_around(s0))).join(
+        periods.withColumn("_block", F.explode(_cover(p0, p1))),
+        (F.col("_block") == F.col("_start")) & overlap & (F.col(p0) < F.col(s0)),
+    )
+    return in_span.drop("_block", "_start").unionByName(in_period.drop("_block", "_start"))
 
-    def months(start: str, end: str) -> Column:
-        lo, hi = _month_start(F.least(start, end)), F.least(_month_start(F.greatest(start, end)), cap)
-        return F.explode(F.when(lo <= hi, F.sequence(lo, hi, F.expr("INTERVAL 1 MONTH"))))
 
-    joined = spans.withColumn("_m", months(s0, s1)).join(
-        periods.withColumn("_pm", months(p0, p1)), (F.col("_m") == F.col("_pm")) & overlap, "inner"
-    )
-    return joined.where(F.col("_m") == _month_start(F.greatest(s0, p0))).drop("_m", "_pm")
+# Blocks have 8 ** level months; the largest level has four of them up to the year 9999.
+_LEVELS = 6
+
+
+def _month(d: str) -> str:
+    return f"(year(`{d}`) * 12 + month(`{d}`) - 1)"
+
+
+def _blocks_around(d: str) -> Column:
+    """The block of every size that holds the date ``d``."""
+    return F.expr(f"transform(sequence(0, {_LEVELS - 1}), l -> cast(floor({_month(d)} / power(8, l)) AS bigint) * {_LEVELS} + l)")
+
+
+def _cover(start: str, end: str) -> Column:
+    """The fewest blocks that cover the months from ``start`` to ``end``; none if reversed by a month or more."""
+    first, after = _month(start), f"({_month(end)} + 1)"
+    # Per size, the blocks within the span run from lo to before hi; larger blocks within it hold those from held_lo to before held_hi.
+    return F.expr(f"""
+        flatten(transform(
+            transform(sequence(0, {_LEVELS - 1}), l -> named_struct(
+                'l', l, 'lo', ceil({first} / power(8, l)), 'hi', floor({after} / power(8, l)),
+                'held_lo', 8 * ceil({first} / power(8, l + 1)), 'held_hi', 8 * floor({after} / power(8, l + 1)))),
+            b -> transform(
+                if(b.held_lo < b.held_hi,
+                   concat(if(b.lo < b.held_lo, sequence(b.lo, b.held_lo - 1), array()),
+                          if(b.held_hi < b.hi, sequence(b.held_hi, b.hi - 1), array())),
+                   if(b.lo < b.hi, sequence(b.lo, b.hi - 1), array())),
+                n -> n * {_LEVELS} + b.l)))""")

@@ -22,6 +22,7 @@ from tempora.operators.ingest import (
     ingest_batch,
     insert_if_absent,
     key_violations,
+    read_first_sightings,
     read_log,
     with_hash,
 )
@@ -81,7 +82,7 @@ def event_content_hash_sha256(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform(with_hash(staged, CONTENT, "sha256", "json"), HASH_COLUMNS)
 
 
-def _poll_ranges(staged: DataFrame, count: int) -> list[DataFrame]:
+def poll_ranges(staged: DataFrame, count: int) -> list[DataFrame]:
     """``staged`` in up to ``count`` consecutive ranges of poll_id, of about equal size."""
     stats = staged.agg(
         F.min("poll_id"), F.max("poll_id"), F.percentile_approx("poll_id", [i / count for i in range(1, count + 1)])
@@ -99,7 +100,7 @@ def load_polls(staged: DataFrame, log_path: str, loads: int = 3) -> None:
     the log that the earlier ones left. The log doesn't depend on their number.
     A run that stopped half-way can be repeated.
     """
-    for polls in _poll_ranges(staged, loads):
+    for polls in poll_ranges(staged, loads):
         ingest_batch(polls, log_path, CONTENT, "occurred_at", batch_col="poll_id", seen_col="polled_at")
 
 
@@ -116,13 +117,15 @@ def ingest_event_polls(
     """Load every poll into an append-only event log, each content stored once.
 
     The staged rows are read with their declared schema and loaded in poll
-    order; the log is audited for repeated hashes and returned.
+    order; the log is audited for repeated hashes and returned with the lowest
+    poll that delivered each content. With an existing ``log_path`` only what is
+    new is added.
     """
     log_path = log_path or new_location(spark, "event_log")
     load_polls(_staged(spark, data_dir), log_path, loads)
     log = read_log(spark, log_path)
     audit_log(log)
-    return conform(log, LOG_COLUMNS)
+    return conform(read_first_sightings(spark, log_path), LOG_COLUMNS)
 
 
 def load_polls_concurrently(staged: DataFrame, log_path: str, loaders: int = 3) -> None:
@@ -144,7 +147,7 @@ def load_polls_concurrently(staged: DataFrame, log_path: str, loaders: int = 3)
         except BaseException as exc:
             errors.append(exc)
 
-    threads = [threading.Thread(target=run, args=(i, g)) for i, g in enumerate(_poll_ranges(staged, loaders))]
+    threads = [threading.Thread(target=run, args=(i, g)) for i, g in enumerate(poll_ranges(staged, loaders))]
     for t in threads:
         t.start()
     for t in threads:
@@ -181,7 +184,8 @@ def unseen_poll_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform(firsts.where(F.col("poll_id") == F.lit(newest)), UNSEEN_COLUMNS)
 
 
-def _first_by_id(staged: DataFrame) -> DataFrame:
+def first_by_id(staged: DataFrame) -> DataFrame:
+    """One row per event_id, with the content of its first delivery and that ``poll_id``."""
     order = ["poll_id", "occurred_at", "event_type", "user_id", "payload"]
     return insert_if_absent(None, staged.select("poll_id", *CONTENT), ["event_id"], order)
 
@@ -191,7 +195,7 @@ def insert_events_if_absent(spark: SparkSession, data_dir: str, out: str | None
 
     The keyed table is written to a new location and returned.
     """
-    return keep(spark, _first_by_id(_staged(spark, data_dir)).withColumnRenamed("poll_id", FIRST_BATCH), "events_by_id", KEYED_COLUMNS, out)
+    return keep(spark, first_by_id(_staged(spark, data_dir)).withColumnRenamed("poll_id", FIRST_BATCH), "events_by_id", KEYED_COLUMNS, out)
 
 
 def attribute_events_to_login(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -202,7 +206,7 @@ def attribute_events_to_login(spark: SparkSession, data_dir: str, out: str | Non
     user's timeline is split by the hour. Events without a user, a time or an
     earlier login keep NULLs.
     """
-    events = _first_by_id(_staged(spark, data_dir)).select("event_id", "user_id", "event_type", "occurred_at")
+    events = first_by_id(_staged(spark, data_dir)).select("event_id", "user_id", "event_type", "occurred_at")
     logins = load(spark, data_dir, "user_logins").where("user_id IS NOT NULL AND logged_in_at IS NOT NULL")
     # A login comes before the events of its own instant.
     logins = logins.select(
@@ -245,15 +249,13 @@ def event_payload_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def poll_replay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per poll: rows, distinct contents, new, replayed and repeated rows, late rows.
 
-    ``polled_at`` is the poll's earliest poll time; late rows compare each
-    row with its own poll time.
+    ``polled_at`` is the poll's earliest poll time, and a row is late by that time.
     """
     staged = _staged(spark, data_dir)
+    polled = staged.groupBy("poll_id").agg(F.min("polled_at").alias("polled_at"))
     late = micros_between("occurred_at", "polled_at") > F.lit(LATE_AFTER_US)
-    per_poll = staged.groupBy("poll_id").agg(
-        F.min("polled_at").alias("polled_at"),
-        F.count(F.lit(1)).alias("row_count"),
-        F.count(F.when(late, 1)).alias("late_rows"),
+    per_poll = staged.drop("polled_at").join(polled, "poll_id").groupBy("poll_id", "polled_at").agg(
+        F.count(F.lit(1)).alias("row_count"), F.count(F.when(late, 1)).alias("late_rows")
     )
     distinct = staged.select("poll_id", *CONTENT).distinct().groupBy("poll_id").agg(
         F.count(F.lit(1)).alias("distinct_rows")
@@ -321,10 +323,11 @@ HAVING count(DISTINCT (user_id, event_type, occurred_at, payload)) > 1
 """
 
 POLL_REPLAY_STATS_SQL = """
-WITH c AS (
-  SELECT poll_id, min(polled_at) AS polled_at, event_id, user_id, event_type, occurred_at, payload, count(*) AS n,
-         count(*) FILTER (WHERE date_diff('microsecond', occurred_at, polled_at) > 3600000000) AS late
-  FROM staged_events GROUP BY poll_id, event_id, user_id, event_type, occurred_at, payload
+WITH p AS (SELECT poll_id, min(polled_at) AS polled_at FROM staged_events GROUP BY poll_id),
+c AS (
+  SELECT s.poll_id, p.polled_at, event_id, user_id, event_type, occurred_at, payload, count(*) AS n,
+         count(*) FILTER (WHERE date_diff('microsecond', occurred_at, p.polled_at) > 3600000000) AS late
+  FROM staged_events s JOIN p USING (poll_id) GROUP BY s.poll_id, p.polled_at, event_id, user_id, event_type, occurred_at, payload
 ), f AS (
   SELECT *, min(poll_id) OVER (PARTITION BY event_id, user_id, event_type, occurred_at, payload) AS first_poll
   FROM c

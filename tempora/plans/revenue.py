@@ -22,7 +22,8 @@ from tempora.operators.windows import (
     top_n,
 )
 from tempora.plans._output import keep
-from tempora.sources.tables import conform, load
+from tempora.session import new_location
+from tempora.sources.tables import conform, load, save_and_reload
 
 MARKET = ["market"]
 
@@ -361,3 +362,52 @@ SELECT year(m) * 100 + month(m) AS yearmonth, sum(was) AS opening_usd,
        sum(CASE WHEN was <> 0 AND usd = 0 THEN -was ELSE 0 END) AS churned_usd, sum(usd) AS closing_usd
 FROM moved GROUP BY m
 """
+
+
+COHORT_COLUMNS = (
+    "cohort_month int, yearmonth int, months_since int, cohort_size bigint, active_customers bigint, retention double, "
+    "revenue_usd decimal(20,2)"
+)
+
+
+def revenue_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers by the month of their first revenue: how many are active in each later month, and their revenue.
+
+    Facts first sum up per customer and month, so a customer has few rows when
+    months are compared. Repeated facts count once; facts without a customer don't count.
+    """
+    facts = load(spark, data_dir, "revenue_events").distinct().where("customer_id IS NOT NULL AND occurred_at IS NOT NULL")
+    months = facts.groupBy("customer_id", F.trunc("occurred_at", "month").alias("month")).agg(
+        F.sum("amount_usd").alias("usd"), F.max(F.coalesce(F.col("amount_usd") > 0, F.lit(False))).alias("active"))
+    months = save_and_reload(months, new_location(spark, "customer_months"))
+    first = F.min(F.when(F.col("active"), F.col("month"))).over(Window.partitionBy("customer_id"))
+    known = months.withColumn("cohort", first).where(F.col("month") >= F.col("cohort"))
+    sums = known.groupBy("cohort", "month").agg(F.count(F.when(F.col("active"), 1)).alias("active_customers"), F.sum("usd").alias("revenue_usd"))
+    # One row per cohort and month from here on.
+    sizes = sums.where(F.col("cohort") == F.col("month")).select("cohort", F.col("active_customers").alias("cohort_size"))
+    last = months.agg(F.max("month").alias("last"))
+    every = sizes.join(F.broadcast(last)).withColumn("month", F.explode(F.sequence("cohort", "last", F.expr("INTERVAL 1 MONTH"))))
+    found = every.join(sums, ["cohort", "month"], "left").fillna(0, ["active_customers", "revenue_usd"])
+    return conform(found.select(
+        yearmonth("cohort").alias("cohort_month"), yearmonth("month").alias("yearmonth"),
+        F.months_between("month", "cohort").alias("months_since"), "cohort_size", "active_customers",
+        (F.col("active_customers") / F.col("cohort_size")).alias("retention"), "revenue_usd",
+    ), COHORT_COLUMNS)
+
+
+REVENUE_COHORTS_SQL = """
+WITH f AS (SELECT DISTINCT * FROM revenue_events WHERE customer_id IS NOT NULL),
+m AS (SELECT *, CAST(date_trunc('month', occurred_at) AS DATE) AS month FROM f),
+c AS (SELECT customer_id, min(month) AS cohort FROM m WHERE amount_usd > 0 GROUP BY customer_id),
+every AS (
+  SELECT cohort, CAST(unnest(generate_series(cohort, (SELECT max(month) FROM m), INTERVAL 1 MONTH)) AS DATE) AS month
+  FROM (SELECT DISTINCT cohort FROM c)
+), sizes AS (SELECT cohort, count(*) AS size FROM c GROUP BY cohort)
+SELECT year(cohort) * 100 + month(cohort) AS cohort_month, year(month) * 100 + month(month) AS yearmonth,
+       date_diff('month', cohort, month) AS months_since, any_value(size) AS cohort_size,
+       count(DISTINCT customer_id) FILTER (WHERE amount_usd > 0) AS active_customers,
+       count(DISTINCT customer_id) FILTER (WHERE amount_usd > 0) / any_value(size) AS retention,
+       coalesce(sum(amount_usd), 0) AS revenue_usd
+FROM every JOIN sizes USING (cohort) LEFT JOIN (SELECT * FROM m JOIN c USING (customer_id)) f USING (cohort, month)
+GROUP BY cohort, month
+"""

@@ -16,6 +16,7 @@ from tempora.functions.dates import OPEN_END, month_calendar, yearmonth
 from tempora.operators.history import (
     HALF_OPEN,
     apply_changes,
+    apply_late_changes,
     as_of,
     build_history,
     current_rows,
@@ -431,3 +432,80 @@ SELECT customer_id, plan_code, DATE '1970-01-01' + CAST(d AS INTEGER) AS valid_f
        DATE '1970-01-01' + CAST(next - 1 AS INTEGER) AS valid_to, next - 1 = date_diff('day', DATE '1970-01-01', DATE '9999-12-31') AS is_current
 FROM runs WHERE valid_from IS NOT NULL
 """
+
+
+RESTATED_COLUMNS = (
+    "event_id bigint, customer_id bigint, occurred_at date, amount_usd decimal(10,2), old_plan string, new_plan string"
+)
+
+
+def _with_late_changes(repaired: DataFrame, changes: DataFrame) -> DataFrame:
+    return apply_late_changes(repaired, changes, KEY, "effective_date", ["plan_code"], ["recorded_at"])
+
+
+def apply_late_plan_changes(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The repaired plan history with all pending changes, back-dated ones included; written to a new location and returned."""
+    repaired = untangle_versions(load(spark, data_dir, "plan_history"), KEY, ["plan_code"])
+    applied = _with_late_changes(repaired, load(spark, data_dir, "plan_changes"))
+    return keep(spark, applied, "plan_history_restated", HISTORY_COLUMNS, out)
+
+
+def restate_revenue_plans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue facts whose plan changes once all pending plan changes are applied.
+
+    Only facts dated on or after their customer's first pending change can
+    change, so only those meet the two histories.
+    """
+    changes = load(spark, data_dir, "plan_changes")
+    firsts = changes.groupBy(*KEY).agg(F.min("effective_date").alias("_first"))
+    repaired = untangle_versions(load(spark, data_dir, "plan_history").join(firsts.select(*KEY), KEY, "left_semi"), KEY, ["plan_code"])
+    repaired = save_and_reload(repaired, new_location(spark, "changed_customers"))
+    facts = _facts(spark, data_dir).join(firsts, KEY).where(F.col("occurred_at") >= F.col("_first")).drop("_first").distinct()
+    for name, history in (("old_plan", repaired), ("new_plan", _with_late_changes(repaired, changes))):
+        versions = history.select(*KEY, "valid_from", "valid_to", F.col("plan_code").alias(name))
+        facts = join_point_in_time(facts, versions, KEY, "occurred_at", how="left").drop("valid_from", "valid_to")
+    return conform(facts.where(~F.col("old_plan").eqNullSafe(F.col("new_plan"))), RESTATED_COLUMNS)
+
+
+# Per customer and day, the plan of the repaired history; a change holds until the next boundary.
+_LATE_SQL = "WITH repaired AS (" + REPAIR_PLAN_HISTORY_SQL + """), s AS (
+  SELECT customer_id, effective_date AS day, plan_code FROM plan_changes
+  QUALIFY row_number() OVER (PARTITION BY customer_id, effective_date ORDER BY recorded_at DESC, plan_code DESC NULLS LAST) = 1
+), ends AS (
+  SELECT *, least(
+      coalesce((SELECT CAST(min(x) - 1 AS DATE) FROM (
+          SELECT valid_from AS x, customer_id AS c FROM repaired UNION ALL SELECT day, customer_id FROM s) b
+        WHERE b.c = s.customer_id AND b.x > s.day), DATE '9999-12-31'),
+      coalesce((SELECT valid_to FROM repaired r WHERE r.customer_id = s.customer_id AND s.day BETWEEN valid_from AND valid_to),
+               DATE '9999-12-31')) AS last_day
+  FROM s
+), parts AS (
+  SELECT customer_id, plan_code, day AS valid_from, last_day AS valid_to FROM ends
+  UNION ALL
+  SELECT customer_id, plan_code, valid_from,
+         least(valid_to, coalesce((SELECT CAST(min(day) - 1 AS DATE) FROM s
+                                   WHERE s.customer_id = r.customer_id AND day BETWEEN valid_from AND valid_to), valid_to))
+  FROM repaired r
+), valid AS (SELECT * FROM parts WHERE valid_from <= valid_to),
+marked AS (
+  SELECT *, CASE WHEN date_diff('day', lag(valid_to) OVER w, valid_from) = 1 AND plan_code IS NOT DISTINCT FROM lag(plan_code) OVER w
+                 THEN 0 ELSE 1 END AS opens
+  FROM valid WINDOW w AS (PARTITION BY customer_id ORDER BY valid_from)
+), runs AS (
+  SELECT *, sum(opens) OVER (PARTITION BY customer_id ORDER BY valid_from) AS run FROM marked
+), restated AS (
+  SELECT customer_id, plan_code, min(valid_from) AS valid_from, max(valid_to) AS valid_to,
+         max(valid_to) = DATE '9999-12-31' AS is_current
+  FROM runs GROUP BY customer_id, run, plan_code
+)
+"""
+
+APPLY_LATE_PLAN_CHANGES_SQL = _LATE_SQL + "SELECT * FROM restated"
+
+RESTATE_REVENUE_PLANS_SQL = _LATE_SQL + """
+SELECT event_id, f.customer_id, occurred_at, amount_usd, o.plan_code AS old_plan, n.plan_code AS new_plan
+FROM (SELECT DISTINCT * FROM revenue_events WHERE customer_id IS NOT NULL) f
+LEFT JOIN repaired o ON o.customer_id = f.customer_id AND occurred_at BETWEEN o.valid_from AND o.valid_to
+LEFT JOIN restated n ON n.customer_id = f.customer_id AND occurred_at BETWEEN n.valid_from AND n.valid_to
+WHERE o.plan_code IS DISTINCT FROM n.plan_code
+"""

@@ -6,14 +6,15 @@ with a wrong type fails at the scan instead of silently changing a result.
 
 from __future__ import annotations
 
-import re
+import uuid
 from collections.abc import Mapping
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, _parse_datatype_string
 
+from tempora.sources.storage import beside, locate
+
 # Declared schemas of the stored tables. Times carry no zone (timestamp_ntz);
 # 9999-12-31 marks an open end.
 SCHEMAS: dict[str, str] = {
@@ -91,28 +92,41 @@ def write_table(
 
     ``mode`` is ``"overwrite"`` (create or replace), ``"append"``,
     ``"errorifexists"``, ``"ignore"`` or ``"truncate"`` (keep the table and its
-    schema, drop all rows). Replacing a table that the same plan reads would
-    delete its input before it is read, so that raises instead.
+    schema, drop all rows).
+
+    A table is replaced by moving a finished new one to its place. So a plan may
+    read the table that it replaces, and a failed write changes nothing. The
+    replaced table stays in the same folder as ``_NAME-replaced-ID``, which
+    Spark skips when it reads the folder, until its owner removes it.
     """
-    if mode in ("overwrite", "truncate"):
-        path = _bare(target).rstrip("/")
-        # Spark lists its input files as encoded URIs.
-        if any(f == path or f.startswith(path + "/") for f in (_bare(unquote(f)) for f in df.inputFiles())):
-            raise ValueError(f"{target} is read by the plan being written; write elsewhere")
-    if mode == "truncate":
-        df = df.limit(0)
-        mode = "overwrite"
-    writer = df.write.mode(mode).format(format)
+    place = _Replacement(df.sparkSession, target) if mode in ("overwrite", "truncate") else None
+    writer = (df.limit(0) if mode == "truncate" else df).write.mode("errorifexists" if place else mode).format(format)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if options:
         writer = writer.options(**options)
-    writer.save(target)
-
-
-def _bare(path: str) -> str:
-    """``path`` without its scheme, with one leading slash: file:///a and file:/a alike."""
-    return "/" + re.sub(r"^[A-Za-z][\w+.-]*:", "", path).lstrip("/")
+    writer.save(place.fresh.toString() if place else target)
+    if place:
+        place.take()
+
+
+class _Replacement:
+    """A new table beside the one at ``target``, until it takes its place."""
+
+    def __init__(self, spark: SparkSession, target: str):
+        self.spark, (self.fs, self.target) = spark, locate(spark, target)
+        name, number = self.target.getName(), uuid.uuid4().hex
+        self.fresh, self.replaced = (beside(self.target, f"_{name}-{state}-{number}") for state in ("new", "replaced"))
+
+    def take(self) -> None:
+        held = self.fs.exists(self.target)
+        if held and not self.fs.rename(self.target, self.replaced):
+            raise OSError(f"cannot move {self.target}; the new table is {self.fresh}")
+        if not self.fs.rename(self.fresh, self.target):
+            if held:
+                self.fs.rename(self.replaced, self.target)
+            raise OSError(f"cannot write {self.target}; the new table is {self.fresh}")
+        self.spark.catalog.refreshByPath(self.target.toString())
 
 
 def save_and_reload(df: DataFrame, target: str, partition_by: list[str] | None = None) -> DataFrame:

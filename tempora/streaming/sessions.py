@@ -3,11 +3,9 @@
 Two modes:
 
 * ``lateness=None`` (exact): no event is dropped for lateness, so a late
-  event that joins or bridges sessions changes them. The session state is
-  kept in the stream's state store and every trigger writes the complete
-  session table for that epoch to its own folder, removing the older ones
-  the same run wrote; :func:`latest_epoch` reads the newest one. State and
-  each epoch's output grow with the number of sessions.
+  event that joins or bridges sessions changes them. Sessions are kept in a
+  stored table, not in the stream's state. A trigger reads those that its events
+  can touch and adds only what changed; see :func:`session_table`.
 * ``lateness`` given: a watermark of that delay bounds the state; sessions
   are written once, when the watermark passes their end, and events behind
   the watermark are dropped.
@@ -23,11 +21,16 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tempora.functions.dates import epoch_micros, minutes_between
+from tempora.functions.dates import epoch_micros, micros_between, minutes_between
+from tempora.operators.islands import summarize_sessions
+from tempora.operators.snapshots import resolve_snapshots
+from tempora.session import new_location
+from tempora.sources.growing import GrowingTable
+from tempora.sources.tables import save_and_reload
 
 _EPOCH_NTZ = dt.datetime(1970, 1, 1)
 
@@ -45,51 +48,88 @@ def _as_local(instant) -> F.Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit(_EPOCH_NTZ).cast("timestamp_ntz"))
 
 
-def session_aggregate(
-    stream: DataFrame,
-    keys: Sequence[str],
-    ts: str,
-    gap: dt.timedelta,
-    lateness: dt.timedelta | None = None,
-) -> DataFrame:
-    """The streaming session table: keys, ``session_start``, ``session_end``,
-    ``event_count``, ``duration_minutes``. Rows with a NULL time are dropped.
+def closed_sessions(stream: DataFrame, keys: Sequence[str], ts: str, gap: dt.timedelta, lateness: dt.timedelta) -> DataFrame:
+    """The streaming session table behind a watermark: keys, ``session_start``,
+    ``session_end``, ``event_count``, ``duration_minutes``. Rows with a NULL time are dropped.
     """
-    rows = stream.where(F.col(ts).isNotNull())
-    if lateness is None:
-        sessions = rows.groupBy(*keys, F.session_window(ts, _interval(gap))).agg(
-            F.min(ts).alias("session_start"), F.max(ts).alias("session_end"), F.count(F.lit(1)).alias("event_count")
-        )
-    else:
-        rows = rows.withColumn("_at", _as_instant(ts)).withWatermark("_at", _interval(lateness))
-        sessions = rows.groupBy(*keys, F.session_window("_at", _interval(gap))).agg(
-            F.min("_at").alias("_start"), F.max("_at").alias("_end"), F.count(F.lit(1)).alias("event_count")
-        )
-        sessions = sessions.withColumn("session_start", _as_local(F.col("_start"))).withColumn(
-            "session_end", _as_local(F.col("_end"))
-        )
-    return sessions.select(
-        *keys,
-        "session_start",
-        "session_end",
-        "event_count",
-        minutes_between("session_start", "session_end").alias("duration_minutes"),
+    rows = stream.where(F.col(ts).isNotNull()).withColumn("_at", _as_instant(ts)).withWatermark("_at", _interval(lateness))
+    sessions = rows.groupBy(*keys, F.session_window("_at", _interval(gap))).agg(
+        F.min("_at").alias("_start"), F.max("_at").alias("_end"), F.count(F.lit(1)).alias("event_count")
+    )
+    sessions = sessions.withColumns({"session_start": _as_local(F.col("_start")), "session_end": _as_local(F.col("_end"))})
+    return sessions.select(*keys, "session_start", "session_end", "event_count", _duration())
+
+
+def _duration() -> F.Column:
+    return minutes_between("session_start", "session_end").alias("duration_minutes")
+
+
+def session_table(spark: SparkSession, path: str, keys: Sequence[str]) -> GrowingTable:
+    """The stored sessions at ``path``, as :func:`sessionize_stream` keeps them.
+
+    Each version of a session names the trigger that wrote it. A session that a
+    late event joined to an earlier one is marked as removed.
+    """
+    newest = ["absorbed", "session_end", "event_count"]
+    return GrowingTable(
+        spark, path, lambda rows: resolve_snapshots(rows, [*keys, "session_start"], "trigger", newest), removed="absorbed"
     )
 
 
-def store_epoch(table: DataFrame, target: str, written: list[str]) -> None:
-    """Write ``table`` to ``target`` and then remove the older epochs in ``written``.
+def read_sessions(spark: SparkSession, path: str, keys: Sequence[str], gap: dt.timedelta | None = None) -> DataFrame:
+    """Keys, ``session_start``, ``session_end``, ``event_count`` and ``duration_minutes`` of the sessions at ``path``.
 
-    ``written`` lists those that this run wrote; folders of earlier runs stay.
+    With ``gap`` only closed sessions are returned: those that ended longer
+    ago than that when the newest event came. Only a late event still changes them.
     """
-    table.write.mode("overwrite").parquet(target)
-    spark = table.sparkSession
-    for old in [p for p in written if p != target]:
-        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(old)
-        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
-        written.remove(old)
-    if target not in written:
-        written.append(target)
+    sessions = session_table(spark, path, keys).read()
+    if sessions is None:
+        raise FileNotFoundError(f"no sessions under {path}")
+    if gap is not None:
+        newest = sessions.agg(F.max("session_end").alias("_newest"))
+        ended = micros_between("session_end", "_newest") > F.lit(int(gap / dt.timedelta(microseconds=1)))
+        sessions = sessions.join(F.broadcast(newest)).where(ended)
+    return sessions.select(*keys, "session_start", "session_end", "event_count", _duration())
+
+
+def add_events(table: GrowingTable, events: DataFrame, number: int, keys: Sequence[str], ts: str, gap: dt.timedelta) -> None:
+    """Add ``events`` to the stored sessions as load ``number``, and write those sessions that they change.
+
+    Only sessions that end no earlier than ``gap`` before the first new event
+    are read. One key's sessions lie more than ``gap`` apart, so a task holds few.
+    """
+    spark, limit = events.sparkSession, F.lit(int(gap / dt.timedelta(microseconds=1)))
+    columns = [*keys, "session_start", "session_end", "event_count"]
+    fresh = save_and_reload(summarize_sessions(events, keys, ts, gap).select(*columns), new_location(spark, "new-sessions"))
+    first = fresh.agg(F.min("session_start")).first()[0]
+    stored = table.versions(before=number)
+    if first is None and stored is not None:
+        return
+    touched = fresh.withColumn("_stored", F.lit(False))
+    if stored is not None:
+        # A session's versions only grow, so the filter never leaves an old one without the newest.
+        near = table.visible(table.merge(stored.where(F.col("session_end") >= F.lit(first - gap))))
+        near = near.join(fresh.select(*keys).distinct(), list(keys), "left_semi")
+        touched = touched.unionByName(near.select(*columns, F.lit(True).alias("_stored")))
+    along = Window.partitionBy(*keys).orderBy("session_start", "session_end")
+    ended = F.max("session_end").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(micros_between(ended, "session_start") > limit, F.lit(True)).cast("int")
+    numbered = touched.withColumn("_opens", opens).withColumn("_session", F.sum("_opens").over(along))
+    whole = Window.partitionBy(*keys, "_session")
+    # The first part of a session stands for all of it; stored parts that start later are absorbed.
+    parts = numbered.withColumns({
+        "_new": F.max(~F.col("_stored")).over(whole), "_start": F.min("session_start").over(whole), "_end": F.max("session_end").over(whole),
+        "_count": F.sum("event_count").over(whole), "_part": F.row_number().over(whole.orderBy("session_start", "session_end")),
+    }).where("_new")
+    leads = F.col("_part") == 1
+    absorbed = F.col("_stored") & (F.col("session_start") > F.col("_start"))
+    changes = parts.where(leads | absorbed).select(
+        *keys, "session_start",
+        F.when(leads, F.col("_end")).otherwise(F.col("session_end")).alias("session_end"),
+        F.when(leads, F.col("_count")).otherwise(F.col("event_count")).alias("event_count"),
+        absorbed.alias("absorbed"), F.lit(number).cast("bigint").alias("trigger"),
+    )
+    table.add(changes, number)
 
 
 def sessionize_stream(
@@ -104,38 +144,21 @@ def sessionize_stream(
 ) -> StreamingQuery:
     """Start a stream that keeps the session table at ``out_path``.
 
-    Without ``lateness`` each epoch's complete table goes to
-    ``out_path/epoch=<n>``, and the older epochs written by the same run are
-    removed once it is complete; with ``lateness``, closed sessions are
-    appended to ``out_path``. Restarting with the same ``checkpoint`` resumes from the
-    stored state without loss or double counting.
+    Without ``lateness`` each trigger adds the sessions that changed; read them
+    with :func:`read_sessions`. With ``lateness``, closed sessions are appended to
+    ``out_path``, a plain Parquet table. Restarting with the same ``checkpoint``
+    resumes without loss or double counting.
     """
-    sessions = session_aggregate(stream, keys, ts, gap, lateness)
     if lateness is None:
-        written: list[str] = []
+        table = session_table(stream.sparkSession, out_path, keys)
 
-        def write(batch: DataFrame, epoch: int) -> None:
-            store_epoch(batch, f"{out_path}/epoch={epoch:012d}", written)
+        def write(batch: DataFrame, number: int) -> None:
+            add_events(table, batch, number, keys, ts, gap)
 
-        writer = sessions.writeStream.outputMode("complete").foreachBatch(write)
+        writer = stream.writeStream.foreachBatch(write)
     else:
+        sessions = closed_sessions(stream, keys, ts, gap, lateness)
         writer = sessions.writeStream.outputMode("append").format("parquet").option("path", out_path)
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
-
-
-def latest_epoch(spark: SparkSession, out_path: str) -> DataFrame:
-    """The newest complete table that a stream wrote under ``out_path``."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(out_path)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    # A folder without the success marker is a write that was stopped.
-    epochs = sorted(
-        s.getPath().getName()
-        for s in (fs.listStatus(path) if fs.exists(path) else ())
-        if s.getPath().getName().startswith("epoch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))
-    )
-    if not epochs:
-        raise FileNotFoundError(f"no complete table under {out_path}")
-    return spark.read.parquet(f"{out_path}/{epochs[-1]}")

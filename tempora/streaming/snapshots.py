@@ -2,37 +2,30 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tempora.operators.snapshots import merge_snapshot, resolve_snapshots
-from tempora.streaming.sessions import latest_epoch, store_epoch
+from tempora.operators.snapshots import resolve_snapshots
+from tempora.sources.growing import GrowingTable
+
+
+def resolved_table(spark: SparkSession, path: str, keys: Sequence[str], version: str, tie_break: Sequence[str]) -> GrowingTable:
+    """The stored table at ``path`` that holds the newest version of each record; see :func:`resolve_snapshots`."""
+    return GrowingTable(spark, path, lambda rows: resolve_snapshots(rows, keys, version, tie_break))
 
 
 def resolve_stream(
     stream: DataFrame, out_path: str, keys: Sequence[str], version: str, tie_break: Sequence[str], checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start a stream that merges arriving rows into the resolved table under ``out_path``.
+    """Start a stream that merges arriving rows into the :func:`resolved_table` at ``out_path``.
 
     Files may land in any order and more than once; an older file never
-    replaces a newer version. Each trigger writes the merged table to a new
-    folder, and merging a batch again changes nothing, so a stop at any point
-    loses nothing. Read the table with :func:`latest_epoch`.
+    replaces a newer version. A trigger writes the records that arrived, not the
+    table, and a repeated one changes nothing.
     """
-    written: list[str] = []
-
-    def merge(batch: DataFrame, number: int) -> None:
-        try:
-            stored = latest_epoch(batch.sparkSession, out_path)
-        except FileNotFoundError:
-            merged = resolve_snapshots(batch, keys, version, tie_break)
-        else:
-            merged = merge_snapshot(stored, batch, keys, version, tie_break)
-        store_epoch(merged, f"{out_path}/epoch={number:012d}-{uuid.uuid4().hex}", written)
-
-    writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    table = resolved_table(stream.sparkSession, out_path, keys, version, tie_break)
+    writer = stream.writeStream.foreachBatch(table.add).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()

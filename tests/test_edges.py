@@ -14,7 +14,6 @@ from tempora.functions.hashing import content_hash
 from tempora.operators import history, ingest, islands, snapshots, spans, windows
 from tempora.session import new_location
 from tempora.sources import csv, tables
-from tempora.streaming import latest_epoch
 
 d = dt.date
 t = dt.datetime
@@ -477,22 +476,27 @@ def test_a_lower_poll_that_lands_later_is_the_first(spark, tmp_path):
     assert [r.first_poll_id for r in ingest.read_first_sightings(spark, log).collect()] == [1]
 
 
-def test_overwriting_the_table_being_read_is_refused(spark, tmp_path):
+def test_a_table_can_replace_itself(spark, tmp_path):
     folder = str(tmp_path / "with space")
     spark.range(5).coalesce(1).write.parquet(folder)
     (file,) = (p for p in os.listdir(folder) if p.endswith(".parquet"))
-    for path in (folder, f"{folder}/{file}"):
-        with pytest.raises(ValueError):
-            tables.write_table(spark.read.parquet(path), path, mode="overwrite")
-        assert spark.read.parquet(path).count() == 5
+    os.rename(f"{folder}/{file}", tmp_path / "single.parquet")
+    spark.range(5).write.mode("overwrite").parquet(folder)
+    home = spark.sparkContext._jvm.java.lang.System.getProperty("user.dir")
+    for path, rows in ((folder, 6), (f"file:{folder}", 7), (os.path.relpath(folder, home), 8), (str(tmp_path / "single.parquet"), 6)):
+        stored = spark.read.parquet(path)
+        tables.write_table(stored.union(stored.limit(1)), path, mode="overwrite")
+        assert spark.read.parquet(path).count() == rows
+
+
+def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
+    path = str(tmp_path / "t")
+    spark.range(5).write.parquet(path)
+    with pytest.raises(Exception, match="made to fail"):
+        tables.write_table(spark.range(9).selectExpr("assert_true(id < 8, 'made to fail') AS x"), path, mode="overwrite")
+    assert spark.read.parquet(path).count() == 5
 
 
 def test_csv_keeps_spaces_around_text(spark, tmp_path):
     csv.write_csv(spark.createDataFrame([(" a ", 1)], "t string, n int"), str(tmp_path / "c"))
     assert csv.read_csv(spark, str(tmp_path / "c"), "t string, n int").first().t == " a "
-
-
-def test_unfinished_session_tables_are_ignored(spark, tmp_path):
-    spark.range(3).write.parquet(str(tmp_path / "epoch=000000000001"))
-    (tmp_path / "epoch=000000000002").mkdir()
-    assert latest_epoch(spark, str(tmp_path)).count() == 3

@@ -2,19 +2,18 @@
 
 import datetime as dt
 
-import pytest
-
 from tempora.functions.dates import OPEN_END
 from tempora.session import new_location
 from tempora.sources.csv import load_csv_table, write_csv
 from tempora.sources.tables import read_table, write_table
-from tempora.streaming import ingest_stream, latest_epoch, read_file_stream, resolve_stream, sessionize_stream
+from tempora.streaming import history_stream, ingest_stream, read_file_stream, read_history, read_sessions, resolve_stream
+from tempora.streaming import resolved_table, sessionize_stream
 
 d = dt.date
 t = dt.datetime
 
 
-def test_write_modes_and_refusing_to_replace_an_input(spark):
+def test_write_modes(spark):
     target = new_location(spark, "test_table")
     df = spark.createDataFrame([(1, "a"), (2, "b")], "id int, v string")
     write_table(df, target)
@@ -22,9 +21,8 @@ def test_write_modes_and_refusing_to_replace_an_input(spark):
     assert read_table(spark, target).count() == 4
     write_table(df.limit(1), target, mode="overwrite")
     assert read_table(spark, target).count() == 1
-    stored = read_table(spark, target)
-    with pytest.raises(ValueError):
-        write_table(stored, target, mode="overwrite")
+    write_table(read_table(spark, target).unionByName(df), target, mode="overwrite")
+    assert read_table(spark, target).count() == 3
     write_table(df.limit(0), target, mode="truncate")
     assert read_table(spark, target).count() == 0
     assert read_table(spark, target).columns == ["id", "v"]
@@ -61,9 +59,9 @@ def test_late_login_bridges_two_sessions_in_the_exact_stream(spark):
         stream = read_file_stream(spark, f"{work}/in/*", LOGIN_SCHEMA, max_files_per_trigger=1)
         sessionize_stream(stream, ["user_id"], "logged_in_at", gap, f"{work}/out", f"{work}/ck").awaitTermination()
         if i == 0:
-            assert latest_epoch(spark, f"{work}/out").count() == 2
+            assert read_sessions(spark, f"{work}/out", ["user_id"]).count() == 2
             _land(spark, [(1, t(2024, 9, 1, 9, 30), "ios"), (1, None, "ios")], f"{work}/in/b", LOGIN_SCHEMA)
-    final = latest_epoch(spark, f"{work}/out").collect()
+    final = read_sessions(spark, f"{work}/out", ["user_id"]).collect()
     assert [(r.session_start, r.session_end, r.event_count, r.duration_minutes) for r in final] == [
         (t(2024, 9, 1, 9, 0), t(2024, 9, 1, 10, 0), 3, 60.0)
     ]
@@ -109,17 +107,38 @@ def test_stream_ingest_survives_restart_and_redelivery(spark):
     assert stored.select("event_hash").distinct().count() == 3
 
 
-def test_exact_stream_keeps_only_its_newest_epoch(spark):
-    work = new_location(spark, "test_stream_sessions")
-    for i in range(3):
-        _land(spark, [(1, t(2024, 9, 1, 9 + 2 * i), "web")], f"{work}/in/f{i}", LOGIN_SCHEMA)
-    stream = read_file_stream(spark, f"{work}/in/*", LOGIN_SCHEMA, max_files_per_trigger=1)
-    sessionize_stream(stream, ["user_id"], "logged_in_at", dt.timedelta(minutes=30), f"{work}/out", f"{work}/ck").awaitTermination()
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{work}/out")
-    names = [st.getPath().getName() for st in path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)]
-    assert len([n for n in names if n.startswith("epoch=")]) == 1
-    assert latest_epoch(spark, f"{work}/out").count() == 3
+def test_a_trigger_writes_only_the_sessions_it_touches(spark):
+    work, gap = new_location(spark, "test_stream_sessions"), dt.timedelta(minutes=30)
+    many = [(user, t(2024, 9, day, 9), "web") for user in range(40) for day in (1, 2, 3)]
+    late = [(7, t(2024, 9, 2, 9, 20), "web"), (7, t(2024, 9, 2, 8, 40), "web"), (99, t(2024, 9, 5), "web")]
+    for name, rows in (("a", many), ("b", late)):
+        _land(spark, rows, f"{work}/in/{name}", LOGIN_SCHEMA)
+        stream = read_file_stream(spark, f"{work}/in/*", LOGIN_SCHEMA)
+        sessionize_stream(stream, ["user_id"], "logged_in_at", gap, f"{work}/out", f"{work}/ck").awaitTermination()
+    changes = spark.read.parquet(f"{work}/out/*-changes").collect()
+    # The session of user 7 starts earlier now, so its old start is marked as absorbed.
+    assert sorted((r.user_id, r.session_start, r.event_count, r.absorbed) for r in changes) == [
+        (7, t(2024, 9, 2, 8, 40), 3, False), (7, t(2024, 9, 2, 9), 1, True), (99, t(2024, 9, 5), 1, False)
+    ]
+    assert read_sessions(spark, f"{work}/out", ["user_id"]).count() == 121
+    closed = read_sessions(spark, f"{work}/out", ["user_id"], gap)
+    assert closed.count() == 120 and closed.where("user_id = 99").count() == 0
+
+
+def test_history_stream_takes_changes_in_any_order(spark):
+    work, schema = new_location(spark, "test_stream_history"), "id long, plan string, day date, noted timestamp_ntz"
+    files = {
+        "a": [(1, "B", d(2024, 5, 1), t(2024, 5, 1)), (2, "A", d(2024, 1, 1), t(2024, 1, 1))],
+        "b": [(1, "A", d(2024, 3, 1), t(2024, 6, 1)), (1, "C", d(2024, 5, 1), t(2024, 4, 1))],
+        "again": [(1, "B", d(2024, 5, 1), t(2024, 5, 1))],
+    }
+    how = (["id"], "day", ["plan"], ["noted"])
+    for name, rows in files.items():
+        _land(spark, rows, f"{work}/in/{name}", schema)
+        history_stream(read_file_stream(spark, f"{work}/in/*", schema), f"{work}/out", *how, f"{work}/ck").awaitTermination()
+    assert sorted(map(tuple, read_history(spark, f"{work}/out", *how).collect())) == [
+        (1, "A", d(2024, 3, 1), d(2024, 4, 30), False), (1, "B", d(2024, 5, 1), OPEN_END, True), (2, "A", d(2024, 1, 1), OPEN_END, True)
+    ]
 
 
 def test_resolved_stream_keeps_the_newest_version_in_any_order(spark):
@@ -129,4 +148,4 @@ def test_resolved_stream_keeps_the_newest_version_in_any_order(spark):
         _land(spark, rows, f"{work}/in/{name}", schema)
         stream = read_file_stream(spark, f"{work}/in/*", schema)
         resolve_stream(stream, f"{work}/out", ["id"], "file_date", ["plan"], f"{work}/ck").awaitTermination()
-    assert sorted(map(tuple, latest_epoch(spark, f"{work}/out").collect())) == [(may, 2, "kept"), (june, 1, None)]
+    assert sorted(map(tuple, resolved_table(spark, f"{work}/out", ["id"], "file_date", ["plan"]).read().collect())) == [(may, 2, "kept"), (june, 1, None)]

@@ -18,6 +18,7 @@ JOBS = [
     (r.customer_running_revenue, r.CUSTOMER_RUNNING_REVENUE_SQL),
     (r.market_revenue_rollup, r.MARKET_REVENUE_ROLLUP_SQL),
     (r.revenue_weekly_rollup, r.REVENUE_WEEKLY_ROLLUP_SQL),
+    (r.revenue_cohorts, r.REVENUE_COHORTS_SQL),
 ]
 
 

@@ -19,6 +19,8 @@ JOBS = [
     (s.unattributed_revenue, s.UNATTRIBUTED_REVENUE_SQL),
     (s.plan_tenure_days, s.PLAN_TENURE_DAYS_SQL),
     (s.plan_churn_by_month, s.PLAN_CHURN_BY_MONTH_SQL),
+    (s.apply_late_plan_changes, s.APPLY_LATE_PLAN_CHANGES_SQL),
+    (s.restate_revenue_plans, s.RESTATE_REVENUE_PLANS_SQL),
 ]
 
 
