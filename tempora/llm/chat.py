@@ -9,6 +9,7 @@ markers are missing or misleading.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -26,18 +27,25 @@ MARKERS = {
     "assistant": ("assistant", "ai", "bot", "answer", "a", "agent", "chatbot", "response", "model"),
 }
 _CLASS = {name: i + 1 for i, role in enumerate(ROLES) for name in MARKERS[role]}
+_NAMES = "|".join(sorted(_CLASS, key=len, reverse=True))
+# A header line such as "### Assistant", or a name with its closing sign before the turn's text.
 _MARKER = re.compile(
-    r"\s*(?:[#*>\[(<|]+\s*)?(" + "|".join(sorted(_CLASS, key=len, reverse=True)) + r")\s*(?:[\])>|*]*\s*:[*]*|[\])>|]+|(?<=#)$)\s*",
-    re.IGNORECASE,
+    rf"\s*#+\s*({_NAMES})\s*$|\s*(?:[#*>\[(<|]+\s*)?({_NAMES})\s*(?:[\])>|*]*\s*:[*]*|[\])>|]+)\s*", re.IGNORECASE
 )
 _LENGTHS = (1, 40, 120, 300)
 SIGNALS = (len(ROLES) + 1) * (len(_LENGTHS) + 1) * 2
 
 
+def speaker(line: str) -> str | None:
+    """The speaker name that a line's marker holds, in lower case."""
+    marker = _MARKER.match(line)
+    return (marker[1] or marker[2]).lower() if marker else None
+
+
 def signal(line: str) -> int:
     """What the model sees of a line: marker, length class and closing question mark."""
-    marker = _MARKER.match(line)
-    kind = _CLASS[marker[1].lower()] if marker else 0
+    name = speaker(line)
+    kind = _CLASS[name] if name else 0
     length = int(np.searchsorted(_LENGTHS, len(line.strip()), side="right"))
     return (kind * (len(_LENGTHS) + 1) + length) * 2 + line.rstrip().endswith("?")
 
@@ -65,13 +73,22 @@ class RoleModel:
         return path[::-1]
 
     def turns(self, transcript: str | None) -> list[tuple[str, str]]:
-        """(role, text) of each turn, without markers; none for a missing or blank transcript."""
+        """(role, text) of each turn, without markers; none for a missing or blank transcript.
+
+        A transcript names each role in its usual way. Another of the role's
+        names, such as "Answer:" where the others say "AI:", belongs to the text.
+        """
         if not (transcript or "").strip():
             return []
         lines, out = transcript.split("\n"), []
-        for line, state in zip(lines, self.decode([signal(line) for line in lines]), strict=True):
+        states = self.decode([signal(line) for line in lines])
+        names = [speaker(line) if state % 2 == 0 else None for line, state in zip(lines, states, strict=True)]
+        used = Counter((name, state // 2) for name, state in zip(names, states, strict=True) if name and _CLASS[name] == state // 2 + 1)
+        most = {role: max(n for (_, r), n in used.items() if r == role) for _, role in used}
+        for line, state, name in zip(lines, states, names, strict=True):
             if state % 2 == 0:
-                out.append((ROLES[state // 2], [_MARKER.sub("", line, count=1) if _MARKER.match(line) else line]))
+                usual = name is not None and used[name, state // 2] == most.get(state // 2)
+                out.append((ROLES[state // 2], [_MARKER.sub("", line, count=1) if usual else line]))
             else:
                 out[-1][1].append(line)
         return [(role, "\n".join(text).strip()) for role, text in out]

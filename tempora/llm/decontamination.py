@@ -33,6 +33,8 @@ class ItemAutomaton:
         items = list(items)
         words = read_words([text for _, text in items], ALPHANUMERIC_LOWER)
         self.window = window
+        # Windows belong to an item's place in this list, as ids can repeat or be missing.
+        self.names = [name for name, _ in items]
         self.vocabulary, ids = np.unique(words.hash, return_inverse=True)
         self.next: list[dict[int, int]] = [{}]
         self.link, self.length = [-1], [0]
@@ -42,8 +44,8 @@ class ItemAutomaton:
             for word in text:
                 last = self._extend(last, word)
         # The state that holds an item's window, or its whole text if shorter.
-        found: dict[int, dict[str | None, int]] = defaultdict(dict)
-        for (item, _), text in zip(items, texts, strict=True):
+        found: dict[int, dict[int, int]] = defaultdict(dict)
+        for item, text in enumerate(texts):
             size, state = min(window, len(text)), 0
             for i, word in enumerate(text, 1):
                 state = self.next[state][word]
@@ -51,7 +53,7 @@ class ItemAutomaton:
                     found[self._holder(state, size)][item] = size
         self.shortest = min((min(window, len(t)) for t in texts if t), default=window)
         # Per state, the windows that end where it ends: its own and its suffixes'.
-        self.found: list[dict[str | None, int]] = [{} for _ in self.next]
+        self.found: list[dict[int, int]] = [{} for _ in self.next]
         for state in sorted(range(1, len(self.next)), key=self.length.__getitem__):
             inherited, own = self.found[self.link[state]], found.get(state)
             self.found[state] = inherited | own if own else inherited
@@ -104,7 +106,7 @@ class ItemAutomaton:
                 covered = 0
                 for item, size in self.found[state].items():
                     if size <= length:
-                        items.add(item)
+                        items.add(self.names[item])
                         covered = max(covered, size)
                 hit[end - covered : end] = True
 
@@ -182,8 +184,9 @@ def find_items(
 
     Words are runs of digits, letters and non-ASCII characters, with A-Z
     lower-cased. ``spans`` are positions in that word list. Missing texts have
-    no words, and items without words match nothing. An item without an id
-    still marks words but is not listed. With ``rest``, a further field holds the
+    no words, and items without words match nothing. Items that share an id are
+    searched on their own and listed once. An item without an id still marks
+    words but is not listed. With ``rest``, a further field holds the
     text without the covered words where there are any. A column already named
     ``overlap`` is replaced.
 

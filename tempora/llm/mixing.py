@@ -89,7 +89,7 @@ def block_schedule(weights: DataFrame, parts: int = 1000) -> DataFrame:
 
 def mix_sources(
     docs: DataFrame, weights: DataFrame | None = None, source: str = "source", key: str = "doc_id",
-    block_rows: int = 32, groups: int = 1024,
+    block_rows: int = 32, groups: int = 1024, max_blocks: int = 200_000,
 ) -> DataFrame:
     """``docs`` with ``block`` (its number within the source) and ``slot`` (when the block is due).
 
@@ -99,6 +99,10 @@ def mix_sources(
     stay empty, and ``on_target`` is false from there on.
     Within a source the order is that of the key's hash.
 
+    A block has ``block_rows`` documents, or as many more as keep the number of
+    blocks near ``max_blocks``: the schedule is made in one task, and this bounds
+    its work whatever the number of documents.
+
     Rows without a source form a source of their own. A source without a
     positive weight gets the smallest positive one. Columns already named ``block``,
     ``slot`` or ``on_target`` are replaced. ``groups`` splits each source for
@@ -112,6 +116,8 @@ def mix_sources(
         new_location(docs.sparkSession, "source-sizes"),
     )
     totals = sizes.groupBy("_source").agg(F.sum("_rows").alias("_total"))
+    rows = totals.agg(F.sum("_total")).first()[0] or 0
+    block_rows = max(block_rows, -(-rows // max_blocks))
     if weights is None:
         weights = totals.select(F.col("_source").alias("source"), F.pow("_total", F.lit(0.7)).alias("weight"))
     given = weights.where("weight > 0").groupBy(F.col("source").alias("_given")).agg(F.sum("weight").alias("weight"))

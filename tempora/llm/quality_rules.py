@@ -33,37 +33,52 @@ def _without(text: Column, characters: str) -> Column:
     return F.char_length(F.translate(text, characters, ""))
 
 
-def text_statistics(df: DataFrame, text: str = "text") -> DataFrame:
-    """``df`` with word, symbol, line and repetition counts of ``text``.
+def with_repeats(df: DataFrame, bits: Column) -> DataFrame:
+    """``df`` with ``_twins``, the places where three ``_words`` start that also start elsewhere.
 
-    Adds n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, n_lines
-    and n_exclamations (all bigint) and replaces columns of these names. A
-    missing text counts as an empty one.
+    ``bits`` is the room for a place beside the hash, at least that of the last one.
     """
-    value = F.coalesce(F.col(text), F.lit(""))
-    blank = " \t\n\x0b\f\r"
-    inner = F.btrim(value, F.lit(blank))
-    df = df.withColumn("_words", F.when(inner == "", F.expr("cast(array() AS array<string>)")).otherwise(F.split(inner, f"[{_BLANK}]+")))
-    # Hash and position of each three-word window in one number, so that one
-    # sort brings equal windows together. Positions take as many bits as needed.
-    df = df.withColumn("_bits", F.length(F.bin(F.size("_words").cast("long"))))
+    # Part of the hash of each three-word window, and its position, in one number. One quick sort then
+    # brings windows together that may be equal; only those are compared by their whole hash.
+    df = df.withColumn("_bits", bits)
     windows = F.expr("""
         if(size(_words) < 3, cast(array() AS array<bigint>), sort_array(transform(
           sequence(0, size(_words) - 3),
           i -> (shiftleft(xxhash64(_words[i], _words[i + 1], _words[i + 2]), _bits) | i)
         )))""")
     df = df.withColumn("_windows", windows)
-    twins = F.expr("""
-        array_sort(transform(
+    alike = F.expr("""
+        sort_array(transform(
           filter(_windows, (w, i) ->
             (i > 0 AND shiftright(_windows[greatest(i - 1, 0)], _bits) = shiftright(w, _bits))
             OR (i < size(_windows) - 1 AND shiftright(_windows[least(i + 1, size(_windows) - 1)], _bits) = shiftright(w, _bits))),
-          w -> w & (shiftleft(1L, _bits) - 1)))""")
-    df = df.withColumn("_twins", twins)
+          w -> transform(array(cast(w & (shiftleft(1L, _bits) - 1) AS int)),
+                         i -> named_struct('hash', xxhash64(_words[i], _words[i + 1], _words[i + 2]), 'at', i))[0]))""")
+    df = df.withColumn("_alike", alike)
+    twins = F.expr("""
+        sort_array(transform(
+          filter(_alike, (w, i) -> (i > 0 AND _alike[greatest(i - 1, 0)].hash = w.hash)
+                                OR (i < size(_alike) - 1 AND _alike[least(i + 1, size(_alike) - 1)].hash = w.hash)),
+          w -> w.at))""")
+    return df.withColumn("_twins", twins).drop("_bits", "_windows", "_alike")
+
+
+def text_statistics(df: DataFrame, text: str = "text") -> DataFrame:
+    """``df`` with word, symbol, line and repetition counts of ``text``.
+
+    Adds n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, n_lines
+    and n_exclamations (all bigint) and replaces columns of these names. A
+    missing text counts as an empty one.
+    """
+    value = F.coalesce(F.col(text), F.lit(""))
+    blank = " \t\n\x0b\f\r"
+    inner = F.btrim(value, F.lit(blank))
+    df = df.withColumn("_words", F.when(inner == "", F.expr("cast(array() AS array<string>)")).otherwise(F.split(inner, f"[{_BLANK}]+")))
+    df = with_repeats(df, F.length(F.bin(F.size("_words").cast("long"))))
     covered = F.expr("""
         if(size(_twins) = 0, 0L, 3L + aggregate(
           sequence(0, size(_twins) - 1), 0L,
-          (n, i) -> n + if(i = 0, 0L, least(3L, _twins[i] - _twins[greatest(i - 1, 0)]))))""")
+          (n, i) -> n + if(i = 0, 0L, least(3L, cast(_twins[i] - _twins[greatest(i - 1, 0)] AS bigint)))))""")
     lines = F.filter(F.split(value, "\n"), lambda line: F.btrim(line, F.lit(blank)) != "")
     df = df.withColumn("_lines", lines)
     return df.withColumns({
@@ -74,7 +89,7 @@ def text_statistics(df: DataFrame, text: str = "text") -> DataFrame:
         "n_repeat_words": covered,
         "n_lines": F.size("_lines").cast("long"),
         "n_exclamations": (F.char_length(value) - F.char_length(F.replace(value, F.lit("!"), F.lit("")))).cast("long"),
-    }).drop("_words", "_bits", "_windows", "_twins", "_lines")
+    }).drop("_words", "_twins", "_lines")
 
 
 def _log_gamma(x: str) -> str:
@@ -175,6 +190,8 @@ def apply_rules(
     is the one proven on all labels together, and so is the guarantee: it holds
     for documents of all strata in the mix of the labels, not for each of these
     strata. A fifth of the good labels shapes the score; the rest prove cutoffs.
+    If even all labels together are too few for a proof, only ``base_failed``
+    rejects documents.
     """
     stats = text_statistics(docs.select(key, F.col(stratum).alias("_stratum"), text), text).drop(text)
     stats = stats.withColumn("_stratum", F.to_json(F.struct("_stratum")))

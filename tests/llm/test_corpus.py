@@ -7,12 +7,13 @@ import itertools
 import os
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tempora.llm import chat, decontamination, mixing, near_duplicates, ngram_model, quality, quality_rules
+from tempora.llm import chat, decontamination, jobs, mixing, near_duplicates, ngram_model, quality, quality_rules
 from tempora.llm import repeated_passages, sharding, token_counts
 from tempora.llm.graph import connected_components
 
@@ -63,6 +64,13 @@ def test_item_automaton_matches_every_window():
         assert (n, n_hit, names) == (len(doc), len(hit), sorted(found))
 
 
+def test_items_that_share_an_id_or_have_none_are_all_found(spark):
+    rows = [("x", "b c"), ("x", "w v a b c"), (None, "d e"), (None, "u d e f g")]
+    docs = spark.createDataFrame([(1, "q a b c q"), (2, "d e f"), (3, "a w v")], DOCS)
+    found = decontamination.find_items(docs, spark.createDataFrame(rows, "item_id string, text string"), window=10)
+    assert [(r.doc_id, r.overlap.n_hit, r.overlap["items"]) for r in found.orderBy("doc_id").collect()] == [(1, 2, ["x"]), (2, 2, []), (3, 0, [])]
+
+
 def test_token_counts_equal_the_tokenizer():
     sentencepiece = pytest.importorskip("sentencepiece")
     if "TOKENIZER_DIR" not in os.environ:
@@ -116,6 +124,12 @@ def test_mixing_keeps_every_row_and_its_share(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_the_schedule_has_a_bounded_number_of_blocks(spark):
+    docs = spark.range(3000).selectExpr("id AS doc_id", "id % 3 AS source")
+    mixed = mixing.mix_sources(docs, block_rows=2, max_blocks=30).collect()
+    assert len(mixed) == 3000 and len({(r.source, r.block) for r in mixed}) == 30
+
+
 def test_many_sources_follow_their_exact_weights(spark):
     docs = spark.range(6000).selectExpr("id AS doc_id", "if(id % 3 = 0, 0, id % 1200) AS source")
     rows = {r["source"]: r["count"] for r in docs.groupBy("source").count().collect()}
@@ -145,6 +159,15 @@ def test_rule_statistics_and_bounds(spark):
     assert tail == pytest.approx(0.7**10 + 10 * 0.3 * 0.7**9)
 
 
+def test_repeats_are_exact_with_few_bits_of_the_hash(spark):
+    rng = random.Random(9)
+    texts = [rng.choices([f"w{i}" for i in range(12)], k=n) for n in (2, 3, 40, 400)]
+    rows = quality_rules.with_repeats(spark.createDataFrame([(t,) for t in texts], "_words array<string>"), F.lit(61)).collect()
+    for row in rows:
+        triples = [tuple(row._words[i : i + 3]) for i in range(len(row._words) - 2)]
+        assert row._twins == [i for i, t in enumerate(triples) if triples.count(t) > 1]
+
+
 def test_cutoffs_need_enough_labels(spark):
     scores = spark.range(4000).selectExpr("'s' AS stratum", "'words' AS rule", "if(id % 1000 = 0, 0.9, 0.1) AS score")
     assert [r.cutoff for r in quality_rules.calibrate(scores).collect()] == [0.1]
@@ -187,6 +210,33 @@ def test_transcripts_give_back_their_turns(spark):
     assert weight(model.decode(seen)) == pytest.approx(max(weight(p) for p in itertools.product(range(6), repeat=4)))
 
 
+def test_headers_and_words_of_the_text(spark):
+    # Made-up chat turns.
+    turns = [(c, t, ("user", "assistant")[t % 2], f"{('### User', '### Assistant')[t % 2]}\nline {t} of {c}") for c in range(20) for t in range(4)]
+    model = chat.train_roles(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string"))
+    assert model.turns("### User\nHow many?\n### Assistant\nSeven.") == [("user", "How many?"), ("assistant", "Seven.")]
+    marked = [(c, t, ("user", "assistant")[t % 2], f"{('User', 'AI')[t % 2]}: line {t} of {c}") for c in range(20) for t in range(4)]
+    model = chat.train_roles(spark.createDataFrame(marked, "conv_id long, turn int, role string, text string"))
+    found = model.turns("User: a?\nAI: Yes.\nUser: b?\nAI: No.\nUser: c?\nAnswer: it depends.")
+    assert [role for role, _ in found] == ["user", "assistant"] * 3 and found[-1][1] == "Answer: it depends."
+
+
+def test_roles_of_unseen_conversations(spark):
+    # Made-up chat turns; every fifth has no marker.
+    rng, rows, texts = random.Random(11), [], {}
+    for c in range(300):
+        names = rng.choice([("User: ", "Assistant: "), ("**Q:** ", "**A:** "), ("Human: ", "AI: ")])
+        for t in range(rng.randint(2, 8)):
+            body = "What about " + " ".join(rng.choices(["this", "that", "it"], k=4)) + "?" if t % 2 == 0 else "It is so. " * rng.randint(3, 20)
+            marker = "" if rng.random() < 0.2 else names[t % 2]
+            rows.append((c, t, ("user", "assistant")[t % 2], marker + body))
+            texts.setdefault(c, []).append(rows[-1][2:])
+    model = chat.train_roles(spark.createDataFrame([r for r in rows if r[0] % 5], "conv_id long, turn int, role string, text string"))
+    unseen = [turns for c, turns in texts.items() if c % 5 == 0]
+    right = [[role for role, _ in model.turns("\n".join(text for _, text in turns))] == [role for role, _ in turns] for turns in unseen]
+    assert sum(right) >= 0.9 * len(unseen)
+
+
 def test_repeated_passages_match_a_direct_search(spark):
     rows = made_up(5)
     for window in (12, 50):
@@ -247,3 +297,25 @@ def test_components_of_chains_and_hubs(spark):
     found = dict(connected_components(edges).collect())
     assert found == {**{i: 0 for i in range(41)}, 100: 100, **{i: 5000 for i in range(5000, 8000)}, 9000: 5000}
     assert connected_components(edges.limit(0)).count() == 0
+
+
+def test_job_columns_follow_from_their_operators(spark):
+    folder = f"{spark.sparkContext.getCheckpointDir()}/job-tables"
+    rows = [(i, t, "en", "web", len(t or "")) for i, t in made_up(9)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{folder}/documents.parquet")
+    passage = next(t for _, t in made_up(9))
+    items = [("b", passage), ("a", passage.lower() + " more"), ("c", "not there at all")]
+    spark.createDataFrame(items, "item_id string, text string").write.parquet(f"{folder}/benchmark.parquet")
+    spark.createDataFrame([(i, i % 2) for i in range(100)], "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    texts, held = dict(made_up(9)), lambda i, parts: zlib.crc32(str(i).encode()) % parts == 0
+    found = {r.doc_id: r for r in jobs.benchmark_overlap(spark, folder).collect()}
+    assert found[0].items_sha256 == hashlib.sha256(b"a,b").hexdigest() and found[0].n_items == 2
+    assert all(r.contaminated == (r.n_hit > 0) and (r.n_items > 0 or r.items_sha256 == hashlib.sha256(b"").hexdigest()) for r in found.values())
+    assert all(r.held_out == held(r.doc_id, 10) for r in jobs.text_likelihood(spark, folder).collect())
+    for r in jobs.document_quality(spark, folder).collect():
+        assert (r.held_out, r.predicted) == (held(r.doc_id, 5), int(r.score >= 0.3))
+    for r in jobs.rule_verdicts(spark, folder).collect():
+        assert r.base_failed == (r.n_words < 50 or 100 * r.n_repeat_words > 50 * r.n_words) and not (r.kept and r.base_failed)
+    if "TOKENIZER_DIR" in os.environ:
+        for r in jobs.document_tokens(spark, folder).collect():
+            assert (r.n_bytes, r.over_limit) == (len((texts[r.doc_id] or "").encode()), r.n_tokens > 4096)
