@@ -11,6 +11,10 @@
    joins each of them. What a block links to the hub is connected for good.
 5. Only texts that stay apart from the hub are compared with all blocks. So a
    large group of near copies costs little more than one comparison per block.
+
+Pages that share a template meet in step 3 although none is a copy. So a cluster
+too large for one comparison is first divided by its rare shingles: two texts
+at the threshold always share one of their rarest, if each lists enough of them.
 """
 
 from __future__ import annotations
@@ -101,6 +105,42 @@ def _forest(linked: np.ndarray) -> Iterator[tuple[int, int]]:
                 yield from ((int(i), root) for i in front)
 
 
+def _listed(size: int):
+    schema = pa.schema({"cluster": pa.int64(), "id": pa.int64(), "form": pa.int64(), "shingles": pa.list_(pa.int64())})
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (b.slice(at, 256) for b in batches for at in range(0, b.num_rows, 256)):
+            sets = [signed(s) for s in shingle_sets(rows["text"].to_pylist(), size)]
+            yield pa.RecordBatch.from_pydict({**{c: rows[c] for c in ("cluster", "id", "form")}, "shingles": sets}, schema=schema)
+
+    return listed
+
+
+def _divide(texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """(id, part) of those ``texts`` (id, text, cluster) that can have a link: texts of different parts have none.
+
+    Of n shingles, a partner at the threshold holds ``percent`` of 100 or more. So
+    it shares one of any n - percent * n / 100 + 1 of them, if both take their
+    shingles in the same order. Taking those first that the fewest texts of the
+    cluster have leaves out what a template gives to all.
+    """
+    spark, text = texts.sparkSession, ["cluster", "id", "form"]
+    rows = texts.select("cluster", "id", F.xxhash64("text").alias("form"), "text")
+    sets = save_and_reload(
+        rows.mapInArrow(_listed(size), "cluster bigint, id bigint, form bigint, shingles array<bigint>"), new_location(spark, "cluster-shingles")
+    )
+    every = sets.select(*text, F.explode("shingles").alias("shingle"))
+    times = every.groupBy("cluster", "shingle").agg(F.count("*").alias("times")).where("times > 1")
+    ordered = every.join(times, ["cluster", "shingle"], "left").groupBy(*text).agg(
+        F.array_sort(F.collect_list(F.struct(F.coalesce("times", F.lit(1)).alias("times"), "shingle"))).alias("all"))
+    first = F.expr(f"slice(all, 1, cast(size(all) - ({percent} * size(all) + 99) div 100 + 1 AS int))")
+    rare = ordered.select("cluster", "id", F.explode(first).alias("s")).where("s.times > 1").select("cluster", "id", "s.shingle")
+    rare = save_and_reload(rare.distinct(), new_location(spark, "rare-shingles"))
+    lowest = rare.groupBy("cluster", "shingle").agg(F.min("id").alias("b"), F.max("id").alias("top")).where("b < top").drop("top")
+    edges = rare.join(lowest, ["cluster", "shingle"]).select(F.col("id").alias("a"), "b")
+    return connected_components(edges).withColumnsRenamed({"node": "id", "component": "part"})
+
+
 def _confirm(size: int, percent: int):
     def links(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("hub", ascending=False, kind="stable")  # the forest's first root
@@ -171,8 +211,17 @@ def near_duplicates(
     )
     texts = save_and_reload(docs.join(clusters, "id"), new_location(spark, "cluster-texts"))
     blocks = F.ceil(F.greatest(F.count("*") / block_docs, F.sum(F.char_length("text")) / block_chars))
+    loose = save_and_reload(
+        texts.groupBy("cluster").agg(blocks.alias("blocks")).where("blocks > 1").select("cluster"), new_location(spark, "loose-clusters")
+    )
+    if not loose.isEmpty():
+        parts = _divide(texts.join(loose, "cluster"), shingle, percent)
+        divided = texts.join(loose, "cluster", "left_anti").select("id", "cluster").distinct().unionByName(
+            parts.withColumnRenamed("part", "cluster"))
+        clusters = save_and_reload(divided, new_location(spark, "divided-clusters"))
+        texts = save_and_reload(texts.drop("cluster").join(clusters, "id"), new_location(spark, "divided-texts"))
     met_by = candidates.groupBy(F.col("b").alias("id")).agg(F.count("*").alias("n"))
-    hubs = clusters.join(met_by, "id").groupBy("cluster").agg(F.max_by("id", F.struct("n", "id")).alias("hub_id"))
+    hubs = clusters.join(met_by, "id", "left").groupBy("cluster").agg(F.max_by("id", F.struct("n", "id")).alias("hub_id"))
     # Stored, so that Spark knows its size and need not gather a cluster's texts to join it.
     large = save_and_reload(
         texts.groupBy("cluster").agg(blocks.alias("blocks")).where("blocks > 1").join(hubs, "cluster"),

@@ -279,6 +279,33 @@ def test_near_duplicates_match_all_pairs(spark):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_templated_pages_are_not_all_compared(spark, monkeypatch):
+    # Made-up pages: most words come from a template, and every tenth page has a copy with one other word.
+    rng, template, rows = random.Random(12), [f"t{i}" for i in range(300)], []
+    for i in range(600):
+        own = [f"p{i}x{j}" for j in range(60)]
+        rows.append((i, " ".join(template + own)))
+        if i % 10 == 0:
+            own[rng.randrange(60)] = "other"
+            rows.append((10_000 + i, " ".join(template + own)))
+    compared, confirm = spark.sparkContext.accumulator(0), near_duplicates._confirm
+
+    def counted(size, percent):
+        links = confirm(size, percent)
+
+        def count(table):
+            compared.add(len(table) ** 2)
+            return links(table)
+
+        count.__annotations__ = links.__annotations__
+        return count
+
+    monkeypatch.setattr(near_duplicates, "_confirm", counted)
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, DOCS), percent=85, block_docs=64).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i % 10_000 for i, _ in rows}
+    assert compared.value < 20 * len(rows)
+
+
 def test_classifier_on_held_out_texts(spark):
     rng = random.Random(7)
     rows = [(i, " ".join(rng.choices(["some", "plain", "words"], k=60)) + " ###" * (20 * (i % 2))) for i in range(300)] + ODD
