@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import hashlib
 import itertools
+import math
 import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -98,6 +100,45 @@ def test_pair_model_scores(spark):
     assert ngram_model.score_texts(docs.limit(0), "held").count() == 0
 
 
+def pair_scores(rows, training, weights=(1, 4, 16, 64, 256, 1024, 4096, 16384)) -> dict[int, float]:
+    """Scores by the pair model's formula, counted text by text."""
+    tokens = {i: [*(t or "").split(), None] for i, t in rows}
+    known = [[None, *tokens[i]] for i in training]
+    single = Counter(w for ts in known for w in ts[1:])
+    pair = Counter(p for ts in known for p in itertools.pairwise(ts))
+    n, distinct, out = single.total(), len(single), {}
+    for i, ts in tokens.items():
+        p = {w: (single[w] + 0.1) / (n + 0.1 * (distinct + 1)) for w in ts}
+        logs = [sum(math.log10(p[w]) for w in ts)]
+        for m in weights:
+            logs.append(sum(math.log10((pair[u, w] + m * p[w]) / (single[u] + m)) for u, w in itertools.pairwise([None, *ts])))
+        out[i] = max(logs) + math.log10(sum(10 ** (x - max(logs)) for x in logs) / len(logs))
+    return out
+
+
+def test_pair_model_in_rounds_and_on_new_texts(spark, tmp_path):
+    rows = made_up(3)
+    expected = pair_scores(rows, [i for i, _ in rows if i % 10])
+    docs = spark.createDataFrame(rows, DOCS).repartition(9, "doc_id").withColumn("held", F.col("doc_id") % 10 == 0)
+    for fan_out in (2, 3, 128):
+        at = f"{tmp_path}/model-{fan_out}"
+        found = {r.doc_id: r for r in ngram_model.score_texts(docs, "held", save_to=at, fan_out=fan_out).collect()}
+        # Stored probabilities are rounded by half a step at most, which adds up over a text's words.
+        assert all(abs(r.score - expected[i]) <= 1e-6 + r.n_tokens * ngram_model._STEP / 2 for i, r in found.items())
+        assert {i: r.score for i, r in found.items() if i != 904} == pytest.approx({i: x for i, x in expected.items() if i != 904})
+        # More parts than the model was built from, and texts that it has not seen.
+        again = ngram_model.score_new_texts(docs.drop("held").repartition(20), at).collect()
+        assert {r.doc_id: (r.n_known, r.score) for r in again} == {i: (r.n_known, pytest.approx(r.score)) for i, r in found.items()}
+        assert all(r.held_out and r.train_tokens == found[900].train_tokens for r in again)
+    new = [(1, "a b never-seen c"), (2, None)]
+    scored = ngram_model.score_new_texts(spark.createDataFrame(new, DOCS), at).collect()
+    wanted = pair_scores([*rows, (-1, new[0][1]), (-2, None)], [i for i, _ in rows if i % 10])
+    assert {r.doc_id: r.score for r in scored} == pytest.approx({1: wanted[-1], 2: wanted[-2]})
+    assert ngram_model.score_new_texts(docs.limit(0), at).count() == 0
+    ngram_model.score_texts(docs.limit(0), "held", save_to=f"{tmp_path}/none")
+    assert ngram_model.score_new_texts(docs, f"{tmp_path}/none").where("n_known = 0").count() == len(rows)
+
+
 def test_coded_values_are_found():
     rng = np.random.default_rng(1)
     for top in (3, 5000, 1 << 62):
