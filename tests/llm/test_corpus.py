@@ -120,9 +120,10 @@ def test_pair_model_in_rounds_and_on_new_texts(spark, tmp_path):
     rows = made_up(3)
     expected = pair_scores(rows, [i for i, _ in rows if i % 10])
     docs = spark.createDataFrame(rows, DOCS).repartition(9, "doc_id").withColumn("held", F.col("doc_id") % 10 == 0)
-    for fan_out in (2, 3, 128):
+    for fan_out, rounds in ((2, 4), (3, 2), (128, 1)):
         at = f"{tmp_path}/model-{fan_out}"
         found = {r.doc_id: r for r in ngram_model.score_texts(docs, "held", save_to=at, fan_out=fan_out).collect()}
+        assert spark.read.parquet(f"{at}/words").first().rounds == rounds
         # Stored probabilities are rounded by half a step at most, which adds up over a text's words.
         assert all(abs(r.score - expected[i]) <= 1e-6 + r.n_tokens * ngram_model._STEP / 2 for i, r in found.items())
         assert {i: r.score for i, r in found.items() if i != 904} == pytest.approx({i: x for i, x in expected.items() if i != 904})
