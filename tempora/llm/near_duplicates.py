@@ -13,8 +13,8 @@
    large group of near copies costs little more than one comparison per block.
 
 Pages that share a template meet in step 3 although none is a copy. So a cluster
-too large for one comparison is first divided by its rare shingles: two texts
-at the threshold always share one of their rarest, if each lists enough of them.
+of more than :data:`FEW_BLOCKS` blocks is first divided by its rare shingles: two
+texts at the threshold always share one of their rarest, if each lists enough of them.
 """
 
 from __future__ import annotations
@@ -33,6 +33,8 @@ from tempora.session import new_location
 from tempora.sources.tables import save_and_reload
 
 BANDS = 40
+# Comparing all pairs of so many blocks takes less time than dividing their cluster first.
+FEW_BLOCKS = 8
 _SKETCH = pa.schema({"id": pa.int64(), "n": pa.int64(), "low": pa.int64(), "high": pa.int64(), "bands": pa.list_(pa.int64())})
 
 
@@ -212,7 +214,7 @@ def near_duplicates(
     texts = save_and_reload(docs.join(clusters, "id"), new_location(spark, "cluster-texts"))
     blocks = F.ceil(F.greatest(F.count("*") / block_docs, F.sum(F.char_length("text")) / block_chars))
     loose = save_and_reload(
-        texts.groupBy("cluster").agg(blocks.alias("blocks")).where("blocks > 1").select("cluster"), new_location(spark, "loose-clusters")
+        texts.groupBy("cluster").agg(blocks.alias("blocks")).where(F.col("blocks") > FEW_BLOCKS).select("cluster"), new_location(spark, "loose-clusters")
     )
     if not loose.isEmpty():
         parts = _divide(texts.join(loose, "cluster"), shingle, percent)
