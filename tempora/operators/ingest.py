@@ -133,14 +133,11 @@ def ingest_batch(
     plan and appends nothing.
     """
     spark = batch.sparkSession
-    firsts = with_hash(first_deliveries(batch, cols, batch_col, seen_col), cols, algorithm, encoding)
-    firsts = firsts.withColumn(
-        HASH,
-        F.when(F.col(HASH).isNull(), F.raise_error(F.lit("content hash is NULL; use the json encoding"))).otherwise(
-            F.col(HASH)
-        ),
-    )
-    firsts = firsts.withColumn(PART, F.to_date(date_col))
+    firsts = first_deliveries(batch, cols, batch_col, None if batch_col else seen_col)
+    if batch_col and seen_col:
+        # Stored first, so that its size is known and the contents are not shuffled for this join.
+        seen = batch.groupBy(batch_col).agg(F.min(seen_col).alias(seen_col))
+        firsts = firsts.join(save_and_reload(seen, new_location(spark, "batch-times")), batch_col)
     if batch_col:
         firsts = firsts.withColumnRenamed(batch_col, FIRST_BATCH)
     else:
@@ -150,6 +147,9 @@ def ingest_batch(
     else:
         stamp = F.lit(seen_at).cast("timestamp_ntz") if seen_at is not None else F.localtimestamp()
         firsts = firsts.withColumn(FIRST_SEEN, stamp)
+    firsts = firsts.withColumn(PART, F.to_date(date_col))
+    digest = content_hash(cols, algorithm, encoding)
+    digest = F.when(digest.isNull(), F.raise_error(F.lit("content hash is NULL; use the json encoding"))).otherwise(digest)
     log = read_first_sightings(spark, log_path)
     if log is not None:
         # Stored, since it is compared with the log more than once.
@@ -158,15 +158,24 @@ def ingest_batch(
         dates = [r[0] for r in firsts.select(PART).distinct().collect()]
         held = F.col(PART).isin([d for d in dates if d is not None])
         known = log.where(held | F.col(PART).isNull() if None in dates else held)
-        if batch_col:
+        if batch_col and _may_precede(firsts, known):
             stored = known.select(HASH, F.col(FIRST_BATCH).alias("_stored"))
-            sooner = firsts.join(stored, HASH).where(F.col(FIRST_BATCH) < F.col("_stored"))
+            sooner = firsts.withColumn(HASH, digest).join(stored, HASH).where(F.col(FIRST_BATCH) < F.col("_stored"))
             if not sooner.isEmpty():
                 sooner.select(HASH, FIRST_BATCH, FIRST_SEEN).write.mode("append").parquet(_earlier(log_path))
-        firsts = unseen_rows(firsts, known, cols)
-    out = firsts.select(HASH, *cols, FIRST_BATCH, FIRST_SEEN, PART)
+        # Digests don't compress: as bytes they are half as long, and they are left out of the next shuffle.
+        short = firsts.withColumn("_digest", F.unhex(digest))
+        firsts = unseen_rows(short, known.select(F.unhex(HASH).alias("_digest")), cols, hash_col="_digest").drop("_digest")
     # One task per date, or several for a large one, instead of a file per task and date.
-    out.hint("rebalance", F.col(PART)).write.mode("append").partitionBy(PART).parquet(log_path)
+    out = firsts.select(*cols, FIRST_BATCH, FIRST_SEEN, PART).hint("rebalance", F.col(PART))
+    out = out.select(digest.alias(HASH), *cols, FIRST_BATCH, FIRST_SEEN, PART)
+    out.write.mode("append").partitionBy(PART).parquet(log_path)
+
+
+def _may_precede(firsts: DataFrame, known: DataFrame) -> bool:
+    """Whether a batch in ``firsts`` is lower than one that the log names."""
+    low, high = firsts.agg(F.min(FIRST_BATCH)).first()[0], known.agg(F.max(FIRST_BATCH)).first()[0]
+    return low is not None and high is not None and low < high
 
 
 def key_violations(df: DataFrame, keys: Sequence[str]) -> DataFrame:

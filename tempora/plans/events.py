@@ -105,7 +105,13 @@ def load_polls(staged: DataFrame, log_path: str, loads: int = 3) -> None:
 
 
 def audit_log(log: DataFrame) -> None:
-    """Raise if any content hash occurs twice in the log."""
+    """Raise if any content hash occurs twice in the log.
+
+    Equal hashes have equal 64-bit digests, so the long hashes are only compared if two of these are equal.
+    """
+    short = log.select(F.when(F.col(HASH).isNotNull(), F.xxhash64(HASH)).alias("_short"))
+    if key_violations(short, ["_short"]).isEmpty():
+        return
     dup = key_violations(log, [HASH]).limit(1).collect()
     if dup:
         raise ValueError(f"event log holds hash {dup[0][HASH]} {dup[0]['row_count']} times")

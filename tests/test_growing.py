@@ -6,13 +6,14 @@ import datetime as dt
 import os
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tempora.operators import ingest, spans
 from tempora.operators.snapshots import resolve_snapshots
 from tempora.plans import activity, events, membership
 from tempora.sources.growing import DerivedTable, GrowingTable
-from tempora.sources.tables import load
+from tempora.sources.tables import load, save_and_reload
 
 d = dt.date
 
@@ -114,3 +115,21 @@ def test_long_spans_need_few_blocks_and_no_job_before_the_join(spark):
     spark.sparkContext.setJobGroup("", "")
     expected = [(a, b, c, e) for a, b in rows for c, e in rows if a <= e and b >= c]
     assert sorted(map(tuple, joined.collect())) == sorted(expected)
+
+
+def test_a_load_keeps_digests_out_of_what_it_sets_aside(spark, tmp_path, monkeypatch):
+    kept = []
+    monkeypatch.setattr(ingest, "save_and_reload", lambda df, target: kept.append(df.columns) or save_and_reload(df, target))
+    for poll in (1, 2):
+        batch = spark.range(poll * 10).selectExpr("id AS value", "timestamp_ntz'2024-09-01' AS at", f"{poll}L AS poll_id")
+        ingest.ingest_batch(batch, str(tmp_path / "log"), ["value", "at"], "at", batch_col="poll_id")
+    assert len(kept) == 1 and ingest.HASH not in kept[0]
+    log = ingest.read_log(spark, str(tmp_path / "log"))
+    assert log.count() == 20 and log.exceptAll(ingest.with_hash(log, ["value", "at"]).select(log.columns)).isEmpty()
+
+
+def test_the_audit_finds_repeated_and_missing_hashes(spark):
+    for hashes in (["a", "b", "a"], ["a", None]):
+        with pytest.raises(ValueError):
+            events.audit_log(spark.createDataFrame([(h,) for h in hashes], "event_hash string"))
+    events.audit_log(spark.createDataFrame([("a",), ("b",)], "event_hash string"))
