@@ -81,32 +81,45 @@ def assign_sessions(
     ).drop(f"_prev_{ts}")
 
 
-def summarize_sessions(
+def session_parts(
     df: DataFrame,
     keys: Sequence[str],
     ts: str,
     gap: dt.timedelta,
     bucket_width: dt.timedelta = DEFAULT_BUCKET,
 ) -> DataFrame:
-    """One row per session: keys, ``session_num``, ``session_start``,
-    ``session_end``, ``event_count`` and ``duration_minutes``.
-
-    A session ends at its last event, so a single event lasts 0 minutes. Events
-    are first summed up per key and bucket, so one task holds a key's partial
-    sessions but not its events.
+    """The sessions of :func:`summarize_sessions`, cut where a bucket ends:
+    keys, ``session_start``, ``session_end`` and ``event_count``.
     """
-    limit = F.lit(_micros(gap))
     inner = Window.partitionBy(*keys, "_bucket").orderBy(ts)
     rows = _usable(df, keys, ts).select(*keys, ts, time_bucket(ts, bucket_width).alias("_bucket"))
-    opens = F.coalesce((micros_between(F.lag(ts).over(inner), ts) > limit).cast("int"), F.lit(0))
+    opens = F.coalesce((micros_between(F.lag(ts).over(inner), ts) > F.lit(_micros(gap))).cast("int"), F.lit(0))
     rows = rows.withColumn("_opens", opens)
     rows = rows.withColumn("_part", F.sum("_opens").over(inner.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     parts = rows.groupBy(*keys, "_bucket", "_part").agg(
         F.min(ts).alias("session_start"), F.max(ts).alias("session_end"), F.count(F.lit(1)).alias("event_count")
     )
+    return parts.drop("_bucket", "_part")
+
+
+def summarize_sessions(
+    df: DataFrame,
+    keys: Sequence[str],
+    ts: str,
+    gap: dt.timedelta,
+    bucket_width: dt.timedelta = DEFAULT_BUCKET,
+) -> DataFrame:
+    """One row per session: keys, ``session_num``, ``session_start``,
+    ``session_end``, ``event_count`` and ``duration_minutes``.
+
+    A session ends at its last event, so a single event lasts 0 minutes. Events
+    are first summed up per key and bucket, so one task holds a key's partial
+    sessions but not its events.
+    """
+    parts = session_parts(df, keys, ts, gap, bucket_width)
     outer = Window.partitionBy(*keys).orderBy("session_start")
-    opens = F.coalesce((micros_between(F.lag("session_end").over(outer), "session_start") > limit).cast("int"), F.lit(1))
-    parts = parts.withColumn("_opens", opens)
+    apart = micros_between(F.lag("session_end").over(outer), "session_start") > F.lit(_micros(gap))
+    parts = parts.withColumn("_opens", F.coalesce(apart.cast("int"), F.lit(1)))
     number = F.sum("_opens").over(outer.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     sessions = parts.withColumn("session_num", number).groupBy(*keys, "session_num").agg(
         F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),

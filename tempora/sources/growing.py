@@ -56,7 +56,10 @@ class GrowingTable:
     def read(self, before: int | None = None) -> DataFrame | None:
         """The table after all loads numbered below ``before``, or after all; None before the first load."""
         rows = self.versions(before)
-        return None if rows is None else self.visible(self.merge(rows))
+        if rows is None:
+            return None
+        # A full copy is merged already.
+        return self.visible(self.merge(rows) if self._folders(before)[1] else rows)
 
     def visible(self, rows: DataFrame) -> DataFrame:
         """Merged ``rows`` without those marked as removed."""
@@ -70,16 +73,19 @@ class GrowingTable:
         """Store ``changes`` as load ``number``, by default the next. A repeated load keeps its number."""
         number = self.last() + 1 if number is None else number
         if not self._folders(number)[0]:
-            self._write(changes, number, "full")
+            self._write(self.merge(changes), number, "full")
             return
-        self._write(changes, number, "changes")
+        self._write(self.merge(changes), number, "changes")
         full, later = self._folders()
         if sum(map(self._bytes, later)) > self.share * sum(map(self._bytes, full)):
-            self._write(self.versions(), number, "full")
-            self._forget()
+            self.replace(self.merge(self.versions()), number)
+
+    def replace(self, rows: DataFrame, number: int) -> None:
+        """Store merged ``rows`` as the whole table after load ``number``."""
+        self._write(rows, number, "full")
+        self._forget()
 
     def _write(self, rows: DataFrame, number: int, kind: str) -> None:
-        rows = self.merge(rows)
         if kind == "full" and self.removed:
             rows = rows.where(~F.col(self.removed))
         name = f"{number:012d}-{uuid.uuid4().hex}-{kind}"

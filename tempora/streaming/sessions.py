@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tempora.functions.dates import epoch_micros, micros_between, minutes_between
-from tempora.operators.islands import summarize_sessions
+from tempora.operators.islands import session_parts
 from tempora.operators.snapshots import resolve_snapshots
 from tempora.session import new_location
 from tempora.sources.growing import GrowingTable
@@ -95,41 +95,46 @@ def read_sessions(spark: SparkSession, path: str, keys: Sequence[str], gap: dt.t
 def add_events(table: GrowingTable, events: DataFrame, number: int, keys: Sequence[str], ts: str, gap: dt.timedelta) -> None:
     """Add ``events`` to the stored sessions as load ``number``, and write those sessions that they change.
 
-    Only sessions that end no earlier than ``gap`` before the first new event
-    are read. One key's sessions lie more than ``gap`` apart, so a task holds few.
+    Only sessions of the same keys that end no earlier than ``gap`` before the
+    first new event are read. If the events are many beside the stored sessions,
+    most of these change, and the whole table is written anew in the same pass.
+    One key's sessions lie more than ``gap`` apart, so a task holds few.
     """
     spark, limit = events.sparkSession, F.lit(int(gap / dt.timedelta(microseconds=1)))
     columns = [*keys, "session_start", "session_end", "event_count"]
-    fresh = save_and_reload(summarize_sessions(events, keys, ts, gap).select(*columns), new_location(spark, "new-sessions"))
-    first = fresh.agg(F.min("session_start")).first()[0]
+    fresh = save_and_reload(session_parts(events, keys, ts, gap).select(*columns), new_location(spark, "new-sessions"))
+    first, found = fresh.agg(F.min("session_start"), F.count(F.lit(1))).first()
     stored = table.versions(before=number)
     if first is None and stored is not None:
         return
-    touched = fresh.withColumn("_stored", F.lit(False))
+    anew = stored is None or found > table.share / 2 * stored.count()
+    parts = fresh.withColumns({"absorbed": F.lit(False), "trigger": F.lit(number).cast("bigint"), "_new": F.lit(True)})
     if stored is not None:
-        # A session's versions only grow, so the filter never leaves an old one without the newest.
-        near = table.visible(table.merge(stored.where(F.col("session_end") >= F.lit(first - gap))))
-        near = near.join(fresh.select(*keys).distinct(), list(keys), "left_semi")
-        touched = touched.unionByName(near.select(*columns, F.lit(True).alias("_stored")))
-    along = Window.partitionBy(*keys).orderBy("session_start", "session_end")
+        if not anew:
+            # A session's versions only grow, so the filter never leaves an old one without the newest.
+            stored = stored.where(F.col("session_end") >= F.lit(first - gap))
+            stored = stored.join(fresh.select(*keys).distinct(), list(keys), "left_semi")
+        parts = parts.unionByName(stored.withColumn("_new", F.lit(False)))
+    # All steps share this order, and so one shuffle and one sort. Of a stored session's versions the newest comes first.
+    newest = [F.desc(c) for c in ("_new", "trigger", "absorbed", "session_end", "event_count")]
+    along = Window.partitionBy(*keys).orderBy("session_start", *newest)
+    replaced = F.lag("session_start").over(along).eqNullSafe(F.col("session_start")) & ~F.lag("_new").over(along)
+    parts = parts.withColumn("_replaced", replaced).where(~F.col("_replaced") & ~F.col("absorbed"))
     ended = F.max("session_end").over(along.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.coalesce(micros_between(ended, "session_start") > limit, F.lit(True)).cast("int")
-    numbered = touched.withColumn("_opens", opens).withColumn("_session", F.sum("_opens").over(along))
-    whole = Window.partitionBy(*keys, "_session")
+    opens = F.coalesce(micros_between(ended, "session_start") > limit, F.lit(True))
+    parts = parts.withColumn("_opening", F.when(opens, F.col("session_start")))
+    parts = parts.withColumn("_start", F.max("_opening").over(along.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    sessions = parts.groupBy(*keys, F.col("_start").alias("session_start")).agg(
+        F.max("session_end").alias("session_end"), F.sum("event_count").alias("event_count"), F.max("trigger").alias("trigger")
+    ).withColumn("absorbed", F.lit(False))
+    if anew:
+        table.replace(sessions, number)
+        return
     # The first part of a session stands for all of it; stored parts that start later are absorbed.
-    parts = numbered.withColumns({
-        "_new": F.max(~F.col("_stored")).over(whole), "_start": F.min("session_start").over(whole), "_end": F.max("session_end").over(whole),
-        "_count": F.sum("event_count").over(whole), "_part": F.row_number().over(whole.orderBy("session_start", "session_end")),
-    }).where("_new")
-    leads = F.col("_part") == 1
-    absorbed = F.col("_stored") & (F.col("session_start") > F.col("_start"))
-    changes = parts.where(leads | absorbed).select(
-        *keys, "session_start",
-        F.when(leads, F.col("_end")).otherwise(F.col("session_end")).alias("session_end"),
-        F.when(leads, F.col("_count")).otherwise(F.col("event_count")).alias("event_count"),
-        absorbed.alias("absorbed"), F.lit(number).cast("bigint").alias("trigger"),
+    absorbed = parts.where(~F.col("_new") & (F.col("session_start") > F.col("_start"))).select(
+        *columns, F.lit(number).cast("bigint").alias("trigger"), F.lit(True).alias("absorbed")
     )
-    table.add(changes, number)
+    table.add(sessions.where(F.col("trigger") == number).unionByName(absorbed), number)
 
 
 def sessionize_stream(

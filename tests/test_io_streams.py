@@ -1,6 +1,7 @@
 """Sinks, CSV delivery, and the streaming forms of ingest and sessions."""
 
 import datetime as dt
+import os
 
 from tempora.functions.dates import OPEN_END
 from tempora.session import new_location
@@ -8,6 +9,7 @@ from tempora.sources.csv import load_csv_table, write_csv
 from tempora.sources.tables import read_table, write_table
 from tempora.streaming import history_stream, ingest_stream, read_file_stream, read_history, read_sessions, resolve_stream
 from tempora.streaming import resolved_table, sessionize_stream
+from tempora.streaming.sessions import add_events, session_table
 
 d = dt.date
 t = dt.datetime
@@ -125,6 +127,21 @@ def test_a_trigger_writes_only_the_sessions_it_touches(spark):
     assert closed.count() == 120 and closed.where("user_id = 99").count() == 0
 
 
+def test_many_new_events_write_the_sessions_once(spark, tmp_path):
+    gap, noon = dt.timedelta(minutes=30), t(2024, 9, 1, 12)
+    table = session_table(spark, str(tmp_path), ["user_id"])
+    # Made-up logins: some minutes of each user come in each load, and the last load joins sessions of the first two.
+    loads = [[0, 70, 200], [45, 71, 300], [20, 95, 200]]
+    for number, minutes in enumerate(loads):
+        rows = [(user, noon + dt.timedelta(minutes=m), "web") for user in range(50) for m in minutes]
+        for _ in range(2):  # a load that is repeated after a failure changes nothing
+            add_events(table, spark.createDataFrame(rows, LOGIN_SCHEMA), number, ["user_id"], "logged_in_at", gap)
+    assert not [name for name in os.listdir(tmp_path) if name.endswith("-changes")]
+    found = read_sessions(spark, str(tmp_path), ["user_id"]).where("user_id = 7").orderBy("session_start").collect()
+    assert [((r.session_start - noon).seconds // 60, r.duration_minutes, r.event_count) for r in found] == [(0, 95, 6), (200, 0, 2), (300, 0, 1)]
+    assert table.read().count() == 150
+
+
 def test_history_stream_takes_changes_in_any_order(spark):
     work, schema = new_location(spark, "test_stream_history"), "id long, plan string, day date, noted timestamp_ntz"
     files = {
