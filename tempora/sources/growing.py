@@ -80,6 +80,11 @@ class GrowingTable:
         if sum(map(self._bytes, later)) > self.share * sum(map(self._bytes, full)):
             self.replace(self.merge(self.versions()), number)
 
+    def is_full(self, number: int) -> bool:
+        """Whether load ``number`` is the last one and the table was stored as a full copy with it."""
+        full, later = self._folders()
+        return not later and [_number(n) for n in full] == [number]
+
     def replace(self, rows: DataFrame, number: int) -> None:
         """Store merged ``rows`` as the whole table after load ``number``."""
         self._write(rows, number, "full")
@@ -122,7 +127,9 @@ class DerivedTable:
     """A stored table that is computed per key from a :class:`GrowingTable`.
 
     ``derive`` turns all source rows of some keys into those keys' rows here. A
-    load computes only the keys that it touches, and replaces all their rows.
+    load computes only the keys that it touches, and replaces all their rows. A
+    load that makes the source write a new full copy computes this whole table anew,
+    as its changes would mostly be due for merging then too.
     """
 
     def __init__(self, source: GrowingTable, path: str, keys: Sequence[str], derive: Callable[[DataFrame], DataFrame]):
@@ -141,11 +148,15 @@ class DerivedTable:
         """
         number = self.table.last() + 1 if number is None else number
         self.source.add(changes, number)
+        rows, load = self.source.read(before=number + 1), F.lit(number).cast("bigint")
+        if self.source.is_full(number):
+            self.table.replace(self.derive(rows).withColumns({"gone": F.lit(False), "load": load}), number)
+            return
         touched = (changes if touched is None else touched).select(*self.keys).distinct()
         asked = touched.select(*[F.col(k).alias(f"_asked_{k}") for k in self.keys])
         same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_asked_{k}")) for k in self.keys])
-        rows = self.derive(self.source.read(before=number + 1).join(asked, same, "left_semi"))
+        rows = self.derive(rows.join(asked, same, "left_semi"))
         # A key that is left without rows still replaces those it had.
         marks = touched.withColumn("gone", F.lit(True))
         rows = rows.withColumn("gone", F.lit(False)).unionByName(marks, allowMissingColumns=True)
-        self.table.add(rows.withColumn("load", F.lit(number).cast("bigint")), number)
+        self.table.add(rows.withColumn("load", load), number)

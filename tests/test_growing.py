@@ -63,6 +63,21 @@ def test_derived_rows_follow_their_source(spark, tmp_path):
     assert [tuple(r) for r in big.read().collect()] == [("a", 2)]
 
 
+def test_derived_rows_are_stored_once_for_a_large_load(spark, tmp_path):
+    source = GrowingTable(spark, str(tmp_path / "s"), newest)
+    table = DerivedTable(source, str(tmp_path / "d"), ["value"], lambda rows: rows.groupBy("value").count())
+    rows = spark.range(6000).selectExpr("id", "1 AS version", "cast(id div 2 AS string) AS value")
+    small = spark.createDataFrame([(0, 2, "1"), (1, 2, "1")], "id long, version int, value string")
+    large = rows.where("id >= 2").withColumns({"version": F.lit(3), "value": F.lit("all")})
+    kinds = []
+    for changes, counts in ((rows, {2: 3000}), (small, {2: 2998, 4: 1}), (large, {2: 1, 5998: 1})):
+        left = changes.select("id").join(source.read(), "id") if kinds else changes
+        table.add(changes, touched=left.select("value").union(changes.select("value")))
+        assert {r[0]: r[1] for r in table.read().groupBy("count").count().collect()} == counts
+        kinds.append(sorted(name.rsplit("-", 1)[1] for name in os.listdir(tmp_path / "d")))
+    assert kinds == [["full"], ["changes", "full"], ["changes", "full", "full"]]
+
+
 def test_refreshing_again_changes_nothing_and_late_files_correct(spark, odd_dir, tmp_path):
     snapshots, staged = load(spark, odd_dir, "enrollment_snapshots"), load(spark, odd_dir, "staged_events")
     members = sorted(map(str, membership.refresh_member_plans(spark, odd_dir).collect()))
